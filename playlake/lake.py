@@ -58,8 +58,8 @@ class Lake:
 
     def _create(self, layer: str, name: str, location: str, partition_by: Sequence[str] = ()) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION '{self.root}/{layer}'")
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {self.qualified(layer, name)} USING parquet{parts} LOCATION '{location}'")
+        # Partition columns are inferred from the key=value folders.
+        self.spark.sql(f"CREATE TABLE {self.qualified(layer, name)} USING parquet LOCATION '{location}'")
         if partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(layer, name)}")
 
