@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.stamps import batch_key, format_batch_stamp
-from playlake.lake import Lake
+from playlake.lake import Lake, fresh_namespace
 from playlake.operators import responses as resp
 from playlake.plans import models
+from playlake.session import new_workspace
 from playlake.sources.tables import read_table
 from playlake.streaming import stage_loader
 
@@ -183,3 +184,38 @@ select response_id, listener_id, strftime(date_trunc('second', requested_at), '%
          || strftime(date_trunc('second', requested_at), '%Y%m%d_%H%M%S') || '.parquet' as batch_key
 from ok
 """
+
+
+# The clock reading used when the clock-time ingest is checked against a fixed time.
+DEFAULT_RUN_AT = "2025-01-01 00:00:00"
+
+
+def _ingest_in_new_workspace(spark: SparkSession, root: str, clock_time: Column | None) -> DataFrame:
+    workspace = new_workspace(spark, "ingest")
+    lake = Lake(spark, f"{workspace}/lake", fresh_namespace())
+    out = run_ingest(spark, read_table(spark, root, "top_track_responses"), lake, f"{workspace}/stage", clock_time)
+    return out["top_tracks"].select("listener_id", "track_name", "track_id", "artists_name", "popularity", "loaded_at")
+
+
+def ingest_top_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Land and load every successful response once; rows the raw table gained."""
+    return _ingest_in_new_workspace(spark, root, None)
+
+
+def ingest_top_tracks_clock_time(spark: SparkSession, root: str, run_at: str = DEFAULT_RUN_AT) -> DataFrame:
+    """The workflow variant: one clock reading for the whole load."""
+    return _ingest_in_new_workspace(spark, root, F.lit(run_at).cast("timestamp_ntz"))
+
+
+INGEST_TOP_TRACKS_SQL = """
+with f as (""" + FLATTEN_TRACK_ITEMS_SQL + """)
+select f.listener_id, f.track_name, f.track_id, f.artists_name, f.popularity,
+       date_trunc('second', r.requested_at) as loaded_at
+from f join (select distinct response_id, requested_at from top_track_responses) r using (response_id)
+"""
+
+INGEST_TOP_TRACKS_CLOCK_TIME_SQL = """
+with f as (""" + FLATTEN_TRACK_ITEMS_SQL + """)
+select listener_id, track_name, track_id, artists_name, popularity, timestamp '2025-01-01 00:00:00' as loaded_at
+from f
+"""

@@ -1,0 +1,54 @@
+"""Tables that micro-batches replace exactly once.
+
+A stream that merges each micro-batch into a stored table must not apply a
+batch twice when Spark replays it after a failure.  The table lives in
+``{path}/data/v=<batch id>/`` folders plus a commit log ``{path}/commits``.
+A batch writes its complete new version, then appends its id to the log;
+readers use the greatest committed id.  A replayed batch whose id is already
+committed is skipped, and one that failed before committing simply rewrites
+its own version folder.  Old versions stay readable until removed by a
+retention job.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            df = self.spark.read.schema("version bigint").parquet(f"{self.path}/commits")
+            df.schema
+            return df
+        except AnalysisException:
+            return None
+
+    def current_version(self) -> int | None:
+        commits = self._commits()
+        if commits is None:
+            return None
+        return commits.agg(F.max("version")).first()[0]
+
+    def read(self) -> DataFrame | None:
+        version = self.current_version()
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.path}/data/v={version}")
+
+    def commit(self, df: DataFrame, version: int) -> bool:
+        """Write ``df`` as ``version`` unless that version is already
+        committed.  Returns whether anything was written."""
+        current = self.current_version()
+        if current is not None and version <= current:
+            return False
+        df.write.mode("overwrite").parquet(f"{self.path}/data/v={version}")
+        marker = self.spark.createDataFrame([(int(version),)], "version bigint")
+        marker.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+        return True
