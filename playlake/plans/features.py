@@ -80,8 +80,6 @@ def run_enrichment(lake: Lake, tracks: DataFrame, lookups: DataFrame) -> DataFra
     return rows
 
 
-_LATEST_LOOKUP_SQL = PARSED_FEATURE_LOOKUPS_SQL.replace("select request_id", "select request_id", 1)
-
 ENRICH_AUDIO_FEATURES_SQL = (
     "with parsed as (" + PARSED_FEATURE_LOOKUPS_SQL + """),
 latest as (
@@ -373,3 +371,59 @@ def replace_with_distinct(lake: Lake, layer: str = "raw", name: str = "top_track
 DEDUPE_RAW_TOP_TRACKS_SQL = """
 select distinct track_name, track_id, artists_name, popularity, loaded_at, listener_id from top_tracks
 """
+
+
+def unparsable_feature_csv_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Fallback-file rows whose numeric text does not parse, with the fields."""
+    return unparsable_csv_rows(read_table(spark, root, "feature_csv"))
+
+
+def csv_conflicting_track_ids(spark: SparkSession, root: str) -> DataFrame:
+    """CSV track ids the lookups never covered, left out for conflicting rows."""
+    return conflicting_csv_ids(read_table(spark, root, "audio_features"), read_table(spark, root, "feature_csv"))
+
+
+CSV_CONFLICTING_TRACK_IDS_SQL = (
+    "with typed as (" + TYPED_CSV_SQL + """),
+v as (select distinct * from typed where track_id is not null)
+select track_id, count(*) as csv_versions from v
+where track_id not in (select track_id from audio_features where track_id is not null)
+group by 1 having count(*) > 1
+"""
+)
+
+
+def csv_uncovered_pending_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pending (track, snapshot) pairs the fallback file has no row for."""
+    return uncovered_pending_pairs(
+        read_table(spark, root, "top_tracks"), read_table(spark, root, "audio_features"), read_table(spark, root, "feature_csv")
+    )
+
+
+CSV_UNCOVERED_PENDING_PAIRS_SQL = """
+with pending as (
+  select distinct track_id, loaded_at from top_tracks
+  where (select max(loaded_at) from audio_features) is null or loaded_at > (select max(loaded_at) from audio_features)
+)
+select * from pending p
+where p.track_id is null or p.track_id not in (
+  select trim(track_id) from feature_csv where trim(track_id) <> 'track_id' and track_id is not null)
+"""
+
+
+def failed_feature_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded lookups that gave no features, by request, with their status."""
+    lookups = read_table(spark, root, "feature_responses").dropDuplicates(["request_id"])
+    ok = feat.parsed_lookups(lookups).select("request_id")
+    return lookups.join(ok, on="request_id", how="left_anti").select(
+        "request_id", "track_id", "requested_at", "http_status", "error"
+    )
+
+
+FAILED_FEATURE_LOOKUPS_SQL = (
+    "with parsed as (" + PARSED_FEATURE_LOOKUPS_SQL + """),
+r as (select distinct on (request_id) * from feature_responses order by request_id)
+select request_id, track_id, requested_at, http_status, error from r
+where request_id not in (select request_id from parsed)
+"""
+)

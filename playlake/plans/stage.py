@@ -180,3 +180,21 @@ select file_path, loaded_at, file_modified_at,
 from f
 where loaded_at is not null and (epoch_us(file_modified_at) - epoch_us(loaded_at)) / 3600000000.0 > 24
 """
+
+
+def rejected_stage_files(spark: SparkSession, root: str) -> DataFrame:
+    """Parquet files a stamp-time load refuses: no stamp or an impossible one."""
+    return stage.rejected_files(read_table(spark, root, "staged_top_tracks"))
+
+
+REJECTED_STAGE_FILES_SQL = """
+with s as (
+  select file_path, nullif(regexp_extract(file_path, '[0-9]{8}_[0-9]{6}'), '') as st
+  from staged_top_tracks where ends_with(file_path, '.parquet')
+)
+select file_path,
+       any_value(case when st is null then 'missing_stamp' else 'invalid_stamp' end) as reason,
+       count(*) as records
+from s where st is null or try_strptime(st, '%Y%m%d_%H%M%S') is null
+group by file_path
+"""

@@ -17,6 +17,9 @@ CASES = [
     (features.invalid_audio_features, features.INVALID_AUDIO_FEATURES_SQL),
     (features.conflicting_feature_rows, features.CONFLICTING_FEATURE_ROWS_SQL),
     (features.dedupe_raw_top_tracks, features.DEDUPE_RAW_TOP_TRACKS_SQL),
+    (features.csv_conflicting_track_ids, features.CSV_CONFLICTING_TRACK_IDS_SQL),
+    (features.csv_uncovered_pending_pairs, features.CSV_UNCOVERED_PENDING_PAIRS_SQL),
+    (features.failed_feature_lookups, features.FAILED_FEATURE_LOOKUPS_SQL),
 ]
 
 

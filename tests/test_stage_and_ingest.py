@@ -17,6 +17,7 @@ CASES = [
     (stage.load_staged_ingest_time, stage.LOAD_STAGED_INGEST_TIME_SQL),
     (stage.quarantine_stage_rows, stage.QUARANTINE_STAGE_ROWS_SQL),
     (stage.late_staged_files, stage.LATE_STAGED_FILES_SQL),
+    (stage.rejected_stage_files, stage.REJECTED_STAGE_FILES_SQL),
 ]
 
 
