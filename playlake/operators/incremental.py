@@ -21,10 +21,24 @@ def distinct_track_loads(tracks: DataFrame) -> DataFrame:
     return tracks.select("track_id", "loaded_at").distinct()
 
 
+def read_mark(features: DataFrame):
+    """The mark as a value, read once (one small aggregate job)."""
+    return features.agg(F.max("loaded_at")).first()[0]
+
+
 def after_mark(tracks: DataFrame, features: DataFrame) -> DataFrame:
-    """Track rows strictly newer than the mark; every row when it is NULL."""
-    mark = mark_scalar(features)
-    return tracks.where((F.col("loaded_at") > mark) | mark.isNull())
+    """Track rows strictly newer than the mark; every row when it is NULL.
+
+    The mark is read first and bound as a literal, like a query parameter,
+    so the comparison reaches the Parquet scan as a pushed filter (and prunes
+    load-date partitions of a partitioned raw table).  Reading it once also
+    fixes the mark for the rest of the job, even if the feature table is
+    appended to meanwhile.
+    """
+    mark = read_mark(features)
+    if mark is None:
+        return tracks
+    return tracks.where(F.col("loaded_at") > F.lit(mark).cast("timestamp_ntz"))
 
 
 def pending_track_loads(tracks: DataFrame, features: DataFrame) -> DataFrame:

@@ -14,28 +14,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlake.session import ensure_checkpoint_dir
+
 
 def _gap_exceeded(ts: str, prev: str, gap_seconds: int):
     micros = F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(F.col(prev).cast("timestamp"))
     return micros > F.lit(gap_seconds * 1_000_000)
 
 
-def sessionize(plays: DataFrame, gap_minutes: int = 30, bucket: str = "hour") -> DataFrame:
+def sessionize(plays: DataFrame, gap_minutes: int = 30, bucket: str = "hour", dedupe: bool = False) -> DataFrame:
     """One row per session of each listener.
 
     A session starts at a listener's first play and at every play more than
     ``gap_minutes`` after the previous one.  Columns: ``listener_id``,
     ``session_start``, ``session_end``, ``plays``, ``distinct_tracks``,
-    ``listened_ms`` (NULL ``ms_played`` counts as 0).  The input is taken as
-    is; remove repeated deliveries first if they must count once.
+    ``listened_ms`` (NULL ``ms_played`` counts as 0).  With ``dedupe`` exact
+    repeated rows count once.
+
+    The plays are hash-partitioned once on (listener, bucket); the repeat
+    removal, the in-bucket window and the segment aggregation all reuse that
+    partitioning, so the play log crosses the network a single time.
     """
+    ensure_checkpoint_dir(plays.sparkSession)
     gap = gap_minutes * 60
-    rows = plays.select(
+    spread = plays.withColumn("_bucket", F.date_trunc(bucket, "played_at")).repartition("listener_id", "_bucket")
+    if dedupe:
+        spread = spread.dropDuplicates()
+    rows = spread.select(
         "listener_id",
         "track_id",
         "played_at",
         F.coalesce(F.col("ms_played"), F.lit(0)).alias("ms"),
-        F.date_trunc(bucket, "played_at").alias("_bucket"),
+        "_bucket",
     )
     in_bucket = Window.partitionBy("listener_id", "_bucket").orderBy("played_at")
     flagged = rows.withColumn("_prev", F.lag("played_at").over(in_bucket)).withColumn(
@@ -44,11 +54,21 @@ def sessionize(plays: DataFrame, gap_minutes: int = 30, bucket: str = "hour") ->
     segmented = flagged.withColumn("_seg", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
     seg_keys = ["listener_id", "_bucket", "_seg"]
 
-    segments = segmented.groupBy(*seg_keys).agg(
-        F.min("played_at").alias("_start"),
-        F.max("played_at").alias("_end"),
-        F.count(F.lit(1)).alias("_plays"),
-        F.sum("ms").alias("_ms"),
+    # One row per (segment, track): both the segment totals and the distinct
+    # track counts derive from this single aggregate of the windowed plays.
+    # It is checkpointed to the shared checkpoint folder so the play log is
+    # shuffled and windowed once, not once per branch below.
+    seg_tracks = segmented.groupBy(*seg_keys, "track_id").agg(
+        F.min("played_at").alias("_s"),
+        F.max("played_at").alias("_e"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("ms").alias("_m"),
+    ).checkpoint()
+    segments = seg_tracks.groupBy(*seg_keys).agg(
+        F.min("_s").alias("_start"),
+        F.max("_e").alias("_end"),
+        F.sum("_n").alias("_plays"),
+        F.sum("_m").alias("_ms"),
     )
     by_listener = Window.partitionBy("listener_id").orderBy("_start", "_bucket", "_seg")
     chained = (
@@ -66,7 +86,7 @@ def sessionize(plays: DataFrame, gap_minutes: int = 30, bucket: str = "hour") ->
         F.sum("_plays").alias("plays"),
         F.sum("_ms").alias("listened_ms"),
     )
-    segment_tracks = segmented.where(F.col("track_id").isNotNull()).select(*seg_keys, "track_id").distinct()
+    segment_tracks = seg_tracks.where(F.col("track_id").isNotNull()).select(*seg_keys, "track_id")
     tracks = (
         segment_tracks.join(session_of_segment, on=seg_keys)
         .select("listener_id", "_sid", "track_id")

@@ -200,7 +200,7 @@ select distinct listener_id, track_id, played_at, ms_played, client, received_at
 # ---------------------------------------------------------------- sessions
 
 def listening_sessions_of(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    return sessions.sessionize(distinct_plays(plays), gap_minutes=gap_minutes)
+    return sessions.sessionize(plays.select(*PLAY_COLUMNS), gap_minutes=gap_minutes, dedupe=True)
 
 
 def listening_sessions(spark: SparkSession, root: str) -> DataFrame:
