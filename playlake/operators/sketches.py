@@ -47,7 +47,10 @@ def _misra_gries(column: str, capacity: int):
                 ordered = sorted(counters.values(), reverse=True)
                 cut = ordered[capacity]
                 counters = {k: v - cut for k, v in counters.items() if v > cut}
-        yield pd.DataFrame({"item": list(counters.keys()), "count": list(counters.values())}, columns=["item", "count"])
+        if counters:
+            yield pd.DataFrame(
+                {"item": pd.Series(list(counters.keys()), dtype=object), "count": pd.Series(list(counters.values()), dtype="int64")}
+            )
 
     return summarize
 

@@ -77,3 +77,9 @@ def test_misra_gries_merge_error_bound(spark):
     for k, est in summary.items():
         assert exact[k] - 30000 / 51 <= est <= exact[k]
     assert math.isclose(summary["hot"], 10000, abs_tol=30000 / 51)
+
+
+def test_heavy_hitters_with_empty_partitions(spark):
+    rows = spark.createDataFrame([("a",), ("a",), ("b",)], "k string").repartition(16)
+    got = {r[0]: r[1] for r in heavy_hitters(rows, "k", 10).collect()}
+    assert got == {"a": 2, "b": 1}
