@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.calendar import day_of
+from playlake.lake import Lake
 from playlake.operators import ranking
 from playlake.operators import responses as resp
 from playlake.sources.tables import read_table
@@ -172,21 +173,59 @@ def attribute_values(tracks: DataFrame) -> DataFrame:
 
 
 def attribute_versions(tracks: DataFrame) -> DataFrame:
-    """Slowly changing history of each track's name and artist credit."""
-    values = attribute_values(tracks)
-    w = Window.partitionBy("track_id").orderBy("loaded_at")
-    starts = values.withColumn("_prev", F.lag("v").over(w)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("v"))
-    )
-    w2 = Window.partitionBy("track_id").orderBy("loaded_at")
-    versions = starts.select(
+    """Slowly changing history of each track's name and artist credit.
+
+    A hit track can sit in a huge number of snapshots, so the walk over its
+    snapshot times is done in two levels: change points are found inside
+    each (track, day), and the first value of a day is compared with the last
+    value of the track's previous active day, taken from a per-track window
+    over day summaries (one row per active day).  The end of each version is
+    the next start in the same day or, for a day's last version, the first
+    start of a later day.
+    """
+    values = attribute_values(tracks).withColumn("_day", day_of("loaded_at"))
+    in_day = Window.partitionBy("track_id", "_day").orderBy("loaded_at")
+    flagged = values.withColumn("_prev", F.lag("v").over(in_day))
+    days = values.groupBy("track_id", "_day").agg(F.max_by("v", "loaded_at").alias("_last"))
+    over_days = Window.partitionBy("track_id").orderBy("_day")
+    days = days.select("track_id", "_day", F.lag("_last").over(over_days).alias("_prev_day_last"))
+    joined = flagged.join(days, on=["track_id", "_day"])
+    starts = joined.where(
+        (F.col("_prev").isNull() & (F.col("_prev_day_last").isNull() | (F.col("_prev_day_last") != F.col("v"))))
+        | (F.col("_prev").isNotNull() & (F.col("_prev") != F.col("v")))
+    ).select("track_id", "_day", "loaded_at", "v")
+    next_in_day = F.lead("loaded_at").over(Window.partitionBy("track_id", "_day").orderBy("loaded_at"))
+    firsts = starts.groupBy("track_id", "_day").agg(F.min("loaded_at").alias("_first"))
+    later = Window.partitionBy("track_id").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    firsts = firsts.select("track_id", "_day", F.first("_first", ignorenulls=True).over(later).alias("_next_day_first"))
+    versions = starts.withColumn("_next", next_in_day).join(firsts, on=["track_id", "_day"])
+    valid_to = F.coalesce(F.col("_next"), F.col("_next_day_first"))
+    return versions.select(
         "track_id",
         F.col("v.track_name").alias("track_name"),
         F.col("v.artists_name").alias("artists_name"),
         F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(w2).alias("valid_to"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
     )
-    return versions.withColumn("is_current", F.col("valid_to").isNull())
+
+
+def merge_attribute_history(lake: Lake, all_tracks: DataFrame, new_tracks: DataFrame, name: str = "track_attribute_history") -> DataFrame:
+    """Merge new snapshots into the attribute history table.
+
+    Tracks seen in ``new_tracks`` get their versions rebuilt from all their
+    snapshots (so a changed value closes the current version and opens a
+    new one, and a late snapshot lands in the right place); other tracks'
+    versions are kept as they are.  The table is replaced atomically.
+    """
+    touched = new_tracks.where(F.col("track_id").isNotNull()).select("track_id").distinct()
+    rebuilt = attribute_versions(all_tracks.join(touched, on="track_id", how="left_semi"))
+    if lake.exists("dim", name):
+        kept = lake.read("dim", name).join(touched, on="track_id", how="left_anti")
+        merged = kept.unionByName(rebuilt)
+    else:
+        merged = rebuilt
+    return lake.replace_atomically(merged.checkpoint(), "dim", name)
 
 
 def track_attribute_versions(spark: SparkSession, root: str) -> DataFrame:

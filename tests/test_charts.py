@@ -23,3 +23,43 @@ CASES = [
 def test_matches_sql(spark, request, which, query, sql):
     root = request.getfixturevalue(which)
     assert_same_rows(query(spark, root), sql, root)
+
+
+def test_attribute_history_merge_matches_full_rebuild(spark, sf01, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from playlake.lake import Lake, fresh_namespace
+    from playlake.sources.tables import read_table
+
+    tracks = read_table(spark, sf01, "top_tracks")
+    early = tracks.where(F.col("loaded_at") < "2024-11-15")
+    late = tracks.where(~(F.col("loaded_at") < "2024-11-15") | F.col("loaded_at").isNull())
+    lake = Lake(spark, scratch_dir, fresh_namespace())
+    charts.merge_attribute_history(lake, early, early)
+    merged = charts.merge_attribute_history(lake, tracks, late)
+    want = charts.attribute_versions(tracks)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_attribute_versions_across_days(spark):
+    import datetime as dt
+
+    from playlake.schemas import TOP_TRACKS
+
+    def at(day, hour):
+        return dt.datetime(2025, 1, day, hour)
+
+    rows = [
+        ("A", "t", "x", 1, at(1, 1), 1),
+        ("A", "t", "x", 1, at(1, 5), 2),
+        ("B", "t", "x", 1, at(1, 9), 1),
+        ("B", "t", "x", 1, at(3, 2), 1),
+        ("A", "t", "x", 1, at(3, 4), 1),
+        ("A", "t", "x", 1, at(4, 4), 1),
+    ]
+    got = sorted(tuple(r) for r in charts.attribute_versions(spark.createDataFrame(rows, TOP_TRACKS)).collect())
+    assert got == [
+        ("t", "A", "x", at(1, 1), at(1, 9), False),
+        ("t", "A", "x", at(3, 4), None, True),
+        ("t", "B", "x", at(1, 9), at(3, 4), False),
+    ]
