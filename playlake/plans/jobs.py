@@ -74,3 +74,23 @@ def daily_listening_run(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "staged_top_tracks"),
     )
     return out["snapshot_audio_profile"]
+
+
+def run_enrichment_job(spark: SparkSession, lake: Lake, tracks: DataFrame, lookups: DataFrame, features_history: DataFrame) -> DataFrame:
+    """Append feature rows for the snapshots past the mark to the lake's raw
+    feature table (on top of ``features_history``); returns the new rows."""
+    rows = feature_plans.enrichment_rows(tracks, _all_features(lake, features_history), lookups).checkpoint()
+    lake.append(rows, "raw", "audio_features")
+    return rows
+
+
+def enrich_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """The enrichment job in a fresh workspace; returns the appended rows."""
+    lake = Lake(spark, new_workspace(spark, "enrich"), fresh_namespace())
+    return run_enrichment_job(
+        spark,
+        lake,
+        read_table(spark, root, "top_tracks"),
+        read_table(spark, root, "feature_responses"),
+        read_table(spark, root, "audio_features"),
+    )
