@@ -30,7 +30,7 @@ def parsed_lookups(lookups: DataFrame) -> DataFrame:
         "request_id",
         "track_id",
         "requested_at",
-        *[_typed(c, doc[c]) for c in FEATURE_COLUMNS],
+        *[_typed(c, doc[c].try_cast("double")) for c in FEATURE_COLUMNS],
     )
     return parsed.dropDuplicates(["request_id"])
 

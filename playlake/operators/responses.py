@@ -41,7 +41,7 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
         lambda it: F.struct(
             it["id"].alias("id"),
             it["name"].alias("name"),
-            it["popularity"].alias("popularity"),
+            it["popularity"].try_cast("double").alias("popularity"),
             artist_names(it["artists"]).alias("artists_name"),
             F.transform(it["artists"], lambda a: a["name"]).alias("artist_list"),
         ),

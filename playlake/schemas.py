@@ -93,7 +93,8 @@ LANDED_FILE = T.StructType(
     ]
 )
 
-# The part of a top-tracks response document that the jobs read.
+# The part of a top-tracks response document that the jobs read.  As in
+# feature documents, popularity is read as JSON text and cast afterwards.
 TOP_TRACKS_DOCUMENT = T.StructType(
     [
         T.StructField(
@@ -103,7 +104,7 @@ TOP_TRACKS_DOCUMENT = T.StructType(
                     [
                         T.StructField("id", T.StringType()),
                         T.StructField("name", T.StringType()),
-                        T.StructField("popularity", T.DoubleType()),
+                        T.StructField("popularity", T.StringType()),
                         T.StructField(
                             "artists",
                             T.ArrayType(T.StructType([T.StructField("name", T.StringType())])),
@@ -115,9 +116,12 @@ TOP_TRACKS_DOCUMENT = T.StructType(
     ]
 )
 
-# A feature lookup document: the 13 features, read by name.
+# A feature lookup document: the 13 features, read by name.  Numbers are
+# read as their JSON text and cast afterwards, so a value that drifted to a
+# string, or one that does not parse, nulls that field instead of the whole
+# document.
 FEATURE_DOCUMENT = T.StructType(
-    [T.StructField(c, T.DoubleType()) for c in FEATURE_COLUMNS]
+    [T.StructField(c, T.StringType()) for c in FEATURE_COLUMNS]
 )
 
 # A recorded request/response pair of the top-tracks endpoint.

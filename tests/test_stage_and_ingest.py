@@ -42,3 +42,16 @@ def test_standin_matches_sql(spark, sf01, query, sql):
 
 def test_standin_profile_row_count(spark, sf001):
     assert standin.snapshot_audio_profile_standin(spark, sf001).count() == 2289
+
+
+def test_number_drift_nulls_only_the_field(spark):
+    from playlake.operators import responses as resp
+    from playlake.schemas import TOP_TRACK_RESPONSES
+
+    # Made-up response for the test: popularity as a number, a numeric string
+    # and an object.
+    body = ('{"items": [{"id": "a", "popularity": 72.5, "artists": []}, {"id": "b", "popularity": "10"},'
+            ' {"id": "c", "popularity": {"x": 1}, "artists": [{"name": "Z"}]}]}')
+    df = spark.createDataFrame([(1, 2, None, "short_term", 25, 200, body, None)], TOP_TRACK_RESPONSES)
+    rows = resp.flatten_items(resp.successful_responses(df)).select("track_id", "popularity", "artists_name").collect()
+    assert sorted(map(tuple, rows)) == [("a", 73, ""), ("b", 10, ""), ("c", None, "Z")]
