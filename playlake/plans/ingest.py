@@ -96,12 +96,13 @@ def land_responses(spark: SparkSession, responses: DataFrame, stage_root: str) -
     if existing is not None:
         batches = batches.join(existing, on="response_id", how="left_anti")
     batches = batches.checkpoint()
-    (
-        batches.repartition("batch")
-        .write.mode("append")
-        .partitionBy("year", "month", "day", "batch")
-        .parquet(target)
-    )
+    if not batches.isEmpty():
+        (
+            batches.repartition("batch")
+            .write.mode("append")
+            .partitionBy("year", "month", "day", "batch")
+            .parquet(target)
+        )
     return batches.groupBy("batch").agg(F.count(F.lit(1)).alias("record_count"))
 
 

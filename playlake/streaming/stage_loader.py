@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from playlake.lake import Lake
 from playlake.operators import stage
+from playlake.schemas import LOADED_TOP_TRACKS
 
 # Schema of a landed record as the loader reads it, bound by name.
 STAGE_RECORD = T.StructType(
@@ -87,6 +88,19 @@ def landed_response_ids(spark: SparkSession, stage_root: str) -> DataFrame | Non
     return landed.select("response_id").distinct()
 
 
+def stage_exists(spark: SparkSession, stage_root: str) -> bool:
+    """Whether anything has ever been landed under ``stage_root``."""
+    try:
+        spark.read.schema(STAGE_RECORD).option("recursiveFileLookup", "true").parquet(stage_root)
+        return True
+    except AnalysisException:
+        return False
+
+
+def _empty_raw(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], LOADED_TOP_TRACKS)
+
+
 def load_stage_once(
     spark: SparkSession,
     stage_root: str,
@@ -102,6 +116,8 @@ def load_stage_once(
     whole run.  Files without a valid stamp are skipped by a stamp-time
     load (see :func:`rejected_stage_files`).
     """
+    if not stage_exists(spark, stage_root):
+        return lake.read("raw", table) if lake.exists("raw", table) else _empty_raw(spark)
     stream = read_stage(spark, stage_root, streaming=True, max_files_per_trigger=max_files_per_trigger)
     rows = stage.loadable_records(stream, loaded_at=clock_time)
     target = lake.path("raw", table)

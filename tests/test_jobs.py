@@ -93,3 +93,13 @@ def test_daily_run_builds_profile(spark, sf001, scratch_dir):
     hist = {r[0] for r in read_table(spark, sf001, "top_tracks").select("loaded_at").distinct().collect()}
     assert hist <= loaded_at
     assert lake.read("staging", "stg_top_tracks").count() == out["stg_top_tracks"].count()
+
+
+def test_ingest_of_only_failed_responses_lands_nothing(spark, scratch_dir):
+    lake = Lake(spark, f"{scratch_dir}/lake", fresh_namespace())
+    failed = _responses(spark).where("http_status <> 200 or response_id = 3")
+    counts = ingest.land_responses(spark, failed, f"{scratch_dir}/stage")
+    assert counts.count() == 0
+    assert not os.path.exists(f"{scratch_dir}/stage/top-tracks")
+    out = ingest.run_ingest(spark, failed, lake, f"{scratch_dir}/stage2")
+    assert out["batch_counts"].count() == 0
