@@ -19,7 +19,7 @@ from playlake.functions.calendar import day_of
 from playlake.operators.sessions import sessionize
 from playlake.schemas import PLAYS
 from playlake.session import ensure_checkpoint_dir
-from playlake.streaming.versioned import VersionedTable
+from playlake.streaming.versioned import PartitionedVersionedTable, VersionedTable
 
 PLAY_COLUMNS = PLAYS.fieldNames()
 CLEAN_PLAYS = T.StructType(PLAYS.fields + [T.StructField("play_date", T.DateType())])
@@ -74,22 +74,34 @@ def run_track_play_counts(spark: SparkSession, source: str, target: str, checkpo
     return _or_empty(spark, table, "track_id string, play_count bigint, last_played_at timestamp_ntz")
 
 
-def listener_day_handler(table: VersionedTable):
+def listener_day_handler(table: PartitionedVersionedTable):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        current = table.current_version()
+        if current is not None and batch_id <= current:
+            return
         partial = batch.groupBy("listener_id", day_of("played_at").alias("day")).agg(
             F.count(F.lit(1)).alias("plays"),
             F.sum(F.coalesce(F.col("ms_played"), F.lit(0))).alias("listened_ms"),
+        ).checkpoint()
+        stored = table.read(partial.select("day"))
+        union = partial if stored is None else stored.select(*partial.columns).unionByName(partial)
+        merged = union.groupBy("listener_id", "day").agg(
+            F.sum("plays").cast("bigint").alias("plays"), F.sum("listened_ms").cast("bigint").alias("listened_ms")
         )
-        _additive_merge(table, partial, ["listener_id", "day"], ["plays", "listened_ms"], [], batch_id)
+        table.commit(merged, batch_id)
 
     return handle
 
 
 def run_listener_daily_counts(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge each micro-batch's per-listener daily plays into the stored table."""
-    table = VersionedTable(spark, target)
+    """Merge each micro-batch's per-listener daily plays into the stored
+    table, rewriting only the days the batch touches."""
+    table = PartitionedVersionedTable(spark, target, "day", "date")
     _run(play_stream(spark, source, max_files_per_trigger), listener_day_handler(table), checkpoint)
-    return _or_empty(spark, table, "listener_id bigint, day date, plays bigint, listened_ms bigint")
+    df = table.read()
+    if df is None:
+        return spark.createDataFrame([], "listener_id bigint, day date, plays bigint, listened_ms bigint")
+    return df.select("listener_id", "day", "plays", "listened_ms")
 
 
 def _or_empty(spark: SparkSession, table: VersionedTable, schema: str) -> DataFrame:

@@ -52,3 +52,64 @@ class VersionedTable:
         marker = self.spark.createDataFrame([(int(version),)], "version bigint")
         marker.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
         return True
+
+
+class PartitionedVersionedTable:
+    """A versioned table whose micro-batches rewrite only the partitions
+    they touch.
+
+    Batch ``v`` writes the new contents of each touched partition to
+    ``{path}/data/v=<v>/<column>=<value>/`` and then appends one commit row
+    per touched partition.  A reader takes, per partition value, the
+    greatest committed version.  The cost of a batch is proportional to the
+    partitions it touches (for a play stream in arrival order: the recent
+    days plus the few days that late plays reach), not to the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, column: str, column_type: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.column = column
+        self.column_type = column_type
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            df = self.spark.read.schema(f"version bigint, part {self.column_type}").parquet(f"{self.path}/commits")
+            df.schema
+            return df
+        except AnalysisException:
+            return None
+
+    def current_version(self) -> int | None:
+        commits = self._commits()
+        return None if commits is None else commits.agg(F.max("version")).first()[0]
+
+    def _latest(self) -> DataFrame | None:
+        commits = self._commits()
+        if commits is None:
+            return None
+        return commits.groupBy("part").agg(F.max("version").alias("version"))
+
+    def read(self, parts: DataFrame | None = None) -> DataFrame | None:
+        """Current rows, optionally only of the partition values in ``parts``
+        (a one-column DataFrame of values)."""
+        latest = self._latest()
+        if latest is None:
+            return None
+        if parts is not None:
+            latest = latest.join(parts.select(F.col(parts.columns[0]).alias("part")).distinct(), on="part", how="left_semi")
+        data = (
+            self.spark.read.option("basePath", f"{self.path}/data")
+            .parquet(f"{self.path}/data")
+        )
+        keys = latest.select(F.col("version").alias("v"), F.col("part").alias(self.column))
+        return data.join(keys, on=["v", self.column], how="left_semi").drop("v")
+
+    def commit(self, df: DataFrame, version: int) -> bool:
+        current = self.current_version()
+        if current is not None and version <= current:
+            return False
+        df.write.mode("overwrite").partitionBy(self.column).parquet(f"{self.path}/data/v={version}")
+        touched = df.select(F.lit(int(version)).cast("bigint").alias("version"), F.col(self.column).alias("part")).distinct()
+        touched.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+        return True
