@@ -32,6 +32,10 @@ def _box_dist(point: Sequence[Column], lo: Sequence[Column], hi: Sequence[Column
     return F.sqrt(sum(parts, F.lit(0.0)))
 
 
+# Levels between checkpoints while building and descending the tree.
+CHECKPOINT_EVERY = 3
+
+
 def build_leaves(points: DataFrame, dims: Sequence[str], leaf_size: int) -> tuple[DataFrame, DataFrame, int]:
     """Assign each point a leaf of a k-d tree; return the points with
     ``_node`` (leaf id), the per-level node boxes, and the depth."""
@@ -45,8 +49,9 @@ def build_leaves(points: DataFrame, dims: Sequence[str], leaf_size: int) -> tupl
             current.join(medians, on="_node")
             .withColumn("_node", F.col("_node") * 2 + F.when(F.col(dim) > F.col("_m"), 1).otherwise(0))
             .drop("_m")
-            .checkpoint()
         )
+        if (level + 1) % CHECKPOINT_EVERY == 0 or level + 1 == depth:
+            current = current.checkpoint()
     return current, _boxes(current, dims, depth), depth
 
 
@@ -89,7 +94,9 @@ def nearest_neighbours(points: DataFrame, id_col: str, dims: Sequence[str], k: i
         lo = [F.col(f"_lo_{d}") for d in dims]
         hi = [F.col(f"_hi_{d}") for d in dims]
         nxt = nxt.where(_box_dist(qv, lo, hi) <= F.col("_bound"))
-        frontier = nxt.select("_q", *[f"_q_{d}" for d in dims], "_bound", F.col("_child").alias("_node")).checkpoint()
+        frontier = nxt.select("_q", *[f"_q_{d}" for d in dims], "_bound", F.col("_child").alias("_node"))
+        if level % CHECKPOINT_EVERY == 0:
+            frontier = frontier.checkpoint()
 
     cands = frontier.join(leaves, on="_node").where(F.col(id_col) != F.col("_q"))
     scored = cands.select(F.col("_q").alias("_id"), F.col(id_col).alias("neighbor_id"), _dist(qv, pv).alias("distance"))
