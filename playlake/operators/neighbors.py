@@ -38,17 +38,28 @@ CHECKPOINT_EVERY = 3
 
 def build_leaves(points: DataFrame, dims: Sequence[str], leaf_size: int) -> tuple[DataFrame, DataFrame, int]:
     """Assign each point a leaf of a k-d tree; return the points with
-    ``_node`` (leaf id), the per-level node boxes, and the depth."""
+    ``_node`` (leaf id), the node boxes of every level, and the depth.
+
+    Each node splits at the approximate median of its widest dimension, so
+    boxes stay compact even where tracks cluster.
+    """
     n = points.count()
     depth = max(0, math.ceil(math.log2(max(1, n) / leaf_size)))
+    vec = F.array(*[F.col(d) for d in dims])
     current = points.withColumn("_node", F.lit(1).cast("bigint"))
     for level in range(depth):
-        dim = dims[level % len(dims)]
-        medians = current.groupBy("_node").agg(F.percentile_approx(dim, 0.5, 1000).alias("_m"))
+        spreads = current.groupBy("_node").agg(*[(F.max(d) - F.min(d)).alias(f"_w{i}") for i, d in enumerate(dims)])
+        widest = F.array_position(
+            F.array(*[F.col(f"_w{i}") for i in range(len(dims))]),
+            F.greatest(*[F.col(f"_w{i}") for i in range(len(dims))]),
+        ).cast("int")
+        split_dim = spreads.select("_node", widest.alias("_d"))
+        with_dim = current.join(split_dim, on="_node").withColumn("_v", F.element_at(vec, F.col("_d")))
+        medians = with_dim.groupBy("_node").agg(F.percentile_approx("_v", 0.5, 1000).alias("_m"))
         current = (
-            current.join(medians, on="_node")
-            .withColumn("_node", F.col("_node") * 2 + F.when(F.col(dim) > F.col("_m"), 1).otherwise(0))
-            .drop("_m")
+            with_dim.join(medians, on="_node")
+            .withColumn("_node", F.col("_node") * 2 + F.when(F.col("_v") > F.col("_m"), 1).otherwise(0))
+            .drop("_m", "_d", "_v")
         )
         if (level + 1) % CHECKPOINT_EVERY == 0 or level + 1 == depth:
             current = current.checkpoint()
