@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.documents import is_json_object, parse_feature_document
+from playlake.functions.documents import parse_feature_document
 from playlake.functions.numbers import parse_decimal_text
 from playlake.schemas import FEATURE_COLUMNS, INT_FEATURES, LONG_FEATURES, feature_type
 

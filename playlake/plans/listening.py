@@ -20,7 +20,7 @@ from playlake.schemas import PLAYS
 from playlake.sources.tables import read_table
 
 PLAY_COLUMNS = PLAYS.fieldNames()
-# The fixed reference time used when a ranked report is checked.
+# Default as-of time of the ranked reports (callers pass their own).
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
 # Range lengths, in days, of the short, medium and long top-track ranges.
 SHORT_TERM_DAYS = 28

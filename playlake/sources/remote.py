@@ -11,7 +11,6 @@ them twice.  Credentials stay inside the transport and never reach a column.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -102,7 +101,3 @@ def fetch(
     distinct = keys.select(F.col(key_col).cast("string").alias("key")).where(F.col("key").isNotNull()).distinct()
     spread = distinct.repartition(partitions)
     return spread.mapInPandas(_call_all(transport, dict(params or {}), timeout, threads), RESPONSE)
-
-
-def json_body(document: dict | None) -> str:
-    return json.dumps(document)

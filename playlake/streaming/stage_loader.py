@@ -13,7 +13,6 @@ integer and floating point) and rounded half away from zero on load.
 
 from __future__ import annotations
 
-import datetime as dt
 from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
@@ -141,8 +140,3 @@ def load_stage_once(
 def rejected_stage_files(spark: SparkSession, stage_root: str) -> DataFrame:
     """Parquet files of the stage that a stamp-time load refuses, with why."""
     return stage.rejected_files(read_stage(spark, stage_root, streaming=False))
-
-
-def utc_now() -> dt.datetime:
-    """One clock reading, UTC wall-clock time without zone."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
