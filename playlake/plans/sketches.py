@@ -67,3 +67,26 @@ def heavy_hitter_tracks(plays: DataFrame, share: float = HEAVY_HITTER_SHARE, cap
 
 def approx_heavy_hitter_tracks(spark: SparkSession, root: str) -> DataFrame:
     return heavy_hitter_tracks(read_table(spark, root, "plays"))
+
+
+def daily_listener_sketches(plays: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of listener ids per day of play.
+
+    Stored sketches are small (a few KB per day) and mergeable, so coarser
+    periods are answered by unioning them instead of re-reading the plays.
+    """
+    return plays.groupBy(day_of("played_at").alias("day")).agg(
+        F.hll_sketch_agg("listener_id", lg_config_k).alias("listener_sketch")
+    )
+
+
+def weekly_listeners_from_sketches(sketches_by_day: DataFrame) -> DataFrame:
+    """Estimated distinct listeners per week, by merging the daily sketches."""
+    weekly = sketches_by_day.groupBy(F.date_trunc("week", "day").cast("date").alias("week_start")).agg(
+        F.hll_union_agg("listener_sketch").alias("_u")
+    )
+    return weekly.select("week_start", F.hll_sketch_estimate("_u").alias("approx_listeners"))
+
+
+def weekly_distinct_listeners_from_sketches(spark: SparkSession, root: str) -> DataFrame:
+    return weekly_listeners_from_sketches(daily_listener_sketches(read_table(spark, root, "plays")))

@@ -83,3 +83,12 @@ def test_heavy_hitters_with_empty_partitions(spark):
     rows = spark.createDataFrame([("a",), ("a",), ("b",)], "k string").repartition(16)
     got = {r[0]: r[1] for r in heavy_hitters(rows, "k", 10).collect()}
     assert got == {"a": 2, "b": 1}
+
+
+def test_weekly_listeners_from_merged_daily_sketches(spark, sf01):
+    got = {r[0]: r[1] for r in sketches.weekly_distinct_listeners_from_sketches(spark, sf01).collect()}
+    exact = dict(duckdb_for(sf01).execute(
+        "select cast(date_trunc('week', played_at) as date), count(distinct listener_id) from plays group by 1").fetchall())
+    assert got.keys() == exact.keys()
+    for k, n in exact.items():
+        assert got[k] == n if n <= 10 else abs(got[k] - n) <= 0.05 * n
