@@ -10,6 +10,8 @@ every micro-batch idempotent, so a replay after a restart changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,6 +153,75 @@ def run_dedupe_plays(spark: SparkSession, source: str, clean_path: str, checkpoi
 
 # ---------------------------------------------------------------- sessions
 
+SESSION_COLUMNS = ["listener_id", "session_start", "session_end", "plays", "distinct_tracks", "listened_ms"]
+
+
+def _session_window_update(
+    spark: SparkSession,
+    table: PartitionedVersionedTable,
+    batch: DataFrame,
+    clean_path: str,
+    gap_minutes: int,
+    batch_id: int,
+) -> None:
+    """Recompute only the sessions a micro-batch can change.
+
+    For each listener in the batch, ``[lo, hi]`` spans its new plays.  Stored
+    sessions ending at or after ``lo - gap`` and starting at or before
+    ``hi + gap`` are affected; together with the new plays they bound a
+    window whose edges are session boundaries, so sessionizing just the clean
+    plays inside it reproduces exactly what a full recompute would give
+    there.  Stored sessions are partitioned by the day they end, so only the
+    days from ``lo - gap`` on are read, and only the days whose sessions
+    change are rewritten.
+    """
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    ranges = batch.groupBy("listener_id").agg(F.min("played_at").alias("_lo"), F.max("played_at").alias("_hi")).checkpoint()
+    first_new = ranges.agg(F.min("_lo")).first()[0]
+    if first_new is None:
+        return
+    from_day = (first_new - dt.timedelta(minutes=gap_minutes)).date()
+    stored = table.read()
+    if stored is not None:
+        stored = stored.where(F.col("end_day") >= F.lit(from_day))
+        affected = (
+            stored.join(ranges, on="listener_id")
+            .where((F.col("session_end") >= F.col("_lo") - gap) & (F.col("session_start") <= F.col("_hi") + gap))
+            .select(*SESSION_COLUMNS, "end_day")
+            .checkpoint()
+        )
+        bounds = affected.groupBy("listener_id").agg(F.min("session_start").alias("_s0"), F.max("session_end").alias("_e0"))
+        windows = ranges.join(bounds, on="listener_id", how="left")
+    else:
+        affected = None
+        windows = ranges.withColumn("_s0", F.lit(None).cast("timestamp_ntz")).withColumn("_e0", F.lit(None).cast("timestamp_ntz"))
+    windows = windows.select(
+        "listener_id",
+        F.least(F.col("_lo") - gap, F.coalesce("_s0", F.col("_lo") - gap)).alias("_wlo"),
+        F.greatest(F.col("_hi") + gap, F.coalesce("_e0", F.col("_hi") + gap)).alias("_whi"),
+    ).checkpoint()
+    span = windows.agg(F.min("_wlo"), F.max("_whi")).first()
+    plays = (
+        spark.read.schema(CLEAN_PLAYS)
+        .parquet(clean_path)
+        .where((F.col("play_date") >= F.lit(span[0].date())) & (F.col("play_date") <= F.lit(span[1].date())))
+        .join(windows, on="listener_id")
+        .where((F.col("played_at") >= F.col("_wlo")) & (F.col("played_at") <= F.col("_whi")))
+        .select(*PLAY_COLUMNS)
+    )
+    recomputed = sessionize(plays, gap_minutes=gap_minutes).withColumn("end_day", F.to_date("session_end")).checkpoint()
+    if affected is None:
+        table.commit(recomputed, batch_id)
+        return
+    touched = affected.select("end_day").unionByName(recomputed.select("end_day")).distinct()
+    kept = (
+        stored.join(touched, on="end_day", how="left_semi")
+        .join(affected.select("listener_id", "session_start"), on=["listener_id", "session_start"], how="left_anti")
+        .select(*SESSION_COLUMNS, "end_day")
+    )
+    table.commit(kept.unionByName(recomputed.select(*SESSION_COLUMNS, "end_day")), batch_id)
+
+
 def run_listening_sessions(
     spark: SparkSession,
     source: str,
@@ -163,33 +234,28 @@ def run_listening_sessions(
     """Sessionize the play stream, late plays included.
 
     Each micro-batch adds its first deliveries to the clean play table, then
-    recomputes the sessions of the listeners it touched from their stored
-    plays and commits a new version of the session table in which only
-    those listeners' sessions changed.
+    recomputes only the sessions its plays can change (see
+    :func:`_session_window_update`) and commits the touched days of the
+    session table under the batch id, so a replay changes nothing.
     """
-    table = VersionedTable(spark, sessions_path)
+    table = PartitionedVersionedTable(spark, sessions_path, "end_day", "date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.current_version() is not None and batch_id <= table.current_version():
+        current = table.current_version()
+        if current is not None and batch_id <= current:
             return
         append_first_deliveries(spark, batch, clean_path)
-        touched = batch.select("listener_id").distinct().checkpoint()
-        plays = spark.read.parquet(clean_path).select(*PLAY_COLUMNS)
-        recomputed = sessionize(plays.join(touched, on="listener_id", how="left_semi"), gap_minutes=gap_minutes)
-        current = table.read()
-        if current is None:
-            merged = recomputed
-        else:
-            merged = current.join(touched, on="listener_id", how="left_anti").unionByName(recomputed)
-        table.commit(merged, batch_id)
+        _session_window_update(spark, table, batch.select(*PLAY_COLUMNS), clean_path, gap_minutes, batch_id)
 
     _run(play_stream(spark, source, max_files_per_trigger), handle, checkpoint)
-    return _or_empty(
-        spark,
-        table,
-        "listener_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, plays bigint, "
-        "distinct_tracks bigint, listened_ms bigint",
-    )
+    df = table.read()
+    if df is None:
+        return spark.createDataFrame(
+            [],
+            "listener_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, plays bigint, "
+            "distinct_tracks bigint, listened_ms bigint",
+        )
+    return df.select(*SESSION_COLUMNS)
 
 
 # ---------------------------------------------------------------- event-time windows

@@ -124,3 +124,25 @@ def test_remote_lookup_drops_failures_and_fans_out_pairs(spark):
     assert out["responses"].count() == 3
     assert sorted(r["track_id"] for r in out["failed"].collect()) == ["bad", "empty"]
     assert out["responses"].where(F.col("track_id") == "ok").first()["http_status"] == 200
+
+
+def test_session_stream_bridges_and_splits_with_late_plays(spark, scratch_dir):
+    src = f"{scratch_dir}/src"
+    base = [
+        (7, "a", t(0), 1, "w", t(0)),
+        (7, "b", t(50), 1, "w", t(50)),        # 50 min later: second session
+        (7, "c", t(3000), 1, "w", t(3000)),    # two days later: third session
+    ]
+    late = [
+        (7, "d", t(25), 1, "w", t(3100)),      # bridges the first two sessions
+        (7, "e", t(-2000), 1, "w", t(3100)),   # far in the past: a session of its own
+        (7, "f", t(3030), 1, "w", t(3100)),    # exactly 30 minutes on: extends the third
+        (8, "g", t(10), 1, "w", t(3100)),      # a new listener
+    ]
+    _write_chunk(spark, base, src, 1)
+    streams.run_listening_sessions(spark, src, f"{scratch_dir}/clean", f"{scratch_dir}/sessions", f"{scratch_dir}/ck")
+    _write_chunk(spark, late, src, 2)
+    got = streams.run_listening_sessions(spark, src, f"{scratch_dir}/clean", f"{scratch_dir}/sessions", f"{scratch_dir}/ck")
+    want = listening.listening_sessions_of(_batch(spark, base + late))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert got.where("listener_id = 7").count() == 3
