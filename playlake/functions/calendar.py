@@ -23,9 +23,12 @@ def month_start(ts: str | Column) -> Column:
     return F.trunc(F.to_date(_col(ts)), "month")
 
 
+def micros_between(later: str | Column, earlier: str | Column) -> Column:
+    """Microseconds from ``earlier`` to ``later``, on the zone-less values
+    (independent of the session time zone and its daylight-saving shifts)."""
+    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later))
+
+
 def hours_between(later: str | Column, earlier: str | Column) -> Column:
     """Elapsed hours between two timestamps, with microsecond precision."""
-    micros = F.unix_micros(_col(later).cast("timestamp")) - F.unix_micros(
-        _col(earlier).cast("timestamp")
-    )
-    return micros / F.lit(3_600_000_000.0)
+    return micros_between(later, earlier) / F.lit(3_600_000_000.0)

@@ -25,10 +25,13 @@ def extract_batch_stamp(path: str | Column) -> Column:
 def parse_batch_stamp(stamp: str | Column) -> Column:
     """Read a stamp as a zone-less timestamp; NULL if it is no real time.
 
-    ``try_to_timestamp`` keeps an impossible stamp (month 13) from failing the
-    whole query under ANSI mode, so callers can reject just that file.
+    The ``try_`` parse screens out impossible stamps (month 13) so they give
+    NULL instead of failing the query under ANSI mode; valid ones are then
+    parsed straight to a zone-less value, independent of the session zone.
     """
-    return F.try_to_timestamp(_col(stamp), F.lit(STAMP_FORMAT)).cast("timestamp_ntz")
+    c = _col(stamp)
+    fmt = F.lit(STAMP_FORMAT)
+    return F.when(F.try_to_timestamp(c, fmt).isNotNull(), F.to_timestamp_ntz(c, fmt))
 
 
 def format_batch_stamp(ts: str | Column) -> Column:

@@ -14,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlake.functions.calendar import micros_between
 from playlake.session import ensure_checkpoint_dir
 
 
 def _gap_exceeded(ts: str, prev: str, gap_seconds: int):
-    micros = F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(F.col(prev).cast("timestamp"))
-    return micros > F.lit(gap_seconds * 1_000_000)
+    return micros_between(ts, prev) > F.lit(gap_seconds * 1_000_000)
 
 
 def sessionize(plays: DataFrame, gap_minutes: int = 30, bucket: str = "hour", dedupe: bool = False) -> DataFrame:

@@ -75,3 +75,24 @@ def test_mark_reaches_the_scan(spark, sf001):
     pending = incremental.pending_track_loads(read_table(spark, sf001, "top_tracks"), read_table(spark, sf001, "audio_features"))
     plan = pending._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(loaded_at" in plan
+
+
+def test_hours_between_ignores_session_time_zone(spark):
+    from playlake.functions.calendar import hours_between
+
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 1, 30), dt.datetime(2024, 3, 10, 3, 30))], "a timestamp_ntz, b timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert df.select(hours_between("b", "a")).first()[0] == 2.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_stamps_parse_the_same_in_any_session_zone(spark):
+    df = spark.createDataFrame([("x/20240310_023000.parquet",), ("x/20241306_000000.parquet",), ("none",)], "k string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(parse_batch_stamp(extract_batch_stamp("k"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [dt.datetime(2024, 3, 10, 2, 30), None, None]
