@@ -72,3 +72,31 @@ def test_csv_reports(spark, odd):
     assert all(len(r["bad_fields"]) > 0 for r in bad)
     conflicts = features.conflicting_csv_ids(read_table(spark, odd, "audio_features"), csv_rows)
     assert conflicts.where("csv_versions < 2").count() == 0
+
+
+def test_csv_enrichment_appends_and_reports_uncovered(spark, sf001, scratch_dir):
+    lake = Lake(spark, scratch_dir, fresh_namespace())
+    lake.write(read_table(spark, sf001, "audio_features"), "raw", "audio_features")
+    before = lake.read("raw", "audio_features").count()
+    tracks = read_table(spark, sf001, "top_tracks")
+    csv_rows = read_table(spark, sf001, "feature_csv")
+    out = features.run_csv_enrichment(lake, tracks, csv_rows)
+    appended, uncovered = out["appended"].count(), out["uncovered"].count()
+    assert lake.read("raw", "audio_features").count() == before + appended
+    pending = features.incremental.pending_track_loads(tracks, read_table(spark, sf001, "audio_features")).count()
+    covered = out["appended"].select("track_id", "loaded_at").distinct().count()
+    assert covered + uncovered == pending
+
+
+def test_csv_upsert_keeps_looked_up_tracks_and_is_idempotent(spark, sf001, scratch_dir):
+    lake = Lake(spark, scratch_dir, fresh_namespace())
+    feats = read_table(spark, sf001, "audio_features")
+    csv_rows = read_table(spark, sf001, "feature_csv")
+    first = features.run_csv_upsert(lake, feats, csv_rows)["dimension"]
+    rows1 = sorted(map(tuple, first.collect()), key=str)
+    second = features.run_csv_upsert(lake, feats, csv_rows)["dimension"]
+    assert sorted(map(tuple, second.collect()), key=str) == rows1
+    api = {r["track_id"]: tuple(r) for r in features.latest_audio_features(spark, sf001).collect()}
+    for r in second.where("source = 'api'").collect():
+        assert tuple(r)[:-1] == api[r["track_id"]]
+    assert second.groupBy("track_id").count().where("count > 1").count() == 0

@@ -55,3 +55,16 @@ def test_number_drift_nulls_only_the_field(spark):
     df = spark.createDataFrame([(1, 2, None, "short_term", 25, 200, body, None)], TOP_TRACK_RESPONSES)
     rows = resp.flatten_items(resp.successful_responses(df)).select("track_id", "popularity", "artists_name").collect()
     assert sorted(map(tuple, rows)) == [("a", 73, ""), ("b", 10, ""), ("c", None, "Z")]
+
+
+def test_quarantine_routing_splits_every_row(spark, odd, scratch_dir):
+    from playlake.lake import Lake, fresh_namespace
+    from playlake.sources.tables import read_table
+
+    lake = Lake(spark, scratch_dir, fresh_namespace())
+    staged = read_table(spark, odd, "staged_top_tracks")
+    out = stage.route_stage_rows(lake, staged)
+    bad, good = out["quarantine"].count(), out["top_tracks"].count()
+    assert bad == stage.quarantined(staged).count()
+    assert bad + good == staged.count()
+    assert out["top_tracks"].where("loaded_at is null or track_id is null").count() == 0
