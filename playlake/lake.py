@@ -82,6 +82,11 @@ class Lake:
             self._create(layer, name, location)
         return self.read(layer, name)
 
+    def register(self, layer: str, name: str, location: str) -> DataFrame:
+        """Name existing Parquet data as ``layer.name`` (nothing is copied)."""
+        self._create(layer, name, location)
+        return self.read(layer, name)
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, name))
 

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.lake import Lake
+from playlake.lake import Lake, fresh_namespace
 from playlake.operators import features as feat
 from playlake.operators import incremental
-from playlake.schemas import AUDIO_FEATURES, FEATURE_COLUMNS, RATIO_FEATURES
-from playlake.sources.tables import read_table
+from playlake.schemas import AUDIO_FEATURES, FEATURE_COLUMNS, RATIO_FEATURES, TOP_TRACKS
+from playlake.session import new_workspace
+from playlake.sources.tables import read_table, table_path
 
 TYPED_CSV_COLUMNS = ["track_id", *FEATURE_COLUMNS]
 
@@ -357,11 +358,20 @@ select track_id, sum(n) as feature_rows, count(*) as versions from v group by 1
 
 # ---------------------------------------------------------------- raw table upkeep
 
-def dedupe_raw_top_tracks(spark: SparkSession, root: str) -> DataFrame:
+def distinct_top_tracks(spark: SparkSession, root: str) -> DataFrame:
     """The raw top-tracks rows with rows loaded twice counted once."""
     return read_table(spark, root, "top_tracks").distinct()
 
 
+def dedupe_raw_top_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Name the raw table in a fresh lake, replace it by its distinct rows in
+    one atomic catalog switch, and return the table as replaced.  The input
+    files are only read; the switch points the name at a new folder."""
+    lake = Lake(spark, new_workspace(spark, "dedupe"), fresh_namespace())
+    lake.register("raw", "top_tracks", table_path(root, "top_tracks"))
+    return replace_with_distinct(lake).select(*TOP_TRACKS.fieldNames())
+
+
 def replace_with_distinct(lake: Lake, layer: str = "raw", name: str = "top_tracks") -> DataFrame:
     """Replace a table by its distinct rows in one atomic catalog switch."""
     current = lake.read(layer, name)

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.calendar import day_of, hours_between, month_start, week_start
-from playlake.lake import Lake
+from playlake.lake import Lake, fresh_namespace
 from playlake.operators import ranking, sessions
 from playlake.operators.features import latest_feature_row
 from playlake.schemas import PLAYS
+from playlake.session import new_workspace
 from playlake.sources.tables import read_table
 
 PLAY_COLUMNS = PLAYS.fieldNames()
@@ -189,7 +190,10 @@ def write_clean_plays(lake: Lake, plays: DataFrame) -> DataFrame:
 
 
 def dedupe_plays(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_plays(_plays(spark, root))
+    """Write the clean play table (partitioned by play date) in a fresh lake
+    and return its rows."""
+    lake = Lake(spark, new_workspace(spark, "clean-plays"), fresh_namespace())
+    return write_clean_plays(lake, _plays(spark, root))
 
 
 DEDUPE_PLAYS_SQL = """

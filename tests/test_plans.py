@@ -8,7 +8,14 @@ from playlake.plans import building_blocks, charts, features, increments, ingest
 
 MODULES = [models, increments, listening, charts, features, stage, sketches, standin, ingest, building_blocks]
 # Queries that write files as part of the job are checked by their own tests.
-WRITES = {"ingest_top_tracks", "ingest_top_tracks_clock_time", "sink_dated_batches", "sink_materialized_profile"}
+WRITES = {
+    "ingest_top_tracks",
+    "ingest_top_tracks_clock_time",
+    "sink_dated_batches",
+    "sink_materialized_profile",
+    "dedupe_raw_top_tracks",
+    "dedupe_plays",
+}
 
 
 def read_only_queries():
