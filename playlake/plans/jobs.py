@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.lake import Lake, fresh_namespace
+from playlake.plans import charts, ingest, models
 from playlake.plans import features as feature_plans
-from playlake.plans import ingest, models
 from playlake.plans import stage as stage_plans
 from playlake.schemas import AUDIO_FEATURES, TOP_TRACKS
 from playlake.session import new_workspace
@@ -94,3 +94,47 @@ def enrich_features_job(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "feature_responses"),
         read_table(spark, root, "audio_features"),
     )
+
+
+def _fresh_lake(spark: SparkSession, name: str) -> Lake:
+    return Lake(spark, new_workspace(spark, name), fresh_namespace())
+
+
+def feature_dimension_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the raw feature rows into the feature dimension; return it."""
+    lake = _fresh_lake(spark, "feature-dimension")
+    return feature_plans.merge_feature_dimension(lake, read_table(spark, root, "audio_features"))
+
+
+def csv_fill_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the feature dimension's gaps from the fallback file; return it."""
+    lake = _fresh_lake(spark, "csv-fill")
+    out = feature_plans.run_csv_upsert(lake, read_table(spark, root, "audio_features"), read_table(spark, root, "feature_csv"))
+    return out["dimension"]
+
+
+def attribute_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all snapshots into the track attribute history; return it."""
+    lake = _fresh_lake(spark, "attribute-history")
+    tracks = read_table(spark, root, "top_tracks")
+    return charts.merge_attribute_history(lake, tracks, tracks)
+
+
+def csv_enrichment_job(spark: SparkSession, root: str) -> DataFrame:
+    """Append CSV-based feature rows for the pending snapshots on top of the
+    existing raw feature rows; return the appended rows."""
+    lake = _fresh_lake(spark, "csv-enrich")
+    history = read_table(spark, root, "audio_features")
+    tracks = read_table(spark, root, "top_tracks")
+    csv_rows = read_table(spark, root, "feature_csv")
+    rows = feature_plans.csv_enrichment_rows(tracks, _all_features(lake, history), csv_rows).checkpoint()
+    lake.append(rows, "raw", "audio_features")
+    return rows
+
+
+def quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Route staged records: quarantine those that cannot load, load the
+    rest; return the quarantine table."""
+    lake = _fresh_lake(spark, "quarantine")
+    out = stage_plans.route_stage_rows(lake, read_table(spark, root, "staged_top_tracks"))
+    return out["quarantine"].select("file_path", "listener_id", "track_id", "popularity", "reason")
