@@ -95,3 +95,28 @@ def test_recommendations_are_unplayed(spark, sf001):
     assert recs.join(played, ["listener_id", "track_id"]).count() == 0
     assert recs.groupBy("listener_id").count().where("count > 10").count() == 0
     assert recs.count() > 0
+
+
+def test_kmeans_ends_at_a_fixed_point(spark, sf01):
+    import numpy as np
+
+    model, assigned = learning.audio_cluster_model(read_table(spark, sf01, "audio_features"))
+    centers = np.array(model.stages[-1].clusterCenters())
+    rows = assigned.select("_x", "cluster").collect()
+    x = np.array([r["_x"].toArray() for r in rows])
+    nearest = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == np.array([r["cluster"] for r in rows])).mean() > 0.99
+
+
+def test_landed_batches_round_trip_to_flattened_items(spark, sf01):
+    from playlake.plans import building_blocks, ingest
+
+    landed = building_blocks.sink_dated_batches(spark, sf01).select(
+        "listener_id", "track_name", "track_id", "artists_name", F.col("popularity").cast("bigint").alias("popularity")
+    )
+    items = ingest.flattened_items(read_table(spark, sf01, "top_track_responses")).select(
+        "listener_id", "track_name", "track_id", "artists_name", "popularity"
+    )
+    assert sorted(map(tuple, landed.collect()), key=str) == sorted(map(tuple, items.collect()), key=str)
+    keys = {r[0] for r in building_blocks.sink_dated_batches(spark, sf01).select("file_path").distinct().collect()}
+    assert all("/batch=" in k and k.endswith(".parquet") for k in keys)
