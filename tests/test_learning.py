@@ -120,3 +120,19 @@ def test_landed_batches_round_trip_to_flattened_items(spark, sf01):
     assert sorted(map(tuple, landed.collect()), key=str) == sorted(map(tuple, items.collect()), key=str)
     keys = {r[0] for r in building_blocks.sink_dated_batches(spark, sf01).select("file_path").distinct().collect()}
     assert all("/batch=" in k and k.endswith(".parquet") for k in keys)
+
+
+def test_recommendations_find_held_out_tracks_well_above_chance(spark, sf01):
+    from pyspark.sql import Window
+
+    plays = read_table(spark, sf01, "plays").where("track_id is not null")
+    pairs = plays.select("listener_id", "track_id").distinct()
+    by_listener = Window.partitionBy("listener_id")
+    ranked = pairs.withColumn("_r", F.row_number().over(by_listener.orderBy(F.xxhash64("listener_id", "track_id"))))
+    ranked = ranked.withColumn("_n", F.count(F.lit(1)).over(by_listener))
+    held = ranked.where((F.col("_r") == 1) & (F.col("_n") >= 5)).select("listener_id", "track_id")
+    train = plays.join(held, ["listener_id", "track_id"], "left_anti")
+    recs = learning.recommendations(train)
+    hit_rate = recs.join(held, ["listener_id", "track_id"]).count() / held.count()
+    chance = 10 / plays.select("track_id").distinct().count()
+    assert hit_rate > 3 * chance
