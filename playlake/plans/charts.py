@@ -52,6 +52,7 @@ def daily_chart(tracks: DataFrame, k: int = 50) -> DataFrame:
 
 
 def global_top_tracks_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Daily chart of the 50 tracks found in the most listeners' top lists."""
     return daily_chart(_tracks(spark, root))
 
 
@@ -76,6 +77,7 @@ def daily_popularity(tracks: DataFrame) -> DataFrame:
 
 
 def daily_track_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Observations and popularity statistics of each track per day of loading."""
     return daily_popularity(_tracks(spark, root))
 
 
@@ -98,6 +100,7 @@ def first_seen(tracks: DataFrame) -> DataFrame:
 
 
 def track_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """First and last snapshot of each track, with snapshot and listener counts."""
     return first_seen(_tracks(spark, root))
 
 
@@ -129,6 +132,7 @@ def cooccurring_pairs(tracks: DataFrame, min_snapshots: int = 5) -> DataFrame:
 
 
 def track_cooccurrence_in_top_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Track pairs found together in at least five listener snapshots."""
     return cooccurring_pairs(_tracks(spark, root))
 
 
@@ -153,6 +157,7 @@ def missing_features(tracks: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def tracks_missing_features(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks of the raw table with no feature row at all."""
     return missing_features(_tracks(spark, root), read_table(spark, root, "audio_features"))
 
 
@@ -229,6 +234,7 @@ def merge_attribute_history(lake: Lake, all_tracks: DataFrame, new_tracks: DataF
 
 
 def track_attribute_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of each track's name and artist credit across snapshots."""
     return attribute_versions(_tracks(spark, root))
 
 
@@ -266,6 +272,7 @@ def top_artists(responses: DataFrame, k: int = 10) -> DataFrame:
 
 
 def listener_top_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's ten most credited artists over all fetched top lists."""
     return top_artists(read_table(spark, root, "top_track_responses"))
 
 
@@ -326,6 +333,7 @@ def chart_movement(responses: DataFrame) -> DataFrame:
 
 
 def snapshot_chart_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Rank movement of tracks between a listener's consecutive top lists."""
     return chart_movement(read_table(spark, root, "top_track_responses"))
 
 
@@ -385,6 +393,7 @@ def plays_vs_top_list(responses: DataFrame, plays: DataFrame, k: int = 25, days:
 
 
 def listener_plays_vs_top_list_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Overlap of each listener's latest short-term list with the top 25 of their plays."""
     return plays_vs_top_list(read_table(spark, root, "top_track_responses"), read_table(spark, root, "plays"))
 
 
@@ -436,6 +445,7 @@ def fetch_gaps(listeners: DataFrame, responses: DataFrame, as_of: dt.datetime, d
 
 
 def opted_in_fetch_gaps(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Opted-in listeners without a successful top-tracks fetch in the last seven days."""
     return fetch_gaps(read_table(spark, root, "listeners"), read_table(spark, root, "top_track_responses"), as_of)
 
 

@@ -61,6 +61,7 @@ def enrichment_rows(tracks: DataFrame, features: DataFrame, lookups: DataFrame)
 
 
 def enrich_audio_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows for the pending snapshots from each track's latest successful lookup."""
     return enrichment_rows(
         read_table(spark, root, "top_tracks"),
         read_table(spark, root, "audio_features"),
@@ -146,6 +147,7 @@ def csv_coverage(tracks: DataFrame, csv_rows: DataFrame) -> DataFrame:
 
 
 def match_csv_features(spark: SparkSession, root: str) -> DataFrame:
+    """How many distinct fallback-file rows cover each track of the raw table."""
     return csv_coverage(read_table(spark, root, "top_tracks"), read_table(spark, root, "feature_csv"))
 
 
@@ -167,6 +169,7 @@ def csv_enrichment_rows(tracks: DataFrame, features: DataFrame, csv_rows: DataFr
 
 
 def enrich_from_feature_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows for the pending snapshots from the fallback CSV file."""
     return csv_enrichment_rows(
         read_table(spark, root, "top_tracks"), read_table(spark, root, "audio_features"), read_table(spark, root, "feature_csv")
     )
@@ -263,6 +266,7 @@ def conflicting_csv_ids(features: DataFrame, csv_rows: DataFrame) -> DataFrame:
 
 
 def upsert_csv_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature dimension: latest looked-up rows plus single-version CSV rows for the rest."""
     return csv_filled_dimension(read_table(spark, root, "audio_features"), read_table(spark, root, "feature_csv"))
 
 

@@ -26,6 +26,7 @@ def flattened_items(responses: DataFrame) -> DataFrame:
 
 
 def flatten_track_items(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ranked item of every successful top-tracks response."""
     items = flattened_items(read_table(spark, root, "top_track_responses"))
     return items.select(
         "response_id", "listener_id", "time_range", "item_rank", "track_id", "track_name", "artists_name", "popularity"

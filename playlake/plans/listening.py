@@ -94,6 +94,7 @@ def retention_cohorts(plays: DataFrame) -> DataFrame:
 
 
 def weekly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each weekly cohort of new listeners active in each later week."""
     return retention_cohorts(_plays(spark, root))
 
 
@@ -128,6 +129,7 @@ def monthly_product_activity(plays: DataFrame, listeners: DataFrame) -> DataFram
 
 
 def product_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners, plays and listening time per subscription product and month."""
     return monthly_product_activity(_plays(spark, root), read_table(spark, root, "listeners"))
 
 
@@ -253,6 +255,7 @@ def taste_profile(plays: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def listener_taste_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Play-weighted mean audio features of everything each listener played."""
     return taste_profile(_plays(spark, root), read_table(spark, root, "audio_features"))
 
 
@@ -299,6 +302,7 @@ def hourly_mood(plays: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def hourly_listening_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and mean energy and valence of listening by hour of day."""
     return hourly_mood(_plays(spark, root), read_table(spark, root, "audio_features"))
 
 
@@ -350,6 +354,7 @@ def country_chart(plays: DataFrame, listeners: DataFrame, k: int = 10) -> DataFr
 
 
 def country_top_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten tracks by plays in each listener country."""
     return country_chart(_plays(spark, root), read_table(spark, root, "listeners"))
 
 
@@ -373,14 +378,17 @@ def top_tracks_in_range(plays: DataFrame, as_of: dt.datetime, days: int, k: int
 
 
 def listener_top_tracks_short_term(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each listener's top 25 tracks by plays over the 28 days before ``as_of``."""
     return top_tracks_in_range(_plays(spark, root), as_of, SHORT_TERM_DAYS)
 
 
 def listener_top_tracks_medium_term(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each listener's top 25 tracks by plays over the 182 days before ``as_of``."""
     return top_tracks_in_range(_plays(spark, root), as_of, MEDIUM_TERM_DAYS)
 
 
 def listener_top_tracks_long_term(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each listener's top 25 tracks by plays over the 365 days before ``as_of``."""
     return top_tracks_in_range(_plays(spark, root), as_of, LONG_TERM_DAYS)
 
 

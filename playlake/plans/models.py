@@ -33,10 +33,12 @@ def stage_audio_features(features: DataFrame) -> DataFrame:
 
 
 def stg_top_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Staging projection of the raw top-tracks table."""
     return stage_top_tracks(read_table(spark, root, "top_tracks"))
 
 
 def stg_audio_features(spark: SparkSession, root: str) -> DataFrame:
+    """Staging projection of the raw feature table."""
     return stage_audio_features(read_table(spark, root, "audio_features"))
 
 
@@ -88,6 +90,7 @@ def snapshot_profile(tracks: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def snapshot_audio_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Flagship: mean popularity and audio features of every snapshot."""
     return snapshot_profile(read_table(spark, root, "top_tracks"), read_table(spark, root, "audio_features"))
 
 
@@ -120,6 +123,7 @@ def listener_profile(tracks: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def listener_snapshot_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot audio profile per listener and snapshot time."""
     return listener_profile(read_table(spark, root, "top_tracks"), read_table(spark, root, "audio_features"))
 
 
@@ -155,6 +159,7 @@ def weekly_profile(tracks: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def weekly_listener_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Audio profile per listener and calendar week, rolled up from snapshots."""
     return weekly_profile(read_table(spark, root, "top_tracks"), read_table(spark, root, "audio_features"))
 
 
@@ -208,6 +213,7 @@ def profile_drift(tracks: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def listener_profile_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each listener's mean energy, danceability and tempo between snapshots."""
     return profile_drift(read_table(spark, root, "top_tracks"), read_table(spark, root, "audio_features"))
 
 
@@ -236,6 +242,7 @@ def latest_features_profile(tracks: DataFrame, features: DataFrame) -> DataFrame
 
 
 def snapshot_profile_latest_features(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot profile using only each track's newest feature rows."""
     return latest_features_profile(read_table(spark, root, "top_tracks"), read_table(spark, root, "audio_features"))
 
 
@@ -272,6 +279,7 @@ def feature_coverage(tracks: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def feature_coverage_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each snapshot's track rows whose track has any feature row."""
     return feature_coverage(read_table(spark, root, "top_tracks"), read_table(spark, root, "audio_features"))
 
 

@@ -32,6 +32,7 @@ def daily_distinct_listeners(plays: DataFrame) -> DataFrame:
 
 
 def approx_daily_distinct_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct listeners per day of play, from HyperLogLog sketches."""
     return daily_distinct_listeners(read_table(spark, root, "plays"))
 
 
@@ -66,6 +67,7 @@ def heavy_hitter_tracks(plays: DataFrame, share: float = HEAVY_HITTER_SHARE, cap
 
 
 def approx_heavy_hitter_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks with at least 1% of all plays, with Misra-Gries estimated counts."""
     return heavy_hitter_tracks(read_table(spark, root, "plays"))
 
 
@@ -89,4 +91,5 @@ def weekly_listeners_from_sketches(sketches_by_day: DataFrame) -> DataFrame:
 
 
 def weekly_distinct_listeners_from_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct listeners per week from merged daily sketches."""
     return weekly_listeners_from_sketches(daily_listener_sketches(read_table(spark, root, "plays")))

@@ -36,6 +36,7 @@ def file_inventory(staged: DataFrame) -> DataFrame:
 
 
 def stage_file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """One row per staged file: format, stamp, stamp status and record count."""
     return file_inventory(read_table(spark, root, "staged_top_tracks"))
 
 
@@ -116,6 +117,7 @@ def quarantined(staged: DataFrame) -> DataFrame:
 
 
 def quarantine_stage_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Staged records that cannot load, with the first reason."""
     return quarantined(read_table(spark, root, "staged_top_tracks"))
 
 
@@ -165,6 +167,7 @@ def late_files(staged: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def late_staged_files(spark: SparkSession, root: str) -> DataFrame:
+    """Staged files modified over a day after their stamp, and whether the mark passed them."""
     return late_files(read_table(spark, root, "staged_top_tracks"), read_table(spark, root, "audio_features"))
 
 

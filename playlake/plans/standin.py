@@ -72,16 +72,19 @@ def standin_plays(events: DataFrame) -> DataFrame:
 
 
 def snapshot_audio_profile_standin(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot audio profile on the stand-in music tables."""
     tracks = standin_tracks(read_table(spark, root, "lineitem"), read_table(spark, root, "part"))
     return models.snapshot_profile(tracks, standin_features(read_table(spark, root, "part")))
 
 
 def pending_track_loads_standin(spark: SparkSession, root: str) -> DataFrame:
+    """Pending enrichment pairs on the stand-in music tables."""
     tracks = standin_tracks(read_table(spark, root, "lineitem"), read_table(spark, root, "part"))
     return incremental.pending_track_loads(tracks, standin_features(read_table(spark, root, "part")))
 
 
 def listener_top_tracks_standin(spark: SparkSession, root: str) -> DataFrame:
+    """Top 25 tracks per listener over 28 days on the stand-in play log."""
     plays = standin_plays(read_table(spark, root, "events"))
     as_of = F.lit("2024-01-31 00:00:00").cast("timestamp_ntz")
     window = plays.where(
