@@ -5,8 +5,9 @@
 
 Every job is a function ``name(spark, tables_root)`` in ``playlake.plans``;
 ``run`` reads the input tables under ``--tables`` and writes the result to
-``--out`` (replacing it).  Spark settings come from ``spark-submit`` or the
-environment as usual; ``--master`` is only for local runs.
+``--out``, which must not exist yet (nothing is ever replaced).  Spark
+settings come from ``spark-submit`` or the environment as usual;
+``--master`` is only for local runs.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding {name}.parquet input tables")
-    run.add_argument("--out", required=True, help="where to write the result as Parquet")
+    run.add_argument("--out", required=True, help="new folder to write the result to, as Parquet")
     run.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -70,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(master=args.master) if args.master else build_session_from_submit()
     result = registry[args.job](spark, args.tables)
-    result.write.mode("overwrite").parquet(args.out)
+    result.write.mode("errorifexists").parquet(args.out)
     return 0
 
 

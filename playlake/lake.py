@@ -1,11 +1,13 @@
 """Tables of a pipeline run: raw, staging and model layers on shared storage.
 
-Each table is a Parquet folder ``{root}/{layer}/{name}`` registered in the
+Each table is a Parquet folder under ``{root}/{layer}/`` registered in the
 session catalog as ``{layer}.{name}`` (with an optional namespace prefix so
-that several independent lakes can share one session).  Replacing a table
-atomically writes the new rows to a fresh folder and then moves the catalog
-entry to it in one metadata operation: readers see either the old rows or
-the new ones, never a half-written table.
+that several independent lakes can share one session).  Nothing is ever
+deleted: replacing a table writes the new rows to a fresh folder and then
+moves the catalog entry to it in one metadata operation, so readers see
+either the old rows or the new ones, never a half-written table, and the
+previous folder stays as the prior version until a retention job removes it.
+Appends add files to the table's current folder.
 """
 
 from __future__ import annotations
@@ -34,6 +36,14 @@ class Lake:
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
 
+    def location(self, layer: str, name: str) -> str:
+        """The folder the catalog currently names for the table."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").collect()
+        for row in rows:
+            if row["col_name"] == "Location":
+                return row["data_type"]
+        raise ValueError(f"no location recorded for {layer}.{name}")
+
     def write(
         self,
         df: DataFrame,
@@ -42,32 +52,43 @@ class Lake:
         mode: str = "overwrite",
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Write rows to the table's folder and (re)register it."""
-        location = self.path(layer, name)
-        writer = df.write.mode(mode).format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(location)
-        if not self.exists(layer, name):
-            self._create(layer, name, location, partition_by)
-        else:
-            self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} SET LOCATION '{location}'")
-            self.spark.sql(f"REFRESH TABLE {self.qualified(layer, name)}")
-            if partition_by:
-                self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(layer, name)}")
-        return self.read(layer, name)
+        """Replace the table with ``df`` (``overwrite``) or add ``df`` to it
+        (``append``), and return the table."""
+        if mode == "append":
+            return self.append(df, layer, name, partition_by)
+        return self.replace_atomically(df, layer, name, partition_by)
 
-    def _create(self, layer: str, name: str, location: str, partition_by: Sequence[str] = ()) -> None:
+    def _create(self, layer: str, name: str, location: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION '{self.root}/{layer}'")
         # Partition columns are inferred from the key=value folders.
         self.spark.sql(f"CREATE TABLE {self.qualified(layer, name)} USING parquet LOCATION '{location}'")
-        if partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(layer, name)}")
+
+    def _point(self, layer: str, name: str, location: str, partitioned: bool = False) -> None:
+        if self.exists(layer, name):
+            self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} SET LOCATION '{location}'")
+        else:
+            self._create(layer, name, location)
+        if partitioned:
+            # Make the catalog's partition list match the folders now named.
+            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(layer, name)} SYNC PARTITIONS")
+        self.spark.sql(f"REFRESH TABLE {self.qualified(layer, name)}")
 
     def append(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        return self.write(df, layer, name, mode="append", partition_by=partition_by)
+        """Add rows to the table's current folder (created on first use)."""
+        if self.exists(layer, name):
+            location = self.location(layer, name)
+        else:
+            location = f"{self.path(layer, name)}__{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("append").format("parquet")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(location)
+        self._point(layer, name, location, partitioned=bool(partition_by))
+        return self.read(layer, name)
 
-    def replace_atomically(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+    def replace_atomically(
+        self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Write ``df`` to a new folder, then switch the table to it at once.
 
         The rows are fully written (the write commits with ``_SUCCESS``)
@@ -75,17 +96,16 @@ class Lake:
         table.  The previous folder stays in place as the prior version.
         """
         location = f"{self.path(layer, name)}__{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(location)
-        if self.exists(layer, name):
-            self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} SET LOCATION '{location}'")
-            self.spark.sql(f"REFRESH TABLE {self.qualified(layer, name)}")
-        else:
-            self._create(layer, name, location)
+        writer = df.write.mode("errorifexists").format("parquet")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(location)
+        self._point(layer, name, location, partitioned=bool(partition_by))
         return self.read(layer, name)
 
     def register(self, layer: str, name: str, location: str) -> DataFrame:
         """Name existing Parquet data as ``layer.name`` (nothing is copied)."""
-        self._create(layer, name, location)
+        self._point(layer, name, location)
         return self.read(layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:

@@ -187,7 +187,7 @@ def distinct_plays(plays: DataFrame) -> DataFrame:
 def write_clean_plays(lake: Lake, plays: DataFrame) -> DataFrame:
     """Replace the clean play table, partitioned by play date."""
     clean = distinct_plays(plays).withColumn("play_date", day_of("played_at"))
-    written = lake.write(clean, "clean", "plays", mode="overwrite", partition_by=["play_date"])
+    written = lake.replace_atomically(clean, "clean", "plays", partition_by=["play_date"])
     return written.select(*PLAY_COLUMNS)
 
 

@@ -1,22 +1,30 @@
 """Tables that micro-batches replace exactly once.
 
 A stream that merges each micro-batch into a stored table must not apply a
-batch twice when Spark replays it after a failure.  The table lives in
-``{path}/data/v=<batch id>/`` folders plus a commit log ``{path}/commits``.
-A batch writes its complete new version, then appends its id to the log;
-readers use the greatest committed id.  A replayed batch whose id is already
-committed is skipped, and one that failed before committing simply rewrites
-its own version folder.  Old versions stay readable until removed by a
-retention job.
+batch twice when Spark replays it after a failure.  Every attempt writes its
+rows to a folder of its own under ``{path}/data/``, then appends a row to the
+commit log ``{path}/commits`` naming the batch id and that folder; readers
+use, per table (or per partition value), the folder of the greatest
+committed batch id.  A replayed batch whose id is already committed is
+skipped; one that failed before committing leaves an uncommitted folder that
+no reader looks at.  Nothing is deleted; a retention job can remove folders
+that are neither committed nor current.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _attempt_name(version: int) -> str:
+    """Folder name of one write attempt of ``version``."""
+    return f"v={version}_{uuid.uuid4().hex[:12]}"
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -24,23 +32,23 @@ class VersionedTable:
 
     def _commits(self) -> DataFrame | None:
         try:
-            df = self.spark.read.schema("version bigint").parquet(f"{self.path}/commits")
-            df.schema
-            return df
+            return self.spark.read.schema("version bigint, folder string").parquet(f"{self.path}/commits")
         except AnalysisException:
             return None
 
-    def current_version(self) -> int | None:
+    def _current(self):
         commits = self._commits()
         if commits is None:
             return None
-        return commits.agg(F.max("version")).first()[0]
+        return commits.orderBy(F.desc("version")).limit(1).first()
+
+    def current_version(self) -> int | None:
+        row = self._current()
+        return None if row is None else row["version"]
 
     def read(self) -> DataFrame | None:
-        version = self.current_version()
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/data/v={version}")
+        row = self._current()
+        return None if row is None else self.spark.read.parquet(f"{self.path}/data/{row['folder']}")
 
     def commit(self, df: DataFrame, version: int) -> bool:
         """Write ``df`` as ``version`` unless that version is already
@@ -48,8 +56,9 @@ class VersionedTable:
         current = self.current_version()
         if current is not None and version <= current:
             return False
-        df.write.mode("overwrite").parquet(f"{self.path}/data/v={version}")
-        marker = self.spark.createDataFrame([(int(version),)], "version bigint")
+        folder = _attempt_name(version)
+        df.write.mode("errorifexists").parquet(f"{self.path}/data/{folder}")
+        marker = self.spark.createDataFrame([(int(version), folder)], "version bigint, folder string")
         marker.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
         return True
 
@@ -58,12 +67,13 @@ class PartitionedVersionedTable:
     """A versioned table whose micro-batches rewrite only the partitions
     they touch.
 
-    Batch ``v`` writes the new contents of each touched partition to
-    ``{path}/data/v=<v>/<column>=<value>/`` and then appends one commit row
-    per touched partition.  A reader takes, per partition value, the
-    greatest committed version.  The cost of a batch is proportional to the
-    partitions it touches (for a play stream in arrival order: the recent
-    days plus the few days that late plays reach), not to the table.
+    Batch ``v`` writes the new contents of each touched partition under a
+    fresh folder ``{path}/data/v=<v>_<id>/<column>=<value>/`` and then appends
+    one commit row per touched partition.  A reader takes, per partition
+    value, the folder of the greatest committed version.  The cost of a batch
+    is proportional to the partitions it touches (for a play stream in
+    arrival order: the recent days plus the few days late plays reach), not
+    to the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, column: str, column_type: str):
@@ -74,9 +84,9 @@ class PartitionedVersionedTable:
 
     def _commits(self) -> DataFrame | None:
         try:
-            df = self.spark.read.schema(f"version bigint, part {self.column_type}").parquet(f"{self.path}/commits")
-            df.schema
-            return df
+            return self.spark.read.schema(f"version bigint, folder string, part {self.column_type}").parquet(
+                f"{self.path}/commits"
+            )
         except AnalysisException:
             return None
 
@@ -84,32 +94,31 @@ class PartitionedVersionedTable:
         commits = self._commits()
         return None if commits is None else commits.agg(F.max("version")).first()[0]
 
-    def _latest(self) -> DataFrame | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        return commits.groupBy("part").agg(F.max("version").alias("version"))
-
     def read(self, parts: DataFrame | None = None) -> DataFrame | None:
         """Current rows, optionally only of the partition values in ``parts``
         (a one-column DataFrame of values)."""
-        latest = self._latest()
-        if latest is None:
+        commits = self._commits()
+        if commits is None:
             return None
+        latest = commits.groupBy("part").agg(F.max(F.struct("version", "folder")).alias("_c"))
         if parts is not None:
-            latest = latest.join(parts.select(F.col(parts.columns[0]).alias("part")).distinct(), on="part", how="left_semi")
-        data = (
-            self.spark.read.option("basePath", f"{self.path}/data")
-            .parquet(f"{self.path}/data")
-        )
-        keys = latest.select(F.col("version").alias("v"), F.col("part").alias(self.column))
-        return data.join(keys, on=["v", self.column], how="left_semi").drop("v")
+            wanted = parts.select(F.col(parts.columns[0]).alias("part")).distinct()
+            latest = latest.join(wanted, on="part", how="left_semi")
+        keys = latest.select(F.col("_c.folder").alias("_folder"), F.col("part").alias(self.column))
+        data = self.spark.read.option("basePath", f"{self.path}/data").parquet(f"{self.path}/data")
+        data = data.withColumn("_folder", F.regexp_extract(F.col("_metadata.file_path"), r"/data/(v=[^/]+)/", 1))
+        return data.join(keys, on=["_folder", self.column], how="left_semi").drop("_folder", "v")
 
     def commit(self, df: DataFrame, version: int) -> bool:
         current = self.current_version()
         if current is not None and version <= current:
             return False
-        df.write.mode("overwrite").partitionBy(self.column).parquet(f"{self.path}/data/v={version}")
-        touched = df.select(F.lit(int(version)).cast("bigint").alias("version"), F.col(self.column).alias("part")).distinct()
+        folder = _attempt_name(version)
+        df.write.mode("errorifexists").partitionBy(self.column).parquet(f"{self.path}/data/{folder}")
+        touched = df.select(
+            F.lit(int(version)).cast("bigint").alias("version"),
+            F.lit(folder).alias("folder"),
+            F.col(self.column).alias("part"),
+        ).distinct()
         touched.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
         return True
