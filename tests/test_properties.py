@@ -33,6 +33,7 @@ def test_stamp_round_trip_is_identity_at_whole_seconds(spark, stamps):
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 100), max_size=6), min_size=1, max_size=8))
 def test_flattened_rows_equal_item_count(spark, lists):
+    # Response bodies made up for the test, one item per generated popularity.
     rows = []
     for i, pops in enumerate(lists):
         items = ",".join(f'{{"id": "t{j}", "popularity": {p}}}' for j, p in enumerate(pops))

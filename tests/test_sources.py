@@ -28,6 +28,7 @@ def test_feature_csv_binds_columns_by_header(spark, scratch_dir):
 
 def test_json_records_keep_declared_fields(spark, scratch_dir):
     path = os.path.join(scratch_dir, "records.json")
+    # Records made up for the test: one with an extra field, one missing most.
     with open(path, "w") as fh:
         fh.write('{"response_id": 1, "listener_id": 2, "requested_at": "2025-01-02T03:04:05.123456", "other": 9}\n')
         fh.write('{"response_id": 3, "body": "{}"}\n')
