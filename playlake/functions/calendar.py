@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,16 @@ def month_start(ts: str | Column) -> Column:
     return F.trunc(F.to_date(_col(ts)), "month")
 
 
+def ntz_literal(value: dt.datetime | str) -> Column:
+    """A zone-less timestamp literal, the same whatever the session zone.
+
+    Python ``datetime`` literals pass through the local and the session time
+    zones on their way to a zone-less value; going through text does not.
+    """
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def micros_between(later: str | Column, earlier: str | Column) -> Column:
     """Microseconds from ``earlier`` to ``later``, on the zone-less values
     (independent of the session time zone and its daylight-saving shifts)."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.calendar import ntz_literal
+
 
 def high_water_mark(features: DataFrame) -> DataFrame:
     """One row: the greatest non-null ``loaded_at`` (NULL for an empty table)."""
@@ -38,7 +40,7 @@ def after_mark(tracks: DataFrame, features: DataFrame) -> DataFrame:
     mark = read_mark(features)
     if mark is None:
         return tracks
-    return tracks.where(F.col("loaded_at") > F.lit(mark).cast("timestamp_ntz"))
+    return tracks.where(F.col("loaded_at") > ntz_literal(mark))
 
 
 def pending_track_loads(tracks: DataFrame, features: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.calendar import day_of
+from playlake.functions.calendar import day_of, ntz_literal
 from playlake.lake import Lake
 from playlake.operators import ranking
 from playlake.operators import responses as resp
@@ -425,8 +425,8 @@ from latest l
 
 def fetch_gaps(listeners: DataFrame, responses: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
     """Opted-in listeners with no successful fetch in the ``days`` before ``as_of``."""
-    end = F.lit(as_of).cast("timestamp_ntz")
-    start = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
+    end = ntz_literal(as_of)
+    start = ntz_literal(as_of - dt.timedelta(days=days))
     parsed = resp.parsed_responses(responses).select("response_id", "listener_id", "requested_at", "status")
     ok = F.col("status") == "ok"
     in_range = (F.col("requested_at") >= start) & (F.col("requested_at") < end)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.functions.calendar import ntz_literal
 from playlake.functions.stamps import batch_key, format_batch_stamp
 from playlake.lake import Lake, fresh_namespace
 from playlake.operators import responses as resp
@@ -206,7 +207,7 @@ def ingest_top_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_top_tracks_clock_time(spark: SparkSession, root: str, run_at: str = DEFAULT_RUN_AT) -> DataFrame:
     """The workflow variant: one clock reading for the whole load."""
-    return _ingest_in_new_workspace(spark, root, F.lit(run_at).cast("timestamp_ntz"))
+    return _ingest_in_new_workspace(spark, root, ntz_literal(run_at))
 
 
 INGEST_TOP_TRACKS_SQL = """

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.calendar import day_of, hours_between, month_start, week_start
+from playlake.functions.calendar import day_of, hours_between, month_start, ntz_literal, week_start
 from playlake.lake import Lake, fresh_namespace
 from playlake.operators import ranking, sessions
 from playlake.operators.features import latest_feature_row
@@ -371,8 +371,8 @@ select country, cast(rank as integer) as rank, track_id, play_count from r where
 
 def top_tracks_in_range(plays: DataFrame, as_of: dt.datetime, days: int, k: int = 25) -> DataFrame:
     """Each listener's top ``k`` tracks by plays in ``[as_of - days, as_of)``."""
-    end = F.lit(as_of).cast("timestamp_ntz")
-    start = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
+    end = ntz_literal(as_of)
+    start = ntz_literal(as_of - dt.timedelta(days=days))
     rows = plays.where(F.col("track_id").isNotNull() & (F.col("played_at") >= start) & (F.col("played_at") < end))
     return ranking.count_top_k(rows, ["listener_id"], "track_id", k)
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.functions.calendar import hours_between
+from playlake.functions.calendar import hours_between, ntz_literal
 from playlake.lake import Lake
 from playlake.operators import stage
 from playlake.sources.tables import read_table
@@ -74,7 +74,7 @@ from s where ends_with(file_path, '.parquet') and ts is not null
 
 def load_staged_ingest_time(spark: SparkSession, root: str, run_at: dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
     """Rows a clock-time load appends: every Parquet file, one ``loaded_at``."""
-    return stage.loadable_records(read_table(spark, root, "staged_top_tracks"), loaded_at=F.lit(run_at))
+    return stage.loadable_records(read_table(spark, root, "staged_top_tracks"), loaded_at=ntz_literal(run_at))
 
 
 LOAD_STAGED_INGEST_TIME_SQL = """
@@ -94,7 +94,7 @@ def load_stage_files(
     one time.  Recurring loads use the load-once stream instead.
     """
     files = read_stage(spark, stage_root, streaming=False)
-    when = None if run_at is None else F.lit(run_at)
+    when = None if run_at is None else ntz_literal(run_at)
     loaded = lake.append(stage.loadable_records(files, loaded_at=when), "raw", "top_tracks_backfill")
     return {"top_tracks": loaded, "rejected_files": stage.rejected_files(files)}
 

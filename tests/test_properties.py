@@ -97,3 +97,19 @@ def test_stamps_parse_the_same_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [dt.datetime(2024, 3, 10, 2, 30), None, None]
+
+
+def test_ranked_reports_and_mark_do_not_depend_on_session_zone(spark, sf001):
+    from playlake.plans import listening
+
+    tracks = read_table(spark, sf001, "top_tracks")
+    features = read_table(spark, sf001, "audio_features")
+    want_top = sorted(map(tuple, listening.listener_top_tracks_short_term(spark, sf001).collect()))
+    want_pending = sorted(map(tuple, incremental.pending_track_loads(tracks, features).collect()), key=str)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got_top = sorted(map(tuple, listening.listener_top_tracks_short_term(spark, sf001).collect()))
+        got_pending = sorted(map(tuple, incremental.pending_track_loads(tracks, features).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got_top == want_top and got_pending == want_pending
