@@ -11,9 +11,11 @@ total undercount of any item at most ``N / (capacity + 1)``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,10 @@ def approx_quantiles(value: str | Column, quantiles: Sequence[float], accuracy:
     return F.percentile_approx(c, list(quantiles), accuracy)
 
 
+# The Misra-Gries summary runs in Python workers; ship this module's code by
+# value so workers need not have the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SUMMARY = T.StructType([T.StructField("item", T.StringType()), T.StructField("count", T.LongType())])
 
 

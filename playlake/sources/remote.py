@@ -11,6 +11,7 @@ them twice.  Credentials stay inside the transport and never reach a column.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -18,10 +19,15 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Code from this module runs in Python workers; ship it by value so workers
+# need not have the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Seconds to wait for one response.
 DEFAULT_TIMEOUT = 10.0
 
