@@ -465,3 +465,37 @@ select l.listener_id,
 from listeners l
 where l.top_tracks_opt_in and not exists (select 1 from s where s.listener_id = l.listener_id and ok and in_range)
 """
+
+
+def weekly_artists(responses: DataFrame, k: int = 20) -> DataFrame:
+    """Per calendar week of fetching, the artists credited in the most
+    listeners' top lists; ties by artist name in binary order."""
+    items = _ok_items(responses)
+    credits = items.select(
+        F.date_trunc("week", "requested_at").cast("date").alias("week_start"),
+        "listener_id",
+        F.explode("artist_list").alias("artist_name"),
+    ).where(F.col("artist_name").isNotNull() & F.col("listener_id").isNotNull())
+    pairs = credits.distinct()
+    counts = pairs.groupBy("week_start", "artist_name").agg(F.count(F.lit(1)).alias("listeners"))
+    return ranking.top_k(counts, ["week_start"], "listeners", "artist_name", k).select(
+        "week_start", "rank", "artist_name", "listeners"
+    )
+
+
+def weekly_artist_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly chart of the 20 artists found in the most listeners' top lists."""
+    return weekly_artists(read_table(spark, root, "top_track_responses"))
+
+
+WEEKLY_ARTIST_CHART_SQL = "with " + _OK_RESPONSES_CTE + """,
+credits as (
+  select cast(date_trunc('week', items.requested_at) as date) as week_start, items.listener_id,
+         json_extract_string(item, '$.artists[' || (v.j - 1) || '].name') as artist_name
+  from items, unnest(range(1, cast(coalesce(json_array_length(item, '$.artists'), 0) as bigint) + 1)) as v(j)
+), c as (
+  select week_start, artist_name, count(distinct listener_id) as listeners from credits
+  where artist_name is not null and listener_id is not null group by 1, 2
+), ranked as (select *, row_number() over (partition by week_start order by listeners desc, artist_name) as rank from c)
+select week_start, cast(rank as integer) as rank, artist_name, listeners from ranked where rank <= 20
+"""

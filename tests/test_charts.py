@@ -15,6 +15,7 @@ CASES = [
     (charts.snapshot_chart_movement, charts.SNAPSHOT_CHART_MOVEMENT_SQL),
     (charts.listener_plays_vs_top_list_overlap, charts.LISTENER_PLAYS_VS_TOP_LIST_OVERLAP_SQL),
     (charts.opted_in_fetch_gaps, charts.OPTED_IN_FETCH_GAPS_SQL),
+    (charts.weekly_artist_chart, charts.WEEKLY_ARTIST_CHART_SQL),
 ]
 
 
