@@ -35,22 +35,20 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = vertices.select(F.col("vertex"), F.col("vertex").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
-        from_neighbours = both.join(labels.withColumnRenamed("vertex", "dst"), on="dst").groupBy("src").agg(
+        from_neighbours = both.join(labels.select(F.col("vertex").alias("dst"), "label"), on="dst").groupBy("src").agg(
             F.min("label").alias("_n")
         )
-        stepped = labels.join(from_neighbours.withColumnRenamed("src", "vertex"), on="vertex", how="left").select(
-            "vertex", F.least("label", F.coalesce("_n", "label")).alias("label")
-        )
+        stepped = labels.select("vertex", "label").join(
+            from_neighbours.withColumnRenamed("src", "vertex"), on="vertex", how="left"
+        ).select("vertex", F.col("label").alias("_old"), F.least("label", F.coalesce("_n", "label")).alias("label"))
         jumped = stepped.alias("a").join(
             stepped.select(F.col("vertex").alias("_lv"), F.col("label").alias("_ll")),
             on=F.col("a.label") == F.col("_lv"),
             how="left",
-        ).select("vertex", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), on="vertex").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        ).select("vertex", "_old", F.least("label", F.coalesce("_ll", "label")).alias("label"))
+        # The previous label rides along, so spotting a change is a filter
+        # over the checkpointed round rather than another join.
+        labels = jumped.checkpoint()
+        if labels.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
             break
     return labels.select("vertex", F.col("label").alias("component"))
