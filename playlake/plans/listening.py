@@ -407,3 +407,57 @@ select listener_id, cast(rank as integer) as rank, track_id, play_count from r w
 LISTENER_TOP_TRACKS_SHORT_TERM_SQL = _top_tracks_sql(SHORT_TERM_DAYS)
 LISTENER_TOP_TRACKS_MEDIUM_TERM_SQL = _top_tracks_sql(MEDIUM_TERM_DAYS)
 LISTENER_TOP_TRACKS_LONG_TERM_SQL = _top_tracks_sql(LONG_TERM_DAYS)
+
+
+def track_genres(csv_rows: DataFrame) -> DataFrame:
+    """One genre per track of the fallback file: the most common trimmed,
+    lower-cased, non-empty genre among its distinct rows; ties by name."""
+    tid = F.trim(F.col("track_id"))
+    genre = F.lower(F.trim(F.col("genre")))
+    rows = (
+        csv_rows.where(tid != F.lit("track_id"))
+        .select(tid.alias("track_id"), genre.alias("genre"), *[c for c in csv_rows.columns if c not in ("track_id", "genre")])
+        .distinct()
+        .where(F.col("genre").isNotNull() & (F.col("genre") != ""))
+    )
+    counts = rows.groupBy("track_id", "genre").agg(F.count(F.lit(1)).alias("_n"))
+    return ranking.top_k(counts, ["track_id"], "_n", "genre", 1).select("track_id", "genre")
+
+
+def genre_mix(plays: DataFrame, csv_rows: DataFrame) -> DataFrame:
+    """Each listener's plays per genre and their share of the listener's plays."""
+    per_track = _play_counts(plays, "listener_id")
+    genres = track_genres(csv_rows)
+    tagged = per_track.join(genres, on="track_id", how="left").select(
+        "listener_id", F.coalesce(F.col("genre"), F.lit("unknown")).alias("genre"), "_n"
+    )
+    counts = tagged.groupBy("listener_id", "genre").agg(F.sum("_n").cast("bigint").alias("plays"))
+    totals = counts.groupBy("listener_id").agg(F.sum("plays").alias("_total"))
+    return counts.join(totals, on="listener_id").select(
+        "listener_id", "genre", "plays", (F.col("plays") / F.col("_total")).alias("share")
+    )
+
+
+def listener_genre_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each listener's plays per genre, genres from the fallback file."""
+    return genre_mix(_plays(spark, root), read_table(spark, root, "feature_csv"))
+
+
+LISTENER_GENRE_MIX_SQL = """
+with rows as (
+  select distinct trim(track_id) as track_id, lower(trim(genre)) as genre, track_name, artists, popularity, tempo,
+         energy, danceability, loudness, valence, acousticness, instrumentalness, liveness, speechiness, key, mode,
+         duration_ms, time_signature
+  from feature_csv where trim(track_id) <> 'track_id'
+), g as (
+  select track_id, genre, count(*) as n from rows where genre is not null and genre <> '' group by 1, 2
+), best as (
+  select track_id, genre from (
+    select *, row_number() over (partition by track_id order by n desc, genre) as rk from g) where rk = 1
+), c as (
+  select p.listener_id, coalesce(b.genre, 'unknown') as genre, count(*) as plays
+  from plays p left join best b on p.track_id = b.track_id
+  where p.track_id is not null group by 1, 2
+)
+select listener_id, genre, plays, plays * 1.0 / sum(plays) over (partition by listener_id) as share from c
+"""

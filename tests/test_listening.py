@@ -24,6 +24,7 @@ CASES = [
     (listening.listener_top_tracks_short_term, listening.LISTENER_TOP_TRACKS_SHORT_TERM_SQL),
     (listening.listener_top_tracks_medium_term, listening.LISTENER_TOP_TRACKS_MEDIUM_TERM_SQL),
     (listening.listener_top_tracks_long_term, listening.LISTENER_TOP_TRACKS_LONG_TERM_SQL),
+    (listening.listener_genre_mix, listening.LISTENER_GENRE_MIX_SQL),
 ]
 
 
