@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlake.functions.calendar import day_of
+from playlake.functions.calendar import day_of, instant_to_ntz, ntz_to_instant
 from playlake.operators.sessions import sessionize
 from playlake.schemas import PLAYS
 from playlake.session import ensure_checkpoint_dir
@@ -269,14 +269,14 @@ def hourly_counts_stream(plays: DataFrame, lateness: str = "2 hours") -> DataFra
     """
     counted = (
         plays.where(F.col("track_id").isNotNull())
-        .withColumn("event_time", F.col("played_at").cast("timestamp"))
+        .withColumn("event_time", ntz_to_instant("played_at"))
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"), "track_id")
         .agg(F.count(F.lit(1)).alias("plays"))
     )
     return counted.select(
-        F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+        instant_to_ntz("window.start").alias("window_start"),
+        instant_to_ntz("window.end").alias("window_end"),
         "track_id",
         "plays",
     )

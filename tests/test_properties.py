@@ -113,3 +113,28 @@ def test_ranked_reports_and_mark_do_not_depend_on_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got_top == want_top and got_pending == want_pending
+
+
+def test_instant_round_trip_ignores_session_zone(spark):
+    from playlake.functions.calendar import instant_to_ntz, ntz_to_instant
+
+    t = dt.datetime(2024, 3, 10, 2, 30, 0, 123456)
+    df = spark.createDataFrame([(t,)], "t timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        back = df.select(instant_to_ntz(ntz_to_instant("t")).alias("b"), F.unix_micros(ntz_to_instant("t"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert back[0] == t
+    assert back[1] == int((t - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+
+
+def test_intervals_inside_a_daylight_saving_gap(spark):
+    from playlake.functions.calendar import hours_between
+
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 0, 0), dt.datetime(2024, 3, 10, 2, 30))], "a timestamp_ntz, b timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert df.select(hours_between("b", "a")).first()[0] == 2.5
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
