@@ -21,7 +21,7 @@ from playlake.functions.calendar import day_of, instant_to_ntz, ntz_to_instant
 from playlake.operators.sessions import sessionize
 from playlake.schemas import PLAYS
 from playlake.session import ensure_checkpoint_dir
-from playlake.streaming.versioned import PartitionedVersionedTable, VersionedTable
+from playlake.streaming.versioned import PartitionedVersionedTable
 
 PLAY_COLUMNS = PLAYS.fieldNames()
 CLEAN_PLAYS = T.StructType(PLAYS.fields + [T.StructField("play_date", T.DateType())])
@@ -46,34 +46,44 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _additive_merge(table: VersionedTable, partial: DataFrame, keys: list[str], sums: list[str], maxes: list[str], batch_id: int) -> None:
-    current = table.read()
-    union = partial if current is None else current.unionByName(partial)
-    merged = union.groupBy(*keys).agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in sums], *[F.max(c).alias(c) for c in maxes]
-    )
-    table.commit(merged, batch_id)
+# ---------------------------------------------------------------- running counts
 
+# Hash buckets of the per-track count table; a micro-batch rewrites only the
+# buckets of the tracks it played.
+TRACK_BUCKETS = 64
 
-# ---------------------------------------------------------------- running counts
 
-def track_counts_handler(table: VersionedTable):
+def track_counts_handler(table: PartitionedVersionedTable):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        current = table.current_version()
+        if current is not None and batch_id <= current:
+            return
         partial = (
             batch.where(F.col("track_id").isNotNull())
             .groupBy("track_id")
             .agg(F.count(F.lit(1)).alias("play_count"), F.max("played_at").alias("last_played_at"))
+            .withColumn("bucket", F.pmod(F.xxhash64("track_id"), F.lit(TRACK_BUCKETS)).cast("int"))
+            .checkpoint()
         )
-        _additive_merge(table, partial, ["track_id"], ["play_count"], ["last_played_at"], batch_id)
+        stored = table.read(partial.select("bucket"))
+        union = partial if stored is None else stored.select(*partial.columns).unionByName(partial)
+        merged = union.groupBy("bucket", "track_id").agg(
+            F.sum("play_count").cast("bigint").alias("play_count"), F.max("last_played_at").alias("last_played_at")
+        )
+        table.commit(merged, batch_id)
 
     return handle
 
 
 def run_track_play_counts(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep per-track play counts and last play time current from the stream."""
-    table = VersionedTable(spark, target)
+    """Keep per-track play counts and last play time current from the
+    stream, rewriting only the hash buckets a micro-batch touches."""
+    table = PartitionedVersionedTable(spark, target, "bucket", "int")
     _run(play_stream(spark, source, max_files_per_trigger), track_counts_handler(table), checkpoint)
-    return _or_empty(spark, table, "track_id string, play_count bigint, last_played_at timestamp_ntz")
+    df = table.read()
+    if df is None:
+        return spark.createDataFrame([], "track_id string, play_count bigint, last_played_at timestamp_ntz")
+    return df.select("track_id", "play_count", "last_played_at")
 
 
 def listener_day_handler(table: PartitionedVersionedTable):
@@ -106,11 +116,6 @@ def run_listener_daily_counts(spark: SparkSession, source: str, target: str, che
     return df.select("listener_id", "day", "plays", "listened_ms")
 
 
-def _or_empty(spark: SparkSession, table: VersionedTable, schema: str) -> DataFrame:
-    df = table.read()
-    return spark.createDataFrame([], schema) if df is None else df
-
-
 # ---------------------------------------------------------------- clean plays
 
 def _null_safe_match(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 A stream that merges each micro-batch into a stored table must not apply a
 batch twice when Spark replays it after a failure.  Every attempt writes its
-rows to a folder of its own under ``{path}/data/``, then appends a row to the
-commit log ``{path}/commits`` naming the batch id and that folder; readers
-use, per table (or per partition value), the folder of the greatest
-committed batch id.  A replayed batch whose id is already committed is
+rows to a folder of its own under ``{path}/data/``, then appends rows to the
+commit log ``{path}/commits`` naming the batch id, that folder and the
+partition values it rewrote; readers use, per partition value, the folder of
+the greatest committed batch id.  A replayed batch whose id is already committed is
 skipped; one that failed before committing leaves an uncommitted folder that
 no reader looks at.  Nothing is deleted; a retention job can remove folders
 that are neither committed nor current.
@@ -25,44 +25,6 @@ def _attempt_name(version: int) -> str:
     return f"v={version}_{uuid.uuid4().hex[:12]}"
 
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("version bigint, folder string").parquet(f"{self.path}/commits")
-        except AnalysisException:
-            return None
-
-    def _current(self):
-        commits = self._commits()
-        if commits is None:
-            return None
-        return commits.orderBy(F.desc("version")).limit(1).first()
-
-    def current_version(self) -> int | None:
-        row = self._current()
-        return None if row is None else row["version"]
-
-    def read(self) -> DataFrame | None:
-        row = self._current()
-        return None if row is None else self.spark.read.parquet(f"{self.path}/data/{row['folder']}")
-
-    def commit(self, df: DataFrame, version: int) -> bool:
-        """Write ``df`` as ``version`` unless that version is already
-        committed.  Returns whether anything was written."""
-        current = self.current_version()
-        if current is not None and version <= current:
-            return False
-        folder = _attempt_name(version)
-        df.write.mode("errorifexists").parquet(f"{self.path}/data/{folder}")
-        marker = self.spark.createDataFrame([(int(version), folder)], "version bigint, folder string")
-        marker.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
-        return True
-
-
 class PartitionedVersionedTable:
     """A versioned table whose micro-batches rewrite only the partitions
     they touch.
