@@ -1,13 +1,11 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Every vertex starts labelled with itself.  Each round takes, for every
-vertex, the least label among itself and its neighbours, then shortcuts
-labels by pointer jumping (a vertex adopts the label of its label), which
-halves chain lengths and brings the number of rounds down to about the
-logarithm of the component diameter.  When no label changes, each vertex
-holds the least vertex of its component.  Labels are checkpointed to the
-shared checkpoint folder every round, so lineage stays short and a lost
-executor only costs the current round.
+Edges are rewired until every component is a star around its least vertex.
+A round has two steps: each vertex ties its larger neighbours to the least
+vertex it knows, then itself and its smaller neighbours.  Distances shrink by
+a constant factor per round, so long chains need few rounds.  The edges are
+checkpointed to the shared checkpoint folder every round, so lineage stays
+short and a lost executor only costs the current round.
 """
 
 from __future__ import annotations
@@ -30,25 +28,40 @@ def star_edges(groups: DataFrame, group_col: str, member_col: str) -> DataFrame:
     ).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``vertex, component``: the least vertex reachable from each vertex."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = vertices.select(F.col("vertex"), F.col("vertex").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        from_neighbours = both.join(labels.select(F.col("vertex").alias("dst"), "label"), on="dst").groupBy("src").agg(
-            F.min("label").alias("_n")
-        )
-        stepped = labels.select("vertex", "label").join(
-            from_neighbours.withColumnRenamed("src", "vertex"), on="vertex", how="left"
-        ).select("vertex", F.col("label").alias("_old"), F.least("label", F.coalesce("_n", "label")).alias("label"))
-        jumped = stepped.alias("a").join(
-            stepped.select(F.col("vertex").alias("_lv"), F.col("label").alias("_ll")),
-            on=F.col("a.label") == F.col("_lv"),
-            how="left",
-        ).select("vertex", "_old", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        # The previous label rides along, so spotting a change is a filter
-        # over the checkpointed round rather than another join.
-        labels = jumped.checkpoint()
-        if labels.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``vertex, component``: the least vertex reachable from each vertex.
+
+    ``vertices.vertex`` lists every vertex, ``edges`` has ``src`` and ``dst``.
+    Rounds go on until the edges are stars and nothing changes, so a result
+    is always complete.
+    """
+    links = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    links = links.where(F.col("u") != F.col("v")).distinct().checkpoint()
+    state = _state(links)
+    while True:
+        links = _small_star(_large_star(links)).checkpoint()
+        state, before = _state(links), state
+        if state == before:
             break
-    return labels.select("vertex", F.col("label").alias("component"))
+    roots = links.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
+    return vertices.select("vertex").distinct().join(roots, "vertex", "left").select(
+        "vertex", F.coalesce("component", "vertex").alias("component")
+    )
+
+
+def _state(links: DataFrame):
+    return links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Tie the larger neighbours of every vertex to the least of its neighbourhood."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Tie every vertex and its smaller neighbours to the least of them."""
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    smaller = links.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return smaller.unionByName(least.withColumnRenamed("m", "v")).distinct()
