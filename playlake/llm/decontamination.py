@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from playlake.llm.columns import bind, text_key
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -118,7 +119,8 @@ def find_benchmark_passages(
         .select(F.col("id").alias("_id"), F.col("key").alias("_key"), covered.alias("n_hit"),
                 F.array_sort(F.array_distinct(F.flatten("found"))).alias("items"))
     )
-    sizes = listed.select("id", "key", F.size("words").alias("n_words"))
+    count = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD_IN_ANY_CASE))
+    sizes = docs.select(*identity, count.alias("n_words"))
     return sizes.join(per_doc, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left").select(
         F.col("id").alias(id_col), "key", F.col("n_words").cast("long").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

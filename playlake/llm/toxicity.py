@@ -62,49 +62,68 @@ class OrdinalModel:
         return 1.0 / (1.0 + np.exp(np.clip(self.thresholds - score, -50, 50)))
 
 
-def fit_ordinal(
-    texts: list[str | None], grades: np.ndarray, least_docs: int = 4, penalty: float = 2e-4, steps: int = 300
-) -> OrdinalModel:
+@dataclass
+class Encoded:
+    """Texts as feature numbers and counts; compact, unlike their words."""
+
+    names: list[str]
+    rows: list[tuple[np.ndarray, np.ndarray, int]]
+
+    @staticmethod
+    def of(texts: list[str | None]) -> Encoded:
+        index: dict[str, int] = {}
+        rows = []
+        for text in texts:
+            counts, total = features(text)
+            ids = np.fromiter((index.setdefault(f, len(index)) for f in counts), np.int32, len(counts))
+            rows.append((ids, np.fromiter(counts.values(), np.int32, len(counts)), total))
+        return Encoded(list(index), rows)
+
+    def spread(self, chosen: np.ndarray) -> np.ndarray:
+        """In how many of the chosen texts each feature occurs."""
+        held = [ids for (ids, _, _), c in zip(self.rows, chosen) if c]
+        return np.bincount(np.concatenate(held), minlength=len(self.names)) if held else np.zeros(len(self.names), int)
+
+
+def fit_ordinal(texts: Encoded, grades: np.ndarray, least_docs: int = 4, penalty: float = 2e-4, steps: int = 300) -> OrdinalModel:
     """Fit by accelerated proximal gradient steps on the mean log loss.
 
     Features in fewer than ``least_docs`` texts are left out.  With a single
     grade among the texts there is nothing to learn and no text exceeds it.
     """
-    n_cuts = int(grades.max(initial=0))
+    n_cuts, n = int(grades.max(initial=0)), len(grades)
     if n_cuts == 0 or grades.min() == n_cuts:
         return OrdinalModel({}, np.array([50.0]))
-    rows = [features(t) for t in texts]
-    spread = Counter(f for counts, _ in rows for f in counts)
-    names = sorted(f for f, n in spread.items() if n >= least_docs)
-    index = {f: i for i, f in enumerate(names)}
+    common = np.flatnonzero(texts.spread(np.ones(n, bool)) >= least_docs)
+    place = np.full(len(texts.names), -1)
+    place[common] = np.arange(len(common))
     doc, col, val = [], [], []
-    for d, (counts, total) in enumerate(rows):
-        held = [(index[f], c) for f, c in counts.items() if f in index]
-        doc.append(np.full(len(held), d, np.int32))
-        col.append(np.fromiter((i for i, _ in held), np.int32, len(held)))
-        val.append(_value(np.fromiter((c for _, c in held), np.float64, len(held)), total))
-    del rows
+    for d, (ids, counts, total) in enumerate(texts.rows):
+        held = place[ids] >= 0
+        doc.append(np.full(int(held.sum()), d, np.int32))
+        col.append(place[ids[held]].astype(np.int32))
+        val.append(_value(counts[held], total))
     doc, col, val = np.concatenate(doc), np.concatenate(col), np.concatenate(val)
     above = (grades[:, None] > np.arange(n_cuts)[None, :]).astype(float)
     rate = np.clip(above.mean(0), 1e-3, 1 - 1e-3)
     cuts = -np.log(rate / (1 - rate))
-    # The loss bends most along the heaviest feature, which bounds a safe step.
-    scale = np.sqrt(np.bincount(col, val * val, len(names)) / len(texts)) + 1e-3
+    # Equal spread for all features, and a step that the steepest direction allows.
+    scale = np.sqrt(np.bincount(col, val * val, len(common)) / n) + 1e-3
     val = val / scale[col]
-    probe = np.ones(len(names)) / np.sqrt(len(names))
+    probe = np.ones(len(common)) / np.sqrt(max(len(common), 1))
     top = 1.0
     for _ in range(15):
-        probe = np.bincount(col, val * np.bincount(doc, val * probe[col], len(texts))[doc], len(names)) / len(texts)
-        top = np.linalg.norm(probe)
-        probe /= max(top, 1e-12)
-    rate_w = 4.0 / (max(top, 1e-6) * n_cuts)
-    w = ahead = np.zeros(len(names))
+        probe = np.bincount(col, val * np.bincount(doc, val * probe[col], n)[doc], len(common)) / n
+        top = max(np.linalg.norm(probe), 1e-6)
+        probe /= top
+    rate_w = 4.0 / (top * n_cuts)
+    w = ahead = np.zeros(len(common))
     ahead_cuts, t = cuts, 1.0
     shrink = penalty * rate_w / scale
     for _ in range(steps):
-        score = np.bincount(doc, val * ahead[col], len(texts))
+        score = np.bincount(doc, val * ahead[col], n)
         wrong = 1.0 / (1.0 + np.exp(np.clip(ahead_cuts[None, :] - score[:, None], -50, 50))) - above
-        slope = np.bincount(col, val * wrong.sum(1)[doc], len(names)) / len(texts)
+        slope = np.bincount(col, val * wrong.sum(1)[doc], len(common)) / n
         new = ahead - rate_w * slope
         new = np.sign(new) * np.maximum(np.abs(new) - shrink, 0.0)
         new_cuts = np.maximum.accumulate(ahead_cuts + 2.0 * wrong.mean(0))
@@ -112,25 +131,21 @@ def fit_ordinal(
         ahead = new + (last - 1) / t * (new - w)
         ahead_cuts = np.maximum.accumulate(new_cuts + (last - 1) / t * (new_cuts - cuts))
         w, cuts = new, new_cuts
-    kept = np.flatnonzero(w)
-    return OrdinalModel({names[i]: float(w[i] / scale[i]) for i in kept}, cuts)
+    return OrdinalModel({texts.names[common[i]]: float(w[i] / scale[i]) for i in np.flatnonzero(w)}, cuts)
 
 
-def severity_grades(texts: list[str | None], toxic: np.ndarray, levels: int = 3) -> np.ndarray:
+def severity_grades(texts: Encoded, toxic: np.ndarray, levels: int = 3) -> np.ndarray:
     """Grades 0 to ``levels`` from yes/no labels.
 
     Clean texts are 0.  Toxic texts are graded by how much of them is made of
     words that are at least 20 times as common among toxic texts as among
     clean ones, in equal shares of texts per grade.
     """
-    rows = [features(t) for t in texts]
-    bad, good = Counter(), Counter()
-    for (counts, _), t in zip(rows, toxic):
-        (bad if t else good).update(counts.keys())
-    n_bad, n_good = max(int(toxic.sum()), 1), max(int((toxic == 0).sum()), 1)
-    telling = {f for f, n in bad.items() if n >= 3 and n / n_bad > 20 * (good[f] + 0.5) / n_good}
-    density = np.array([sum(c for f, c in counts.items() if f in telling) / max(total, 1) for counts, total in rows])
-    grades = np.zeros(len(texts), int)
+    bad, good = texts.spread(toxic == 1), texts.spread(toxic == 0)
+    share = (good + 0.5) / max(int((toxic == 0).sum()), 1)
+    telling = (bad >= 3) & (bad / max(int(toxic.sum()), 1) > 20 * share)
+    density = np.array([counts[telling[ids]].sum() / max(total, 1) for ids, counts, total in texts.rows])
+    grades = np.zeros(len(toxic), int)
     of_toxic = density[toxic == 1]
     if len(of_toxic):
         limits = np.quantile(of_toxic, np.arange(1, levels) / levels)
@@ -157,7 +172,7 @@ def train_toxicity(
     sample = texts.where(F.length("_text") <= 8 * most_chars // most_rows).limit(most_rows).toPandas()
     sample = sample.sort_values(["_id", "_text"])
     sample = sample[sample["_text"].str.len().cumsum() <= most_chars] if len(sample) else sample
-    texts, toxic = sample["_text"].tolist(), sample["_toxic"].to_numpy(int)
+    texts, toxic = Encoded.of(sample["_text"].tolist()), sample["_toxic"].to_numpy(int)
     return fit_ordinal(texts, severity_grades(texts, toxic))
 
 
