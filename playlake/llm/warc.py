@@ -105,6 +105,8 @@ def write_archives(
     byte, which is how every member ends: the top byte of its length.
     """
     planned = plan_records(pages, id_col, url_col, html_col, least_bytes).withColumn("date", F.lit(date))
+    # As text, since a null would turn the numbers beside it into fractions.
+    planned = planned.withColumns({c: F.col(c).cast("string") for c in ("page", "refers_to")})
     members = planned.mapInPandas(_members, "member binary")
     members.select(F.col("member").cast("string").alias("value")).write.option("lineSep", "\x00").text(folder)
 
