@@ -40,5 +40,6 @@ def artist_names(artists: str | Column) -> Column:
 
 
 def whole_number(value: str | Column) -> Column:
-    """Round to a whole number, halves away from zero, as a bigint."""
-    return F.round(_col(value), 0).cast("bigint")
+    """Round to a whole number, halves away from zero, as a bigint; null for
+    values that no bigint can hold."""
+    return F.round(_col(value), 0).try_cast("bigint")

@@ -1,48 +1,60 @@
 """Tables of a pipeline run: raw, staging and model layers on shared storage.
 
-Each table is a Parquet folder under ``{root}/{layer}/`` registered in the
-session catalog as ``{layer}.{name}`` (with an optional namespace prefix so
-that several independent lakes can share one session).  Nothing is ever
-deleted: replacing a table writes the new rows to a fresh folder and then
-moves the catalog entry to it in one metadata operation, so readers see
-either the old rows or the new ones, never a half-written table, and the
-previous folder stays as the prior version until a retention job removes it.
-Appends add files to the table's current folder.
+A table is a set of Parquet folders under ``{root}/{layer}/{name}`` and a
+short log beside them, one row per write.  The log alone says which folders
+make up the table now, so every session and every job that names the same
+root sees the same rows.  Each write goes to a fresh folder and counts once
+its log row is there: readers never see half a write, and what a failed one
+leaves behind is never read.  Replacing a table starts a new set of folders;
+the earlier ones stay until a retention job removes them.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
+
+LOG = "version bigint, folder string, replaces boolean, load string, columns string"
+WRITE = "lake_write"
 
 
 class Lake:
-    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.namespace = namespace
-
-    def database(self, layer: str) -> str:
-        return f"{self.namespace}_{layer}" if self.namespace else layer
-
-    def qualified(self, layer: str, name: str) -> str:
-        return f"`{self.database(layer)}`.`{name}`"
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _writes(self, layer: str, name: str) -> list[Row]:
+        """All logged writes of the table, oldest first."""
+        try:
+            log = self.spark.read.schema(LOG).parquet(f"{self.root}/{layer}/{name}.log")
+            return sorted(log.collect(), key=lambda w: w.version)
+        except AnalysisException:
+            return []
+
+    def _current(self, layer: str, name: str) -> list[Row]:
+        writes = self._writes(layer, name)
+        last = max((i for i, w in enumerate(writes) if w.replaces), default=0)
+        return writes[last:]
+
+    def _log(self, layer: str, name: str, folder: str, replaces: bool, load: str | None, columns: StructType) -> None:
+        version = max((w.version for w in self._writes(layer, name)), default=0) + 1
+        row = self.spark.createDataFrame([(version, folder, replaces, load, columns.json())], LOG)
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/{layer}/{name}.log")
+
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
+        return bool(self._writes(layer, name))
 
     def location(self, layer: str, name: str) -> str:
-        """The folder the catalog currently names for the table."""
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").collect()
-        for row in rows:
-            if row["col_name"] == "Location":
-                return row["data_type"]
-        raise ValueError(f"no location recorded for {layer}.{name}")
+        """The folder of the table's latest write."""
+        return self._writes(layer, name)[-1].folder
 
     def write(
         self,
@@ -58,59 +70,45 @@ class Lake:
             return self.append(df, layer, name, partition_by)
         return self.replace_atomically(df, layer, name, partition_by)
 
-    def _create(self, layer: str, name: str, location: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION '{self.root}/{layer}'")
-        # Partition columns are inferred from the key=value folders.
-        self.spark.sql(f"CREATE TABLE {self.qualified(layer, name)} USING parquet LOCATION '{location}'")
-
-    def _point(self, layer: str, name: str, location: str, partitioned: bool = False) -> None:
-        if self.exists(layer, name):
-            self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} SET LOCATION '{location}'")
-        else:
-            self._create(layer, name, location)
-        if partitioned:
-            # Make the catalog's partition list match the folders now named.
-            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(layer, name)} SYNC PARTITIONS")
-        self.spark.sql(f"REFRESH TABLE {self.qualified(layer, name)}")
-
-    def append(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to the table's current folder (created on first use)."""
-        if self.exists(layer, name):
-            location = self.location(layer, name)
-        else:
-            location = f"{self.path(layer, name)}__{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("append").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(location)
-        self._point(layer, name, location, partitioned=bool(partition_by))
+    def _store(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str], replaces: bool, load: str | None) -> None:
+        folder = f"{self.path(layer, name)}/{WRITE}={uuid.uuid4().hex}"
+        df.write.partitionBy(*partition_by).parquet(folder)
+        self._log(layer, name, folder, replaces, load, df.schema)
+
+    def append(
+        self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (), load: str | None = None
+    ) -> DataFrame:
+        """Add rows to the table (created on first use).
+
+        ``load`` names the write: a load that the table already holds is
+        skipped, so a replayed micro-batch adds nothing.
+        """
+        if load is None or all(w.load != load for w in self._writes(layer, name)):
+            self._store(df, layer, name, partition_by, False, load)
         return self.read(layer, name)
 
     def replace_atomically(
         self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Write ``df`` to a new folder, then switch the table to it at once.
-
-        The rows are fully written (the write commits with ``_SUCCESS``)
-        before the catalog points at them, so a reader never sees a partial
-        table.  The previous folder stays in place as the prior version.
-        """
-        location = f"{self.path(layer, name)}__{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(location)
-        self._point(layer, name, location, partitioned=bool(partition_by))
+        """Write ``df`` in full, then make it the whole table at once."""
+        self._store(df, layer, name, partition_by, True, None)
         return self.read(layer, name)
 
     def register(self, layer: str, name: str, location: str) -> DataFrame:
-        """Name existing Parquet data as ``layer.name`` (nothing is copied)."""
-        self._point(layer, name, location)
+        """Make existing Parquet data the table ``layer.name`` (nothing is copied)."""
+        self._log(layer, name, location, True, None, self.spark.read.parquet(location).schema)
         return self.read(layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(layer, name))
-
-
-def fresh_namespace() -> str:
-    return f"l{uuid.uuid4().hex[:10]}"
+        current = self._current(layer, name)
+        if not current:
+            raise ValueError(f"no table {layer}.{name} under {self.root}")
+        columns = StructType.fromJson(json.loads(current[0].columns))
+        own = [w.folder for w in current if w.folder.startswith(f"{self.path(layer, name)}/{WRITE}=")]
+        parts = [self.spark.read.schema(columns).parquet(w.folder) for w in current if w.folder not in own]
+        if own:
+            parts.append(self.spark.read.schema(columns).option("basePath", self.path(layer, name)).parquet(*own))
+        table = parts[0].select(*columns.names)
+        for part in parts[1:]:
+            table = table.unionByName(part.select(*columns.names))
+        return table

@@ -11,7 +11,7 @@ from playlake.schemas import FEATURE_COLUMNS, INT_FEATURES, LONG_FEATURES, featu
 
 
 def _typed(name: str, value: Column) -> Column:
-    return value.cast(feature_type(name)).alias(name)
+    return value.try_cast(feature_type(name)).alias(name)
 
 
 def parsed_lookups(lookups: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ checked in isolation from the jobs that compose it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.documents import parse_top_tracks_document, whole_number
 from playlake.functions.numbers import ms_to_seconds
-from playlake.lake import Lake, fresh_namespace
+from playlake.lake import Lake
 from playlake.operators import incremental
 from playlake.operators import responses as resp
 from playlake.operators.stage import is_parquet_key, with_stamp
@@ -27,7 +29,7 @@ RAW_TABLES = ["top_tracks", "audio_features"]
 
 def scan_source_table(spark: SparkSession, root: str) -> DataFrame:
     """Register the raw tables under logical names and scan one by name."""
-    database = f"{fresh_namespace()}_raw"
+    database = f"raw_{uuid.uuid4().hex[:10]}"
     register_tables(spark, root, database, RAW_TABLES)
     return source_table(spark, database, "top_tracks")
 
@@ -48,7 +50,7 @@ def sink_dated_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def sink_materialized_profile(spark: SparkSession, root: str) -> DataFrame:
     """Store the snapshot profile as a table of the intermediate layer."""
-    lake = Lake(spark, new_workspace(spark, "models"), fresh_namespace())
+    lake = Lake(spark, new_workspace(spark, "models"))
     return models.build_snapshot_profile(
         lake, read_table(spark, root, "top_tracks"), read_table(spark, root, "audio_features")
     )

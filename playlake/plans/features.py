@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.lake import Lake, fresh_namespace
+from playlake.lake import Lake
 from playlake.operators import features as feat
 from playlake.operators import incremental
 from playlake.schemas import AUDIO_FEATURES, FEATURE_COLUMNS, RATIO_FEATURES, TOP_TRACKS
@@ -371,7 +371,7 @@ def dedupe_raw_top_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Name the raw table in a fresh lake, replace it by its distinct rows in
     one atomic catalog switch, and return the table as replaced.  The input
     files are only read; the switch points the name at a new folder."""
-    lake = Lake(spark, new_workspace(spark, "dedupe"), fresh_namespace())
+    lake = Lake(spark, new_workspace(spark, "dedupe"))
     lake.register("raw", "top_tracks", table_path(root, "top_tracks"))
     return replace_with_distinct(lake).select(*TOP_TRACKS.fieldNames())
 

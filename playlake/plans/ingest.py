@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.calendar import ntz_literal
 from playlake.functions.stamps import batch_key, format_batch_stamp
-from playlake.lake import Lake, fresh_namespace
+from playlake.lake import Lake
 from playlake.operators import responses as resp
 from playlake.plans import models
 from playlake.session import new_workspace
@@ -195,7 +195,7 @@ DEFAULT_RUN_AT = "2025-01-01 00:00:00"
 
 def _ingest_in_new_workspace(spark: SparkSession, root: str, clock_time: Column | None) -> DataFrame:
     workspace = new_workspace(spark, "ingest")
-    lake = Lake(spark, f"{workspace}/lake", fresh_namespace())
+    lake = Lake(spark, f"{workspace}/lake")
     out = run_ingest(spark, read_table(spark, root, "top_track_responses"), lake, f"{workspace}/stage", clock_time)
     return out["top_tracks"].select("listener_id", "track_name", "track_id", "artists_name", "popularity", "loaded_at")
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.lake import Lake, fresh_namespace
+from playlake.lake import Lake
 from playlake.plans import charts, ingest, models
 from playlake.plans import features as feature_plans
 from playlake.plans import stage as stage_plans
@@ -62,7 +62,7 @@ def run_daily(
 def daily_listening_run(spark: SparkSession, root: str) -> DataFrame:
     """Run one day end to end in a fresh workspace; return the new profile."""
     workspace = new_workspace(spark, "daily")
-    lake = Lake(spark, f"{workspace}/lake", fresh_namespace())
+    lake = Lake(spark, f"{workspace}/lake")
     out = run_daily(
         spark,
         lake,
@@ -86,7 +86,7 @@ def run_enrichment_job(spark: SparkSession, lake: Lake, tracks: DataFrame, looku
 
 def enrich_features_job(spark: SparkSession, root: str) -> DataFrame:
     """The enrichment job in a fresh workspace; returns the appended rows."""
-    lake = Lake(spark, new_workspace(spark, "enrich"), fresh_namespace())
+    lake = Lake(spark, new_workspace(spark, "enrich"))
     return run_enrichment_job(
         spark,
         lake,
@@ -97,7 +97,7 @@ def enrich_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fresh_lake(spark: SparkSession, name: str) -> Lake:
-    return Lake(spark, new_workspace(spark, name), fresh_namespace())
+    return Lake(spark, new_workspace(spark, name))
 
 
 def feature_dimension_job(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.calendar import day_of, hours_between, month_start, ntz_literal, week_start
-from playlake.lake import Lake, fresh_namespace
+from playlake.lake import Lake
 from playlake.operators import ranking, sessions
 from playlake.operators.features import latest_feature_row
 from playlake.schemas import PLAYS
@@ -194,7 +194,7 @@ def write_clean_plays(lake: Lake, plays: DataFrame) -> DataFrame:
 def dedupe_plays(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean play table (partitioned by play date) in a fresh lake
     and return its rows."""
-    lake = Lake(spark, new_workspace(spark, "clean-plays"), fresh_namespace())
+    lake = Lake(spark, new_workspace(spark, "clean-plays"))
     return write_clean_plays(lake, _plays(spark, root))
 
 

@@ -15,6 +15,7 @@ from playlake.lake import Lake
 from playlake.operators import profiles
 from playlake.operators.features import latest_feature_rows_with_ties
 from playlake.schemas import AUDIO_FEATURES
+from playlake.session import new_workspace
 from playlake.sources.tables import read_table
 
 STG_TOP_TRACKS_COLUMNS = ["track_id", "track_name", "artists_name", "popularity", "loaded_at", "listener_id"]
@@ -33,13 +34,16 @@ def stage_audio_features(features: DataFrame) -> DataFrame:
 
 
 def stg_top_tracks(spark: SparkSession, root: str) -> DataFrame:
-    """Staging projection of the raw top-tracks table."""
-    return stage_top_tracks(read_table(spark, root, "top_tracks"))
+    """Staging projection of the raw top-tracks table, stored and read back."""
+    lake = Lake(spark, new_workspace(spark, "staging"))
+    return lake.replace_atomically(stage_top_tracks(read_table(spark, root, "top_tracks")), "staging", "stg_top_tracks")
 
 
 def stg_audio_features(spark: SparkSession, root: str) -> DataFrame:
-    """Staging projection of the raw feature table."""
-    return stage_audio_features(read_table(spark, root, "audio_features"))
+    """Staging projection of the raw feature table, stored and read back."""
+    lake = Lake(spark, new_workspace(spark, "staging"))
+    staged = stage_audio_features(read_table(spark, root, "audio_features"))
+    return lake.replace_atomically(staged, "staging", "stg_audio_features")
 
 
 def build_staging(lake: Lake, tracks: DataFrame, features: DataFrame) -> dict[str, DataFrame]:
@@ -90,8 +94,10 @@ def snapshot_profile(tracks: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def snapshot_audio_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship: mean popularity and audio features of every snapshot."""
-    return snapshot_profile(read_table(spark, root, "top_tracks"), read_table(spark, root, "audio_features"))
+    """Flagship: mean popularity and audio features of every snapshot, stored
+    as a table of the intermediate layer and read back."""
+    lake = Lake(spark, new_workspace(spark, "profile"))
+    return build_snapshot_profile(lake, read_table(spark, root, "top_tracks"), read_table(spark, root, "audio_features"))
 
 
 def build_snapshot_profile(lake: Lake, tracks: DataFrame, features: DataFrame) -> DataFrame:

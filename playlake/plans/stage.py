@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playlake.functions.calendar import hours_between, ntz_literal
 from playlake.lake import Lake
 from playlake.operators import stage
+from playlake.session import new_workspace
 from playlake.sources.tables import read_table
 from playlake.streaming.stage_loader import read_stage
 
@@ -57,8 +58,10 @@ from s group by file_path
 
 
 def load_staged_top_tracks(spark: SparkSession, root: str) -> DataFrame:
-    """Rows a stamp-time load appends: stamped Parquet files only."""
-    return stage.loadable_records(read_table(spark, root, "staged_top_tracks"))
+    """Append the staged rows to the raw table, each at the time its file is
+    stamped with; only stamped Parquet files load."""
+    lake = Lake(spark, new_workspace(spark, "load"))
+    return lake.append(stage.loadable_records(read_table(spark, root, "staged_top_tracks")), "raw", "top_tracks")
 
 
 LOAD_STAGED_TOP_TRACKS_SQL = """
@@ -73,8 +76,11 @@ from s where ends_with(file_path, '.parquet') and ts is not null
 
 
 def load_staged_ingest_time(spark: SparkSession, root: str, run_at: dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
-    """Rows a clock-time load appends: every Parquet file, one ``loaded_at``."""
-    return stage.loadable_records(read_table(spark, root, "staged_top_tracks"), loaded_at=ntz_literal(run_at))
+    """Append the rows of every staged Parquet file to the raw table, all at
+    one ``loaded_at``."""
+    lake = Lake(spark, new_workspace(spark, "load"))
+    rows = stage.loadable_records(read_table(spark, root, "staged_top_tracks"), loaded_at=ntz_literal(run_at))
+    return lake.append(rows, "raw", "top_tracks")
 
 
 LOAD_STAGED_INGEST_TIME_SQL = """

@@ -19,7 +19,8 @@ from playlake.sources.tables import read_table
 def track_id_of(k: str | Column) -> Column:
     """``trk`` followed by the key zero-padded to six digits."""
     c = F.col(k) if isinstance(k, str) else k
-    return F.concat(F.lit("trk"), F.lpad(c.cast("string"), 6, "0"))
+    number = c.cast("string")
+    return F.concat(F.lit("trk"), F.lpad(number, F.greatest(F.length(number), F.lit(6)), F.lit("0")))
 
 
 def standin_tracks(lineitem: DataFrame, part: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def listener_top_tracks_standin(spark: SparkSession, root: str) -> DataFrame:
 
 _STANDIN_CTES = """
 with tracks as (
-  select concat('trk', lpad(cast(l_partkey as varchar), 6, '0')) as track_id,
+  select concat('trk', lpad(cast(l_partkey as varchar), cast(greatest(6, length(cast(l_partkey as varchar))) as integer), '0')) as track_id,
          cast(l_quantity * 2 as bigint) as popularity, cast(l_shipdate as timestamp) as loaded_at
   from lineitem join part on l_partkey = p_partkey
 ), fbase as (
@@ -105,7 +106,7 @@ with tracks as (
   union all
   select p_partkey k, p_size, timestamp '2001-06-01 00:00:00' loaded_at from part where p_partkey % 50 = 1
 ), features as (
-  select concat('trk', lpad(cast(k as varchar), 6, '0')) as track_id,
+  select concat('trk', lpad(cast(k as varchar), cast(greatest(6, length(cast(k as varchar))) as integer), '0')) as track_id,
          (k % 64) / 64 as danceability, p_size / 64 as energy, -(k % 240) / 4 as loudness,
          (k % 16) / 64 as speechiness, (k * 7 % 128) / 128 as liveness,
          case when k % 17 <> 0 then 60 + (k % 560) / 4 end as tempo,
@@ -138,7 +139,7 @@ LISTENER_TOP_TRACKS_STANDIN_SQL = """
 with plays as (
   select user_id as listener_id,
          case when json_extract_string(props, '$.k') is not null
-              then concat('trk', lpad(json_extract_string(props, '$.k'), 6, '0')) end as track_id,
+              then concat('trk', lpad(json_extract_string(props, '$.k'), cast(greatest(6, length(json_extract_string(props, '$.k'))) as integer), '0')) end as track_id,
          ts as played_at
   from events
 ), c as (

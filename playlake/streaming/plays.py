@@ -224,7 +224,8 @@ def _session_window_update(
         .join(affected.select("listener_id", "session_start"), on=["listener_id", "session_start"], how="left_anti")
         .select(*SESSION_COLUMNS, "end_day")
     )
-    table.commit(kept.unionByName(recomputed.select(*SESSION_COLUMNS, "end_day")), batch_id)
+    # A session that grew past midnight can leave its old end day without any.
+    table.commit(kept.unionByName(recomputed.select(*SESSION_COLUMNS, "end_day")), batch_id, emptied=touched)
 
 
 def run_listening_sessions(

@@ -119,21 +119,19 @@ def load_stage_once(
         return lake.read("raw", table) if lake.exists("raw", table) else _empty_raw(spark)
     stream = read_stage(spark, stage_root, streaming=True, max_files_per_trigger=max_files_per_trigger)
     rows = stage.loadable_records(stream, loaded_at=clock_time)
-    target = lake.path("raw", table)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        lake.append(batch, "raw", table, load=f"{checkpoint}#{batch_id}")
+
     query = (
-        rows.writeStream.format("parquet")
-        .option("path", target)
+        rows.writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     if not lake.exists("raw", table):
-        lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{lake.database('raw')}` LOCATION '{lake.root}/raw'")
-        lake.spark.sql(f"CREATE TABLE {lake.qualified('raw', table)} USING parquet LOCATION '{target}'")
-    else:
-        lake.spark.sql(f"REFRESH TABLE {lake.qualified('raw', table)}")
+        return _empty_raw(spark)
     return lake.read("raw", table)
 
 

@@ -71,7 +71,9 @@ class PartitionedVersionedTable:
         data = data.withColumn("_folder", F.regexp_extract(F.col("_metadata.file_path"), r"/data/(v=[^/]+)/", 1))
         return data.join(keys, on=["_folder", self.column], how="left_semi").drop("_folder", "v")
 
-    def commit(self, df: DataFrame, version: int) -> bool:
+    def commit(self, df: DataFrame, version: int, emptied: DataFrame | None = None) -> bool:
+        """Replace the partitions that ``df`` has rows of, and those listed in
+        ``emptied`` (a one-column DataFrame) even if none are left."""
         current = self.current_version()
         if current is not None and version <= current:
             return False
@@ -81,6 +83,12 @@ class PartitionedVersionedTable:
             F.lit(int(version)).cast("bigint").alias("version"),
             F.lit(folder).alias("folder"),
             F.col(self.column).alias("part"),
-        ).distinct()
+        )
+        if emptied is not None:
+            touched = touched.unionByName(emptied.select(
+                F.lit(int(version)).cast("bigint").alias("version"), F.lit(folder).alias("folder"),
+                F.col(emptied.columns[0]).alias("part"),
+            ))
+        touched = touched.distinct()
         touched.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
         return True

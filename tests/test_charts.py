@@ -29,13 +29,13 @@ def test_matches_sql(spark, request, which, query, sql):
 def test_attribute_history_merge_matches_full_rebuild(spark, sf01, scratch_dir):
     from pyspark.sql import functions as F
 
-    from playlake.lake import Lake, fresh_namespace
+    from playlake.lake import Lake
     from playlake.sources.tables import read_table
 
     tracks = read_table(spark, sf01, "top_tracks")
     early = tracks.where(F.col("loaded_at") < "2024-11-15")
     late = tracks.where(~(F.col("loaded_at") < "2024-11-15") | F.col("loaded_at").isNull())
-    lake = Lake(spark, scratch_dir, fresh_namespace())
+    lake = Lake(spark, scratch_dir)
     charts.merge_attribute_history(lake, early, early)
     merged = charts.merge_attribute_history(lake, tracks, late)
     want = charts.attribute_versions(tracks)

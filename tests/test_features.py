@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
-from playlake.lake import Lake, fresh_namespace
+from playlake.lake import Lake
 from playlake.plans import features
 from playlake.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def test_matches_sql(spark, request, which, query, sql):
 
 
 def test_enrichment_appends_and_rerun_adds_nothing(spark, sf001, scratch_dir):
-    lake = Lake(spark, scratch_dir, fresh_namespace())
+    lake = Lake(spark, scratch_dir)
     lake.write(read_table(spark, sf001, "audio_features"), "raw", "audio_features")
     before = lake.read("raw", "audio_features").count()
     tracks = read_table(spark, sf001, "top_tracks")
@@ -47,10 +47,10 @@ def test_dimension_merge_is_order_independent(spark, sf001, scratch_dir):
     rows = read_table(spark, sf001, "audio_features")
     old = rows.where(F.col("loaded_at") < "2024-08-01")
     new = rows.where(~(F.col("loaded_at") < "2024-08-01") | F.col("loaded_at").isNull())
-    a = Lake(spark, scratch_dir + "/a", fresh_namespace())
+    a = Lake(spark, scratch_dir + "/a")
     features.merge_feature_dimension(a, old)
     got_a = features.merge_feature_dimension(a, new)
-    b = Lake(spark, scratch_dir + "/b", fresh_namespace())
+    b = Lake(spark, scratch_dir + "/b")
     features.merge_feature_dimension(b, new)
     got_b = features.merge_feature_dimension(b, old)
     want = features.latest_audio_features(spark, sf001)
@@ -59,7 +59,7 @@ def test_dimension_merge_is_order_independent(spark, sf001, scratch_dir):
 
 
 def test_raw_table_dedupe_is_atomic_and_idempotent(spark, sf001, scratch_dir):
-    lake = Lake(spark, scratch_dir, fresh_namespace())
+    lake = Lake(spark, scratch_dir)
     lake.write(read_table(spark, sf001, "top_tracks"), "raw", "top_tracks")
     once = features.replace_with_distinct(lake).count()
     twice = features.replace_with_distinct(lake).count()
@@ -75,7 +75,7 @@ def test_csv_reports(spark, odd):
 
 
 def test_csv_enrichment_appends_and_reports_uncovered(spark, sf001, scratch_dir):
-    lake = Lake(spark, scratch_dir, fresh_namespace())
+    lake = Lake(spark, scratch_dir)
     lake.write(read_table(spark, sf001, "audio_features"), "raw", "audio_features")
     before = lake.read("raw", "audio_features").count()
     tracks = read_table(spark, sf001, "top_tracks")
@@ -89,7 +89,7 @@ def test_csv_enrichment_appends_and_reports_uncovered(spark, sf001, scratch_dir)
 
 
 def test_csv_upsert_keeps_looked_up_tracks_and_is_idempotent(spark, sf001, scratch_dir):
-    lake = Lake(spark, scratch_dir, fresh_namespace())
+    lake = Lake(spark, scratch_dir)
     feats = read_table(spark, sf001, "audio_features")
     csv_rows = read_table(spark, sf001, "feature_csv")
     first = features.run_csv_upsert(lake, feats, csv_rows)["dimension"]

@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from playlake.lake import Lake, fresh_namespace
+from playlake.lake import Lake
 from playlake.plans import ingest, jobs, models
 from playlake.schemas import TOP_TRACK_RESPONSES
 from playlake.sources.tables import read_table
@@ -28,7 +28,7 @@ def _responses(spark):
 
 
 def test_ingest_lands_loads_and_reruns_add_nothing(spark, scratch_dir):
-    lake = Lake(spark, f"{scratch_dir}/lake", fresh_namespace())
+    lake = Lake(spark, f"{scratch_dir}/lake")
     responses = _responses(spark)
     out = ingest.run_ingest(spark, responses, lake, f"{scratch_dir}/stage")
     rows = sorted(tuple(r) for r in out["top_tracks"].select(
@@ -47,7 +47,7 @@ def test_ingest_lands_loads_and_reruns_add_nothing(spark, scratch_dir):
 
 
 def test_clock_time_ingest_shares_one_snapshot(spark, scratch_dir):
-    lake = Lake(spark, f"{scratch_dir}/lake", fresh_namespace())
+    lake = Lake(spark, f"{scratch_dir}/lake")
     run_at = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
     out = ingest.run_ingest(spark, _responses(spark), lake, f"{scratch_dir}/stage", clock_time=run_at)
     assert {r[0] for r in out["top_tracks"].select("loaded_at").distinct().collect()} == {dt.datetime(2025, 1, 1)}
@@ -56,7 +56,7 @@ def test_clock_time_ingest_shares_one_snapshot(spark, scratch_dir):
 
 def test_stage_stream_loads_each_file_once_and_late_files_keep_their_stamp(spark, scratch_dir):
     stage = f"{scratch_dir}/stage"
-    lake = Lake(spark, f"{scratch_dir}/lake", fresh_namespace())
+    lake = Lake(spark, f"{scratch_dir}/lake")
     schema = "listener_id bigint, artists_name string, track_name string, track_id string, popularity double"
     first = spark.createDataFrame([(1, "X", "A", "a", 72.5)], schema)
     first.coalesce(1).write.parquet(f"{stage}/top-tracks/2025/05/06/top-tracks_20250506_130509.parquet")
@@ -80,7 +80,7 @@ def test_stage_stream_loads_each_file_once_and_late_files_keep_their_stamp(spark
 
 
 def test_daily_run_builds_profile(spark, sf001, scratch_dir):
-    lake = Lake(spark, f"{scratch_dir}/lake", fresh_namespace())
+    lake = Lake(spark, f"{scratch_dir}/lake")
     out = jobs.run_daily(
         spark, lake, f"{scratch_dir}/stage",
         read_table(spark, sf001, "top_track_responses"),
@@ -96,7 +96,7 @@ def test_daily_run_builds_profile(spark, sf001, scratch_dir):
 
 
 def test_ingest_of_only_failed_responses_lands_nothing(spark, scratch_dir):
-    lake = Lake(spark, f"{scratch_dir}/lake", fresh_namespace())
+    lake = Lake(spark, f"{scratch_dir}/lake")
     failed = _responses(spark).where("http_status <> 200 or response_id = 3")
     counts = ingest.land_responses(spark, failed, f"{scratch_dir}/stage")
     assert counts.count() == 0

@@ -1,6 +1,6 @@
 import os
 
-from playlake.lake import Lake, fresh_namespace
+from playlake.lake import Lake
 from playlake.streaming.versioned import PartitionedVersionedTable
 
 
@@ -9,7 +9,7 @@ def _local(uri: str) -> str:
 
 
 def test_replace_keeps_the_previous_folder_and_switches_readers(spark, scratch_dir):
-    lake = Lake(spark, scratch_dir, fresh_namespace())
+    lake = Lake(spark, scratch_dir)
     first = spark.createDataFrame([(1,), (2,)], "x int")
     lake.replace_atomically(first, "inter", "t")
     old = _local(lake.location("inter", "t"))
@@ -21,7 +21,7 @@ def test_replace_keeps_the_previous_folder_and_switches_readers(spark, scratch_d
 
 
 def test_append_after_replace_goes_to_the_current_folder(spark, scratch_dir):
-    lake = Lake(spark, scratch_dir, fresh_namespace())
+    lake = Lake(spark, scratch_dir)
     lake.replace_atomically(spark.createDataFrame([(1,)], "x int"), "raw", "t")
     lake.replace_atomically(spark.createDataFrame([(2,)], "x int"), "raw", "t")
     lake.append(spark.createDataFrame([(3,)], "x int"), "raw", "t")
@@ -37,3 +37,21 @@ def test_versioned_partitions_skip_replayed_batches(spark, scratch_dir):
     assert rows == [(1, 10), (2, 21)]
     only_two = table.read(spark.createDataFrame([(2,)], "d int"))
     assert [(r["day"], r["n"]) for r in only_two.collect()] == [(2, 21)]
+
+
+def test_tables_outlive_the_session_and_mix_all_kinds_of_writes(spark, scratch_dir):
+    lake = Lake(spark, scratch_dir)
+    lake.append(spark.createDataFrame([(1,)], "x int"), "raw", "t", load="a#0")
+    lake.replace_atomically(lake.read("raw", "t").distinct(), "raw", "t")
+    later = Lake(spark.newSession(), scratch_dir)
+    assert later.exists("raw", "t")
+    later.append(spark.createDataFrame([(2,)], "x int"), "raw", "t", load="a#1")
+    later.append(spark.createDataFrame([(2,)], "x int"), "raw", "t", load="a#1")
+    assert sorted(r[0] for r in lake.read("raw", "t").collect()) == [1, 2]
+
+
+def test_an_emptied_partition_loses_its_old_rows(spark, scratch_dir):
+    table = PartitionedVersionedTable(spark, f"{scratch_dir}/v", "day", "int")
+    table.commit(spark.createDataFrame([(1, 10)], "day int, n int"), 0)
+    table.commit(spark.createDataFrame([(2, 10)], "day int, n int"), 1, emptied=spark.createDataFrame([(1,)], "day int"))
+    assert [(r["day"], r["n"]) for r in table.read().collect()] == [(2, 10)]

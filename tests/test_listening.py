@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from oracle import assert_same_rows
-from playlake.lake import Lake, fresh_namespace
+from playlake.lake import Lake
 from playlake.operators.sessions import sessionize
 from playlake.plans import listening
 from playlake.schemas import PLAYS
@@ -58,7 +58,7 @@ def test_sessions_stitch_across_hours_and_keep_exact_gap(spark):
 
 
 def test_clean_play_table_is_idempotent(spark, sf001, scratch_dir):
-    lake = Lake(spark, scratch_dir, fresh_namespace())
+    lake = Lake(spark, scratch_dir)
     plays = listening._plays(spark, sf001)
     first = listening.write_clean_plays(lake, plays)
     n = first.count()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import types as T
 
 from oracle import assert_same_rows
-from playlake.lake import Lake, fresh_namespace
+from playlake.lake import Lake
 from playlake.plans import models
 from playlake.schemas import AUDIO_FEATURES, TOP_TRACKS
 
@@ -84,7 +84,7 @@ def test_profile_does_not_depend_on_partitioning(spark):
 
 def test_profile_table_is_replaced_each_run(spark, scratch_dir):
     tracks, features = golden_inputs(spark)
-    lake = Lake(spark, scratch_dir, fresh_namespace())
+    lake = Lake(spark, scratch_dir)
     first = models.build_snapshot_profile(lake, tracks, features)
     assert first.count() == 3
     second = models.build_snapshot_profile(lake, tracks.where("loaded_at < '2025-05-07'"), features)

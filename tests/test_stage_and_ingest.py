@@ -58,10 +58,10 @@ def test_number_drift_nulls_only_the_field(spark):
 
 
 def test_quarantine_routing_splits_every_row(spark, odd, scratch_dir):
-    from playlake.lake import Lake, fresh_namespace
+    from playlake.lake import Lake
     from playlake.sources.tables import read_table
 
-    lake = Lake(spark, scratch_dir, fresh_namespace())
+    lake = Lake(spark, scratch_dir)
     staged = read_table(spark, odd, "staged_top_tracks")
     out = stage.route_stage_rows(lake, staged)
     bad, good = out["quarantine"].count(), out["top_tracks"].count()
