@@ -70,11 +70,14 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"member": [_member(row) for row in batch.itertuples(index=False)]})
 
 
-def plan_records(pages: DataFrame, id_col: str, url_col: str, html_col: str, least_bytes: int) -> DataFrame:
+def plan_records(
+    pages: DataFrame, id_col: str, url_col: str, html_col: str, least_bytes: int, most_broadcast: int = 200_000
+) -> DataFrame:
     """``page, url, html, revisit, refers_to``: of pages with equal content of
     at least ``least_bytes`` bytes, the one with the largest id is stored and
     the others refer to it.  Null ids come last; where rows repeat the largest
-    id, the first of them by address is stored."""
+    id, the first of them by address is stored.  Contents with copies are
+    broadcast up to ``most_broadcast`` of them, and joined by shuffle beyond."""
     rows = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     content = F.coalesce("html", F.lit(""))
     # Small pages are never compared, so each gets a place of its own.
@@ -82,7 +85,10 @@ def plan_records(pages: DataFrame, id_col: str, url_col: str, html_col: str, lea
     rows = rows.withColumn("digest", digest)
     shared = rows.where(F.col("digest").isNotNull()).groupBy(F.col("digest").alias("shared")).agg(
         F.max("page").alias("refers_to"), F.count(F.lit(1)).alias("copies")
-    ).where(F.col("copies") > 1)
+    ).where(F.col("copies") > 1).checkpoint()
+    if shared.count() <= most_broadcast:
+        # Then no page has to move to find out whether it has copies.
+        shared = F.broadcast(shared)
     again = F.row_number().over(Window.partitionBy("digest", "page", "shared").orderBy("url")) > 1
     joined = rows.join(shared, F.col("digest") == F.col("shared"), "left")
     # Only rows that share their content can be revisits; the rest skip the numbering.
