@@ -92,7 +92,7 @@ def mix(
     share: float = 1.5,
     max_repeat: int = 2,
     block_words: int = 32,
-    shard_docs: int = 20_000,
+    shard_docs: int = 2_000,
     seed: int = 17,
 ) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``taken``.
