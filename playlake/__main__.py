@@ -20,6 +20,7 @@ from playlake.plans import (
     building_blocks,
     charts,
     features,
+    histories,
     increments,
     ingest,
     jobs,
@@ -31,7 +32,7 @@ from playlake.plans import (
     standin,
 )
 
-MODULES = [models, increments, ingest, stage, features, listening, charts, sketches, learning, jobs, building_blocks, standin]
+MODULES = [models, increments, ingest, stage, features, listening, charts, sketches, learning, histories, jobs, building_blocks, standin]
 
 
 def available_jobs() -> dict[str, object]:

@@ -32,7 +32,7 @@ def _box_dist(point: Sequence[Column], lo: Sequence[Column], hi: Sequence[Column
     return F.sqrt(sum(parts, F.lit(0.0)))
 
 
-# Levels between checkpoints while building and descending the tree.
+# Levels between checkpoints while descending the tree.
 CHECKPOINT_EVERY = 3
 
 
@@ -41,7 +41,9 @@ def build_leaves(points: DataFrame, dims: Sequence[str], leaf_size: int) -> tupl
     ``_node`` (leaf id), the node boxes of every level, and the depth.
 
     Each node splits at the approximate median of its widest dimension, so
-    boxes stay compact even where tracks cluster.
+    boxes stay compact even where tracks cluster.  Points that tie at the
+    median are dealt to both sides by a hash, as many as each side lacks, so
+    every split halves its node however often a value repeats.
     """
     n = points.count()
     depth = max(0, math.ceil(math.log2(max(1, n) / leaf_size)))
@@ -56,13 +58,18 @@ def build_leaves(points: DataFrame, dims: Sequence[str], leaf_size: int) -> tupl
         split_dim = spreads.select("_node", widest.alias("_d"))
         with_dim = current.join(split_dim, on="_node").withColumn("_v", F.element_at(vec, F.col("_d")))
         medians = with_dim.groupBy("_node").agg(F.percentile_approx("_v", 0.5, 1000).alias("_m"))
+        placed = with_dim.join(medians, on="_node")
+        below, tied = F.count_if(F.col("_v") < F.col("_m")), F.count_if(F.col("_v") == F.col("_m"))
+        shares = placed.groupBy("_node").agg(((F.count(F.lit(1)) / 2 - below) / F.nullif(tied, F.lit(0))).alias("_s"))
+        draw = F.pmod(F.xxhash64(*points.columns, F.lit(level)), F.lit(1 << 20)) / (1 << 20)
+        right = (F.col("_v") > F.col("_m")) | ((F.col("_v") == F.col("_m")) & (draw >= F.col("_s")))
         current = (
-            with_dim.join(medians, on="_node")
-            .withColumn("_node", F.col("_node") * 2 + F.when(F.col("_v") > F.col("_m"), 1).otherwise(0))
-            .drop("_m", "_d", "_v")
+            placed.join(shares, on="_node")
+            .withColumn("_node", F.col("_node") * 2 + F.when(right, 1).otherwise(0))
+            .drop("_m", "_d", "_v", "_s")
         )
-        if (level + 1) % CHECKPOINT_EVERY == 0 or level + 1 == depth:
-            current = current.checkpoint()
+        # Each level reads the points several times; stored, they are computed once.
+        current = current.checkpoint()
     return current, _boxes(current, dims, depth), depth
 
 

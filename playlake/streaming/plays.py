@@ -123,7 +123,7 @@ def _null_safe_match(left: DataFrame, right: DataFrame) -> DataFrame:
     for c in PLAY_COLUMNS:
         term = left[c].eqNullSafe(right[c])
         cond = term if cond is None else cond & term
-    return left.join(right, on=cond & (left["play_date"] == right["play_date"]), how="left_anti")
+    return left.join(right, on=cond & left["play_date"].eqNullSafe(right["play_date"]), how="left_anti")
 
 
 def append_first_deliveries(spark: SparkSession, batch: DataFrame, clean_path: str) -> DataFrame:
@@ -139,8 +139,10 @@ def append_first_deliveries(spark: SparkSession, batch: DataFrame, clean_path: s
     except AnalysisException:
         stored = None
     if stored is not None:
-        dates = fresh.select("play_date").distinct()
-        fresh = _null_safe_match(fresh, stored.join(dates, on="play_date", how="left_semi"))
+        # A few dates per batch; as literals they keep the scan to their partitions.
+        dates = [day for (day,) in fresh.select("play_date").distinct().collect()]
+        known = F.col("play_date").isin([day for day in dates if day is not None])
+        fresh = _null_safe_match(fresh, stored.where(known | F.col("play_date").isNull() if None in dates else known))
     fresh = fresh.checkpoint()
     fresh.write.mode("append").partitionBy("play_date").parquet(clean_path)
     return fresh
@@ -186,9 +188,8 @@ def _session_window_update(
     if first_new is None:
         return
     from_day = (first_new - dt.timedelta(minutes=gap_minutes)).date()
-    stored = table.read()
+    stored = table.read(since=from_day)
     if stored is not None:
-        stored = stored.where(F.col("end_day") >= F.lit(from_day))
         affected = (
             stored.join(ranges, on="listener_id")
             .where((F.col("session_end") >= F.col("_lo") - gap) & (F.col("session_start") <= F.col("_hi") + gap))

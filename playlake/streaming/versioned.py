@@ -56,9 +56,14 @@ class PartitionedVersionedTable:
         commits = self._commits()
         return None if commits is None else commits.agg(F.max("version")).first()[0]
 
-    def read(self, parts: DataFrame | None = None) -> DataFrame | None:
+    def read(self, parts: DataFrame | None = None, since=None) -> DataFrame | None:
         """Current rows, optionally only of the partition values in ``parts``
-        (a one-column DataFrame of values)."""
+        (a one-column DataFrame of values) or from the value ``since`` on;
+        None where there are none.
+
+        The folders that hold them are named from the commit log, which has a
+        few rows per partition, so no other folder is listed or read.
+        """
         commits = self._commits()
         if commits is None:
             return None
@@ -66,14 +71,24 @@ class PartitionedVersionedTable:
         if parts is not None:
             wanted = parts.select(F.col(parts.columns[0]).alias("part")).distinct()
             latest = latest.join(wanted, on="part", how="left_semi")
-        keys = latest.select(F.col("_c.folder").alias("_folder"), F.col("part").alias(self.column))
-        data = self.spark.read.option("basePath", f"{self.path}/data").parquet(f"{self.path}/data")
-        data = data.withColumn("_folder", F.regexp_extract(F.col("_metadata.file_path"), r"/data/(v=[^/]+)/", 1))
-        return data.join(keys, on=["_folder", self.column], how="left_semi").drop("_folder", "v")
+        if since is not None:
+            latest = latest.where(F.col("part") >= F.lit(since))
+        held: dict[str, list] = {}
+        for part, folder in latest.select("part", "_c.folder").where("folder is not null").collect():
+            held.setdefault(folder, []).append(part)
+        if not held:
+            return None
+        data = f"{self.path}/data"
+        rows = self.spark.read.option("basePath", data).parquet(*[f"{data}/{folder}" for folder in sorted(held)])
+        current = F.lit(False)
+        for folder, values in sorted(held.items()):
+            current = current | ((F.col("v") == folder.removeprefix("v=")) & F.col(self.column).isin(values))
+        return rows.where(current).drop("v")
 
     def commit(self, df: DataFrame, version: int, emptied: DataFrame | None = None) -> bool:
         """Replace the partitions that ``df`` has rows of, and those listed in
-        ``emptied`` (a one-column DataFrame) even if none are left."""
+        ``emptied`` (a one-column DataFrame) even if none are left; those are
+        logged without a folder."""
         current = self.current_version()
         if current is not None and version <= current:
             return False
@@ -86,7 +101,7 @@ class PartitionedVersionedTable:
         )
         if emptied is not None:
             touched = touched.unionByName(emptied.select(
-                F.lit(int(version)).cast("bigint").alias("version"), F.lit(folder).alias("folder"),
+                F.lit(int(version)).cast("bigint").alias("version"), F.lit(None).cast("string").alias("folder"),
                 F.col(emptied.columns[0]).alias("part"),
             ))
         touched = touched.distinct()

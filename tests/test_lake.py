@@ -55,3 +55,14 @@ def test_an_emptied_partition_loses_its_old_rows(spark, scratch_dir):
     table.commit(spark.createDataFrame([(1, 10)], "day int, n int"), 0)
     table.commit(spark.createDataFrame([(2, 10)], "day int, n int"), 1, emptied=spark.createDataFrame([(1,)], "day int"))
     assert [(r["day"], r["n"]) for r in table.read().collect()] == [(2, 10)]
+
+
+def test_versioned_reads_name_only_the_folders_they_need(spark, scratch_dir):
+    table = PartitionedVersionedTable(spark, f"{scratch_dir}/v", "day", "int")
+    for version, day in enumerate((1, 2, 3, 2)):
+        table.commit(spark.createDataFrame([(day, version)], "day int, n int"), version)
+    late = table.read(since=2)
+    assert sorted((r["day"], r["n"]) for r in late.collect()) == [(2, 3), (3, 2)]
+    assert len(late.inputFiles()) == 2
+    table.commit(spark.createDataFrame([], "day int, n int"), 4, emptied=spark.createDataFrame([(1,)], "day int"))
+    assert table.read(spark.createDataFrame([(1,)], "day int")) is None

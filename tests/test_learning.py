@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duckdb_for
 from playlake.operators.graph import connected_components, star_edges
+from playlake.operators.neighbors import build_leaves
 from playlake.plans import learning
 from playlake.sources.tables import read_table
 
@@ -136,3 +137,16 @@ def test_recommendations_find_held_out_tracks_well_above_chance(spark, sf01):
     hit_rate = recs.join(held, ["listener_id", "track_id"]).count() / held.count()
     chance = 10 / plays.select("track_id").distinct().count()
     assert hit_rate > 3 * chance
+
+
+def test_points_that_share_a_value_still_split_into_small_leaves(spark):
+    rows = [(str(n), 1.0 if n % 5 < 3 else n / 2000.0, (n * 37 % 1000) / 1e6) for n in range(2000)]
+    points = spark.createDataFrame(rows, "id string, x double, y double")
+    leaves, _, _ = build_leaves(points, ["x", "y"], leaf_size=128)
+    assert leaves.groupBy("_node").count().agg({"count": "max"}).first()[0] <= 256
+
+
+def test_ids_are_numbered_without_gaps(spark):
+    ids = spark.range(1000).selectExpr("id * 7919 % 600 as k")
+    got = sorted((r["k"], r["n"]) for r in learning.numbered(ids, "n").collect())
+    assert len(got) == 600 and sorted(n for _, n in got) == list(range(600))
