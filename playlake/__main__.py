@@ -19,6 +19,7 @@ import sys
 from playlake.plans import (
     building_blocks,
     charts,
+    facts,
     features,
     histories,
     increments,
@@ -32,7 +33,7 @@ from playlake.plans import (
     standin,
 )
 
-MODULES = [models, increments, ingest, stage, features, listening, charts, sketches, learning, histories, jobs, building_blocks, standin]
+MODULES = [models, increments, ingest, stage, features, facts, listening, charts, sketches, learning, histories, jobs, building_blocks, standin]
 
 
 def available_jobs() -> dict[str, object]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.functions.calendar import ntz_literal
 from playlake.lake import Lake
 from playlake.operators import features as feat
 from playlake.operators import incremental
@@ -441,3 +442,52 @@ select request_id, track_id, requested_at, http_status, error from r
 where request_id not in (select request_id from parsed)
 """
 )
+
+
+# ---------------------------------------------------------------- gaps behind the mark
+
+def feature_repairs(tracks: DataFrame, features: DataFrame, lookups: DataFrame, csv_rows: DataFrame) -> DataFrame:
+    """Feature rows for tracks that the mark has passed over, with ``source``.
+
+    A gap is a track loaded at or before the mark without any feature row.
+    It takes its latest successful lookup (``api``), else its row of the
+    fallback file if all rows there agree (``csv``).  Rows carry the track's
+    newest ``loaded_at`` behind the mark, so appending them never moves it.
+    """
+    mark = incremental.read_mark(features)
+    behind = F.lit(False) if mark is None else F.col("loaded_at") <= ntz_literal(mark)
+    passed = tracks.where(F.col("track_id").isNotNull() & behind).groupBy("track_id").agg(F.max("loaded_at").alias("loaded_at"))
+    gaps = passed.join(features.select("track_id"), on="track_id", how="left_anti")
+    values = F.struct(*FEATURE_COLUMNS)
+    api = feat.latest_lookup_per_track(feat.parsed_lookups(lookups)).select("track_id", values.alias("api"))
+    agreed = typed_csv(csv_rows).distinct().groupBy("track_id").agg(
+        F.count(F.lit(1)).alias("versions"), F.first(values).alias("csv")
+    ).where(F.col("versions") == 1)
+    filled = gaps.join(api, on="track_id", how="left").join(agreed, on="track_id", how="left")
+    return (
+        filled.withColumn("source", F.when(F.col("api").isNotNull(), "api").when(F.col("csv").isNotNull(), "csv"))
+        .where(F.col("source").isNotNull())
+        .withColumn("found", F.coalesce("api", "csv"))
+        .select("track_id", "found.*", "loaded_at", "source")
+    )
+
+
+REPAIR_MISSING_FEATURES_SQL = (
+    "with parsed as (" + PARSED_FEATURE_LOOKUPS_SQL + """),
+api as (
+  select * from parsed qualify row_number() over (partition by track_id order by requested_at desc, request_id desc) = 1
+), typed as (select distinct * from (""" + TYPED_CSV_SQL + """)),
+csv as (select * from typed qualify count(*) over (partition by track_id) = 1),
+gaps as (
+  select track_id, max(loaded_at) as loaded_at from top_tracks
+  where loaded_at <= (select max(loaded_at) from audio_features)
+    and track_id not in (select track_id from audio_features where track_id is not null)
+  group by 1
+)
+select g.track_id, """
+    + ", ".join(f"case when a.track_id is not null then a.{c} else c.{c} end as {c}" for c in FEATURE_COLUMNS)
+    + """, g.loaded_at, case when a.track_id is not null then 'api' else 'csv' end as source
+from gaps g left join api a on a.track_id = g.track_id left join csv c on c.track_id = g.track_id
+where a.track_id is not null or c.track_id is not null
+"""
+)

@@ -96,6 +96,22 @@ def enrich_features_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_feature_repair(
+    lake: Lake, tracks: DataFrame, lookups: DataFrame, csv_rows: DataFrame, features_history: DataFrame
+) -> DataFrame:
+    """Append feature rows for the tracks that the mark has passed over to the
+    lake's raw feature table; returns them with their source."""
+    rows = feature_plans.feature_repairs(tracks, _all_features(lake, features_history), lookups, csv_rows).checkpoint()
+    lake.append(rows.drop("source"), "raw", "audio_features")
+    return rows
+
+
+def repair_missing_features(spark: SparkSession, root: str) -> DataFrame:
+    """The repair job in a fresh workspace; returns the appended rows."""
+    tables = ("top_tracks", "feature_responses", "feature_csv", "audio_features")
+    return run_feature_repair(_fresh_lake(spark, "repair"), *[read_table(spark, root, t) for t in tables])
+
+
 def _fresh_lake(spark: SparkSession, name: str) -> Lake:
     return Lake(spark, new_workspace(spark, name))
 
