@@ -12,13 +12,17 @@ rewritten; rows added by this and earlier runs live in the run's lake.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playlake.functions.calendar import ntz_literal
 from playlake.lake import Lake
 from playlake.plans import charts, ingest, models
 from playlake.plans import features as feature_plans
 from playlake.plans import stage as stage_plans
-from playlake.schemas import AUDIO_FEATURES, TOP_TRACKS
+from playlake.schemas import AUDIO_FEATURES, FEATURE_COLUMNS, TOP_TRACKS
 from playlake.session import new_workspace
 from playlake.sources.tables import read_table
 
@@ -154,3 +158,52 @@ def quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     lake = _fresh_lake(spark, "quarantine")
     out = stage_plans.route_stage_rows(lake, read_table(spark, root, "staged_top_tracks"))
     return out["quarantine"].select("file_path", "listener_id", "track_id", "popularity", "reason")
+
+
+# ---------------------------------------------------------------- catching up
+
+CATCH_UP_RUNS = ("2024-11-15 00:00:00", "2024-12-01 00:00:00", "2024-12-16 00:00:00", "2025-01-01 00:00:00")
+
+
+def catch_up(
+    spark: SparkSession, lake: Lake, stage_root: str, responses: DataFrame, lookups: DataFrame, run_times: Sequence[str]
+) -> DataFrame:
+    """Replay recorded history as one run per time, oldest first.
+
+    Each run sees what was fetched before its time: it loads new responses,
+    enriches the snapshots past the mark that the last run left and replaces
+    the stored profile, which is returned.  Repeating a run adds nothing.
+    """
+    no_history = spark.createDataFrame([], AUDIO_FEATURES)
+    for run_time in sorted(run_times):
+        known = F.col("requested_at") < ntz_literal(run_time)
+        tracks = ingest.run_ingest(spark, responses.where(known), lake, stage_root)["top_tracks"]
+        run_enrichment_job(spark, lake, tracks, lookups.where(known), no_history)
+        profile = models.build_snapshot_profile(lake, tracks, lake.read("raw", "audio_features"))
+    return profile
+
+
+def catch_up_runs(spark: SparkSession, root: str, run_times: Sequence[str] = CATCH_UP_RUNS) -> DataFrame:
+    """The snapshot profile after replaying the recorded fetches in successive runs."""
+    workspace = new_workspace(spark, "catch-up")
+    responses, lookups = read_table(spark, root, "top_track_responses"), read_table(spark, root, "feature_responses")
+    return catch_up(spark, Lake(spark, f"{workspace}/lake"), f"{workspace}/stage", responses, lookups, run_times)
+
+
+_FEATURES = ", ".join(FEATURE_COLUMNS)
+
+CATCH_UP_RUNS_SQL = (
+    "with items as (" + ingest.INGEST_TOP_TRACKS_SQL + "), parsed as (" + feature_plans.PARSED_FEATURE_LOOKUPS_SQL + f"""),
+run_0 as (select track_id, {_FEATURES}, loaded_at from audio_features where false)"""
+    + "".join(f""",
+run_{k} as materialized (
+  select * from run_{k - 1} union all
+  select track_id, {_FEATURES}, loaded_at
+  from (select distinct track_id, loaded_at from items where loaded_at < timestamp '{at}'
+        and loaded_at > coalesce((select max(loaded_at) from run_{k - 1}), timestamp '0001-01-01')) pending
+  join (select * from parsed where requested_at < timestamp '{at}'
+        qualify row_number() over (partition by track_id order by requested_at desc, request_id desc) = 1) latest using (track_id)
+)""" for k, at in enumerate(CATCH_UP_RUNS, 1))
+    + models.SNAPSHOT_AUDIO_PROFILE_SQL.replace("from top_tracks t", f"from (select * from items where loaded_at < timestamp '{CATCH_UP_RUNS[-1]}') t")
+    .replace("join audio_features f", f"join run_{len(CATCH_UP_RUNS)} f")
+)

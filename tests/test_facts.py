@@ -10,6 +10,7 @@ CASES = [
     (facts.play_facts, facts.PLAY_FACTS_SQL),
     (facts.track_catalogue, facts.TRACK_CATALOGUE_SQL),
     (jobs.repair_missing_features, features.REPAIR_MISSING_FEATURES_SQL),
+    (jobs.catch_up_runs, jobs.CATCH_UP_RUNS_SQL),
 ]
 
 
@@ -33,3 +34,14 @@ def test_second_repair_adds_nothing(spark, sf01, scratch_dir):
     lake = Lake(spark, scratch_dir)
     assert jobs.run_feature_repair(lake, *tables).count() > 0
     assert jobs.run_feature_repair(lake, *tables).count() == 0
+
+
+def test_repeated_catch_up_adds_nothing(spark, sf001, scratch_dir):
+    lake = Lake(spark, f"{scratch_dir}/lake")
+    tables = [read_table(spark, sf001, t) for t in ("top_track_responses", "feature_responses")]
+
+    def stored() -> list[int]:
+        jobs.catch_up(spark, lake, f"{scratch_dir}/stage", *tables, jobs.CATCH_UP_RUNS[-2:])
+        return [lake.read("raw", name).count() for name in ("top_tracks", "audio_features")]
+
+    assert stored() == stored()
