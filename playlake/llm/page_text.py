@@ -1,8 +1,8 @@
 """The main text of web pages by composite text density.
 
 A page is parsed to a tree.  Parts that are never main text (menus, forms,
-scripts, adverts, ...) are cut off by tag, role and class.  Every remaining
-node has a density: characters per tag, lowered where many of them belong to
+scripts, adverts, ...) are cut off by tag, role and class; forms and classes
+only where they do not enclose the article itself.  Every remaining node has a density: characters per tag, lowered where many of them belong to
 links.  Tags inside a line of text, like bold or links, do not count as
 nodes of their own.  The node whose children's densities sum highest holds
 the main text; nodes beside its path from the body join in when their density
@@ -36,8 +36,10 @@ CUT_NAMES = set(
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
     "related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# What a head may hold; anything else begins the body.
+HEAD_TAGS = set("base link meta noscript script style template title".split())
 BLOCKS = set(
-    "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header "
+    "address article blockquote body center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 header "
     "hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
@@ -51,27 +53,39 @@ NEARLY = 0.25
 NAME_PARTS = re.compile(r"[A-Za-z]+")
 
 
+UNSURE, NAMED = 1, 2
+
+
 class Node:
-    """An element: ``parts`` holds its child elements and texts in order."""
+    """An element: ``parts`` holds its child elements and texts in order.
 
-    __slots__ = ("tag", "cut", "parts", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    ``doubt`` is set on cut elements that may still hold the article:
+    ``NAMED`` if a whole class or id says boilerplate, else ``UNSURE``.
+    """
 
-    def __init__(self, tag: str, cut: bool = False):
-        self.tag, self.cut, self.parts = tag, cut, []
+    __slots__ = ("tag", "cut", "doubt", "parts", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+
+    def __init__(self, tag: str, cut: bool = False, doubt: int = 0):
+        self.tag, self.cut, self.doubt, self.parts = tag, cut, doubt, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
 
 
-def _is_cut(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) -> bool:
-    if tag in CUT_TAGS or (tag == "header" and not inside_article):
-        return True
+def _cut(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) -> tuple[bool, int]:
+    """Whether an element is cut, and the doubt about it."""
+    if tag in CUT_TAGS and tag != "form" or (tag == "header" and not inside_article):
+        return True, 0
+    doubt = UNSURE if tag == "form" else 0
     for name, value in attrs:
         if name in ("class", "id") and value and tag not in ("html", "body", "main"):
             if any(part.lower() in CUT_NAMES for part in NAME_PARTS.findall(value)):
-                return True
+                whole = any(part.lower() in CUT_NAMES for part in value.split())
+                doubt = max(doubt, NAMED if whole else UNSURE)
+        elif name == "role" and value and value.lower() == "form":
+            doubt = max(doubt, UNSURE)
         elif name == "role" and value and value.lower() in CUT_ROLES or name == "hidden":
-            return True
-    return False
+            return True, 0
+    return doubt > 0, doubt
 
 
 class _Tree(HTMLParser):
@@ -81,13 +95,17 @@ class _Tree(HTMLParser):
         self.open = [self.root]
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body":
+            self._close({"head"}, {"template"})
         if tag in ("html", "body"):
             return
+        if self.open[-1].tag == "head" and tag not in HEAD_TAGS:
+            self.open.pop()
         ended = {"p"} if tag in BLOCKS else set()
         self._close(ended, {"article", "section", "div", "td", "li", "blockquote", "button"})
         self._close(ENDS.get(tag, set()), SCOPES.get(tag, set()))
         inside = any(n.tag in ("article", "main") for n in self.open)
-        node = Node(tag, _is_cut(tag, attrs, inside))
+        node = Node(tag, *_cut(tag, attrs, inside))
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -107,6 +125,8 @@ class _Tree(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         self.open[-1].parts.append(data)
 
     def _close(self, names: set[str], scope: set[str]) -> None:
@@ -118,6 +138,44 @@ class _Tree(HTMLParser):
                 return
 
 
+def _spare_article(root: Node) -> None:
+    """Undo the cut of doubtful elements that hold the article.
+
+    The article is the longest ``article`` element, inside ``main`` if there
+    is one, and under as few elements as can be whose whole name says
+    boilerplate: comments and related stories are often marked up as articles
+    too.  Unless so named, an element with most of the page's text outside
+    links holds it as well.
+    """
+    order, stack = [], [(root, None, False, False, 0)]
+    above, plain = {}, {}
+    mains, articles = [], []
+    while stack:
+        node, parent, in_link, in_main, named = stack.pop()
+        in_link, in_main, named = in_link or node.tag == "a", in_main or node.tag == "main", named + (node.doubt == NAMED)
+        above[id(node)] = parent
+        plain[id(node)] = 0 if in_link else sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
+        order.append(node)
+        if node.tag == "main":
+            mains.append(node)
+        elif node.tag == "article":
+            articles.append((in_main, -named, node))
+        stack.extend((p, node, in_link, in_main, named) for p in node.parts if isinstance(p, Node) and (p.doubt or not p.cut))
+    if not any(n.doubt for n in order):
+        return
+    for node in reversed(order[1:]):
+        plain[id(above[id(node)])] += plain[id(node)]
+    holders = [n for n in mains if plain[id(n)]]
+    articles = [a for a in articles if plain[id(a[2])]]
+    if articles:
+        holders.append(max(articles, key=lambda a: (a[0], a[1], plain[id(a[2])]))[2])
+    holders += [n for n in order if n.doubt == UNSURE and 2 * plain[id(n)] > plain[id(root)]]
+    for node in holders:
+        while node is not None:
+            node.cut = node.cut and not node.doubt
+            node = above[id(node)]
+
+
 def _measure(root: Node) -> list[Node]:
     """Fill in the counts bottom-up; returns all nodes that are not cut,
     parents first."""
@@ -183,6 +241,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _spare_article(tree.root)
     chosen, above = _chosen(tree.root, _measure(tree.root))
     blocks: list[list[str]] = [[]]
     # Texts and block borders in page order, without recursion for deep pages.

@@ -33,3 +33,20 @@ def test_empty_broken_and_deep_pages():
     assert main_text("just text") == "just text"
     assert main_text("<div>" * 5000 + "deep" + "</div>" * 5000) == "deep"
     assert main_text("<article><p>open <i>ended") == "open ended"
+
+
+def test_a_head_without_end_tag_ends_where_the_body_begins():
+    body = f"<article><p>{LONG}</p></article>"
+    for start in ("<body>", "", "<noscript><img src=x></noscript>", "<noscript><p>Off<body>"):
+        assert main_text(f"<!doctype html><html><head><meta charset=utf-8><title>T</title>{start}{body}") == LONG.strip()
+    assert main_text("<head><title>T</title>bare text") == "bare text"
+
+
+def test_forms_and_named_wrappers_around_the_article_stay():
+    form = "<form id='aspnetForm'><input type=hidden><div class='menu'>Menu</div><div><h1>A</h1><p>{0}</p><p>{0}</p></div></form>"
+    assert main_text(page(form.format(LONG))) == f"A\n{LONG.strip()}\n{LONG.strip()}"
+    comments = f"<div id='comments'><article class='comment'><p>I disagree. {LONG * 3}</p></article></div>"
+    related = "<div class='related'><article><p>Another story in a few words.</p></article></div>"
+    for wrap in ("<div class='content-sidebar-wrap'>{}</div>", "<div class='sidebar'><main>{}</main></div>", "{}"):
+        html = page(wrap.format(f"<article class='post has-comments'><p>{LONG}</p></article>{comments}{related}"))
+        assert main_text(html) == LONG.strip(), wrap
