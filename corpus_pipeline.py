@@ -1,8 +1,8 @@
 """From raw documents to a training mix, stage by stage.
 
 Every stage takes the documents that the one before it kept, and the folder
-with the tables it needs besides.  The last one adds how many words of each
-document the mix takes.
+with the tables it needs besides.  The last one gives the training texts: a
+row for every copy of a document that the mix takes, whole or in part.
 """
 
 from __future__ import annotations
@@ -47,9 +47,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, with ``taken``: how many words of each."""
+    """The texts of the mix: ``copy`` numbers the copies of a document from 1,
+    ``taken`` counts the words of each."""
     ensure_checkpoint_dir(spark)
-    return mixing.mix(docs).where(F.col("taken") > 0)
+    n_chars = F.when(F.col("taken") < F.col("size"), F.length("text")).otherwise(F.col("n_chars"))
+    return mixing.dealt_texts(mixing.mix(docs)).withColumn("n_chars", n_chars.cast("long"))
 
 
 STAGES = [

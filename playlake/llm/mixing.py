@@ -159,7 +159,8 @@ def mix(
 
 
 def dealt_texts(mixed: DataFrame, text_col: str = "text") -> DataFrame:
-    """One row per copy that the mix takes; ``copy`` counts from 1.
+    """One row per copy that the mix takes; ``copy`` counts from 1 and
+    ``taken`` becomes the words of that copy.
 
     Whole copies keep their text; a copy taken in part ends after its share
     of words, joined by single spaces.
@@ -169,4 +170,7 @@ def dealt_texts(mixed: DataFrame, text_col: str = "text") -> DataFrame:
     )
     left = (F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
     cut = F.array_join(F.slice(words(F.col(text_col)), F.lit(1), F.greatest(left, F.lit(1))), " ")
-    return copies.withColumn(text_col, F.when(left >= F.col("size"), F.col(text_col)).otherwise(cut))
+    return copies.withColumns({
+        text_col: F.when(left >= F.col("size"), F.col(text_col)).otherwise(cut),
+        "taken": F.least(left, F.col("size")).cast("long"),
+    })
