@@ -5,13 +5,14 @@ The centre and scatter of each group come from the minimum covariance
 determinant: starting from the coordinate-wise median, the share of documents
 nearest to the centre is kept, mean and covariance are taken over those
 alone, and this repeats while the determinant of the covariance falls.
-Documents whose Mahalanobis distance from that centre is too large are
-rejected.  Everything is built-in SQL functions; a group is only ever
+Documents whose Mahalanobis distance from that centre is beyond a quantile of
+the chi-square distribution are rejected.  Everything is built-in SQL functions; a group is only ever
 summed, never gathered.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,8 @@ from playlake.llm.columns import bind, words
 
 SYMBOLS = r"[^#*$%&|<>]+"
 # Transformed statistics that make up a document's vector, and the least
-# spread each can have; without it a statistic that is zero almost everywhere
-# would make the covariance singular.
+# spread each can have: about what chance gives in short texts.  Without it a
+# statistic that is zero almost everywhere would make the covariance singular.
 FLOORS = {"word_length": 0.06, "symbols": 0.06, "dup_lines": 0.12, "repeats": 0.12}
 AXES = list(FLOORS)
 PAIRS = list(combinations_with_replacement(range(len(AXES)), 2))
@@ -67,17 +68,31 @@ def text_statistics(text: Column) -> Column:
 
 
 def _vector(word_length: Column) -> dict[str, Column]:
-    """Transformed statistics.  Shares are measured against some words more
-    than the document has, so that a few words in a short text weigh little."""
+    """Transformed statistics.  Each is taken as if the document had 20 usual
+    words (8 lines) more.  The mean word length of n words varies by about
+    0.5 / sqrt(n); with them that stays below 0.06 for every n.  Repeated
+    words come 9 or more at a time, so 60 words go with those: one line that
+    stands twice does not condemn a short text."""
     share = lambda count, of: F.asin(F.sqrt(F.least(F.col(count) / of, F.lit(1.0))))
     return {
-        "word_length": F.log((F.col("word_chars") + 200 * word_length) / ((F.col("n_words") + 200) * word_length)),
-        "symbols": share("n_symbols", F.col("word_chars") + 300),
-        "dup_lines": share("n_dup_lines", F.col("n_words") / 10 + 20),
+        "word_length": F.log((F.col("word_chars") + 20 * word_length) / ((F.col("n_words") + 20) * word_length)),
+        "symbols": share("n_symbols", F.col("word_chars") + 20 * word_length),
+        "dup_lines": share("n_dup_lines", F.col("n_words") / 10 + 8),
         "repeats": share("n_repeat_words", F.col("n_words") + 60),
     }
 
 
+def _chi_square(x: float, degrees: int) -> float:
+    """Share of the chi-square distribution below ``x``; even degrees only."""
+    return 1 - math.exp(-x / 2) * sum((x / 2) ** k / math.factorial(k) for k in range(degrees // 2))
+
+
+def _chi_square_quantile(share: float, degrees: int) -> float:
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if _chi_square(middle, degrees) < share else (low, middle)
+    return high
 
 
 def _with_factors(groups: DataFrame) -> DataFrame:
@@ -101,14 +116,21 @@ def _squared_distance() -> Column:
     return sum((z * z for z in solved), F.lit(0.0))
 
 
-def _scatter(rows: DataFrame) -> DataFrame:
-    """Mean ``m_i`` and covariance ``cov_ij`` of each group, floors added."""
+def _scatter(rows: DataFrame, core: float) -> DataFrame:
+    """Mean ``m_i`` and covariance ``cov_ij`` of each group.
+
+    The nearest ``core`` share of normal data spreads less than all of it;
+    the covariance is scaled up by that ratio, and no variance is below its
+    floor.
+    """
+    n = len(AXES)
+    scale = core / _chi_square(_chi_square_quantile(core, n), n + 2)
     sums = [F.avg(axis).alias(f"m_{i}") for i, axis in enumerate(AXES)]
     sums += [F.covar_pop(AXES[i], AXES[j]).alias(f"c_{i}{j}") for i, j in PAIRS]
-    floor = lambda i, j: F.lit(FLOORS[AXES[i]] ** 2 if i == j else 0.0)
+    whole = lambda i, j: F.greatest(scale * F.col(f"c_{i}{j}"), F.lit(FLOORS[AXES[i]] ** 2 if i == j else -math.inf))
     means = rows.groupBy("lang", "source").agg(*sums)
-    return _with_factors(means.select("lang", "source", *[f"m_{i}" for i in range(len(AXES))],
-                                      *[(F.col(f"c_{i}{j}") + floor(i, j)).alias(f"cov_{i}{j}") for i, j in PAIRS]))
+    return _with_factors(means.select("lang", "source", *[f"m_{i}" for i in range(n)],
+                                      *[whole(i, j).alias(f"cov_{i}{j}") for i, j in PAIRS]))
 
 
 def _of_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -132,7 +154,7 @@ def minimum_covariance(rows: DataFrame, core: float = 0.75, tolerance: float = 0
         near = _of_group(rows, best).withColumn("d2", _squared_distance())
         limits = near.groupBy("lang", "source").agg(F.percentile_approx("d2", core, 1000).alias("limit"))
         kept = _of_group(near.select("lang", "source", *AXES, "d2"), limits).where(F.col("d2") <= F.col("limit"))
-        stepped = _scatter(kept)
+        stepped = _scatter(kept, core)
         old = best.select("lang", "source", F.col("log_det").alias("old_det"))
         stepped = _of_group(stepped, old).checkpoint()
         falls = F.col("log_det") < F.col("old_det") - tolerance
@@ -149,14 +171,14 @@ def judge(
     text_col: str = "text",
     lang_col: str = "lang",
     source_col: str = "source",
-    most_distance: float = 6.0,
+    confidence: float = 0.999,
 ) -> DataFrame:
     """Statistics and verdict of each row of ``docs``.
 
     ``base_failed``: fewer than 20 words, or over 30% of the words in
-    repeated runs.  ``kept``: neither that nor more than ``most_distance``
-    from the centre of the documents of its language and source that pass the
-    fixed limits.  Null languages and sources form groups of their own; a
+    repeated runs.  ``kept``: neither that nor farther from the centre of the
+    documents of its language and source that pass the fixed limits than the
+    share ``confidence`` of normal data would be.  Null languages and sources form groups of their own; a
     group's only document is its centre and stays.
     """
     counted = docs.select(
@@ -172,6 +194,7 @@ def judge(
     usual = F.greatest("usual_length", F.lit(1.0))
     rows = _of_group(counted, lengths).withColumns(_vector(usual)).drop("usual_length").checkpoint()
     centres = minimum_covariance(rows.where(~F.col("base_failed")))
+    most_distance = math.sqrt(_chi_square_quantile(confidence, len(AXES)))
     judged = _of_group(rows, centres).withColumn("distance", F.sqrt(_squared_distance()))
     return judged.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
