@@ -3,11 +3,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.llm import (
     decontamination,
+    jaccard_join,
     mixing,
     near_duplicates,
     page_text,
@@ -15,6 +18,7 @@ from playlake.llm import (
     quality,
     sanitise,
     secrets,
+    token_alignment,
     toxicity,
     warc,
 )
@@ -117,3 +121,20 @@ def archived_pages(spark: SparkSession, tables_root: str) -> DataFrame:
         page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page_of(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def similar_documents(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The group of documents with nearly the same three-word shingles that
+    each document belongs to."""
+    ensure_checkpoint_dir(spark)
+    return jaccard_join.similar_text_groups(read_table(spark, tables_root, "documents"), shingle=3, percent=90)
+
+
+def token_links(spark: SparkSession, tables_root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer meet in
+    every document; their files are in ``TOKENIZER_DIR`` unless said otherwise."""
+    ensure_checkpoint_dir(spark)
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    documents = read_table(spark, tables_root, "documents")
+    aligned, _ = token_alignment.align_tokens(documents, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return aligned
