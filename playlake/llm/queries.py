@@ -136,5 +136,5 @@ def token_links(spark: SparkSession, tables_root: str, tokenizer_dir: str | None
     ensure_checkpoint_dir(spark)
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     documents = read_table(spark, tables_root, "documents")
-    aligned, _ = token_alignment.align_tokens(documents, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    aligned, _ = token_alignment.align_tokens(documents, f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model")
     return aligned

@@ -12,9 +12,9 @@ more carries these counts back to the documents.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 import sys
+from base64 import b64decode
 from collections.abc import Iterator
 from itertools import chain, pairwise
 
@@ -30,9 +30,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A piece ends before white space that follows a word.  Neither tokenizer has
 # tokens across such a place, so pieces are tokenized once, not at every use.
 PIECE = re.compile(r"\s*\S+(?:[^\S \n\t]\s*\S*)*|\s+")
+# How byte-level vocabularies of this kind split a text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ACROSS = re.compile(r"\S[ \n\t]")
 BLOCK_DOCS = 1 << 16
-BLOCK_PIECES = 4_000_000
+BLOCK_PIECES = 2_000_000
+KNOWN_PIECES = 1_000_000
 GROUP_CHARS = 2_000_000
 # Bytes of a full bitmap; with more places than half of that, it is the shorter form.
 BITMAP = BLOCK_DOCS // 8
@@ -44,37 +47,38 @@ SPARK_FIELDS = ("block long, place int, id {}, n_a long, n_b long, n_groups long
                 "a int, b int, plane int, docs binary")
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letter that byte-level vocabularies write for each byte."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    other = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(other)}
-
-
 class Aligner:
     """Tokenizes pieces of text with both tokenizers and remembers the result.
 
     ``index`` numbers the pieces seen; at a piece's number, ``sizes`` holds its
-    tokens of both kinds and its links (all zero if they do not give its bytes
-    back, see ``broken``), ``groups`` its groups as text, and ``links`` from
-    ``first`` on its linked ids.
+    tokens of both kinds and its links, ``groups`` its groups as text, and
+    ``broken`` whether the tokens fail to give its bytes back.  ``links`` has
+    the linked ids of all pieces in turn.
     """
 
-    def __init__(self, byte_level_file: str, sentencepiece_file: str):
+    def __init__(self, rank_file: str, sentencepiece_file: str):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_file(byte_level_file)
-        self.a.encode_special_tokens = True
+        with open(rank_file, "rb") as lines:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.a = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_file=sentencepiece_file)
-        letters = _byte_letters()
-        self.a_bytes = {i: bytes(letters[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items()
-                        if all(c in letters for c in t)}
-        names = [self.b.id_to_piece(i).replace("▁", " ") for i in range(len(self.b))]
-        if any(ACROSS.search(n) for n in names):
+        pieces = [self.b.id_to_piece(i).replace("▁", " ") for i in range(len(self.b))]
+        if any(ACROSS.search(p) for p in pieces):
             raise ValueError(f"{sentencepiece_file} has pieces that go on after the end of a word")
-        self.b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.encode() for i, n in enumerate(names)]
+        a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            a_bytes[i] = token
+        b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.encode() for i, p in enumerate(pieces)]
+        self.bytes = a_bytes, b_bytes
+        self.lengths = [np.array([len(t) for t in side]) for side in self.bytes]
+        # Each id as written before a further token, the other side and the next group.
+        ids = range(max(len(a_bytes), len(b_bytes)))
+        self.names = np.array([[f"{i}{mark}" for i in ids] for mark in ",|;"], object)
+        self.forget()
+
+    def forget(self) -> None:
         self.index: dict[str, int] = {}
         self.groups: list[str] = []
         self.broken: list[bool] = []
@@ -83,33 +87,46 @@ class Aligner:
 
     def learn(self, pieces: list[str]) -> None:
         """Tokenize pieces not seen before."""
-        sizes, links = [], []
-        a_all = self.a.encode_batch(pieces, add_special_tokens=False)
-        # The word in front takes the space that the tokenizer puts before a text.
-        b_all = self.b.encode(["x" + p for p in pieces], num_threads=1)
-        for piece, a, b in zip(pieces, a_all, b_all):
-            a, b, text = a.ids, b[1:], piece.encode("utf-8", "replace")
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            broken = b"".join(a_parts) != text or b"".join(b_parts) != text
-            groups, linked = [], 0
-            i = j = i_end = j_end = i_from = j_from = 0
-            while not broken and i < len(a):
-                i_end += len(a_parts[i])
-                i += 1
-                while j_end < i_end:
-                    j_end += len(b_parts[j])
-                    j += 1
-                if i_end == j_end:
-                    groups.append(f"{','.join(map(str, a[i_from:i]))}|{','.join(map(str, b[j_from:j]))}")
-                    links.append((a[i - 1], b[j - 1]))
-                    i_from, j_from, linked = i, j, linked + 1
-            self.index[piece] = len(self.index)
-            self.groups.append(";".join(groups))
-            self.broken.append(broken)
-            sizes.append((0, 0, 0) if broken else (len(a), len(b), linked))
-        if pieces:
-            self.sizes = np.concatenate((self.sizes, np.array(sizes, np.int64)))
-            self.links = np.concatenate((self.links, np.array(links, np.int64).reshape(-1, 2)))
+        # White space at the end of a text is tokenized unlike that before a word.
+        alone = [p for p in pieces if p[-1].isspace()]
+        joined = [p for p in pieces if not p[-1].isspace()]
+        found = [x for k in range(0, len(joined), 2000) for x in self._tokenized(joined[k:k + 2000])]
+        found += [x for p in alone for x in self._tokenized([p])]
+        if found:
+            self.sizes = np.concatenate([self.sizes, *[sizes for sizes, _ in found]])
+            self.links = np.concatenate([self.links, *[links for _, links in found]])
+
+    def _tokenized(self, pieces: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Number ``pieces``; returns their rows of ``sizes`` and ``links``."""
+        text = "".join(pieces)
+        # The word in front takes the space that this tokenizer puts before a text.
+        tokens = self.a.encode_ordinary(text), self.b.encode("x" + text)[1:]
+        whole = text.encode("utf-8", "replace")
+        if any(b"".join(map(known.__getitem__, side)) != whole for known, side in zip(self.bytes, tokens)):
+            if len(pieces) > 1:
+                return [x for p in pieces for x in self._tokenized([p])]
+            self._number(pieces, [""], True)
+            return [(np.zeros((1, 3), np.int64), np.zeros((0, 2), np.int64))]
+        ids = [np.array(side) for side in tokens]
+        ends = [np.cumsum(size[side]) for size, side in zip(self.lengths, ids)]
+        common = np.intersect1d(*ends, assume_unique=True)
+        last = np.cumsum([len(p.encode("utf-8", "replace")) for p in pieces])
+        counts = [np.bincount(np.searchsorted(last, at), minlength=len(pieces)) for at in (*ends, common)]
+        links = np.stack([side[np.searchsorted(at, common)] for side, at in zip(ids, ends)], 1)
+        group = [np.searchsorted(common, at) for at in ends]
+        # The last token of each side of a group has a mark of its own.
+        marks = [mark * np.append(np.diff(side) > 0, True) for mark, side in zip((1, 2), group)]
+        order = np.argsort(np.concatenate((2 * group[0], 2 * group[1] + 1)), kind="stable")
+        names = np.concatenate([self.names[mark, side] for mark, side in zip(marks, ids)])[order].tolist()
+        at = [0, *np.cumsum(counts[0] + counts[1]).tolist()]
+        self._number(pieces, ["".join(names[i:j]) for i, j in pairwise(at)], False)
+        return [(np.stack(counts, 1), links)]
+
+    def _number(self, pieces: list[str], groups: list[str], broken: bool) -> None:
+        for p in pieces:
+            self.index[p] = len(self.index)
+        self.groups += groups
+        self.broken += [broken] * len(pieces)
 
     def read(self, texts: list[str | None]) -> list[np.ndarray]:
         """The numbers of the pieces of each text, none where tokens do not
@@ -178,11 +195,11 @@ def _grouped(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str | None]
             at, n = k, 0
 
 
-def _align(byte_level_file: str, sentencepiece_file: str):
+def _align(rank_file: str, sentencepiece_file: str):
     """Rows of two kinds: one for each document, and the postings of each block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, held, n, id_type = Aligner(byte_level_file, sentencepiece_file), [], 0, None
+        aligner, held, n, id_type = Aligner(rank_file, sentencepiece_file), [], 0, None
         block = TaskContext.get().partitionId() << 32
 
         def postings() -> Iterator[pa.RecordBatch]:
@@ -196,9 +213,11 @@ def _align(byte_level_file: str, sentencepiece_file: str):
                 if n > BLOCK_PIECES or len(held) + len(texts) > BLOCK_DOCS:
                     yield from postings()
                     held, n, block = [], 0, block + 1
+                    if len(aligner.index) > KNOWN_PIECES:
+                        aligner.forget()
                 found = aligner.read(texts)
                 sums = np.array([aligner.sizes[f].sum(0) for f in found])
-                digests = [hashlib.sha256(";".join(map(aligner.groups.__getitem__, f.tolist())).encode()).hexdigest()
+                digests = [hashlib.sha256("".join(map(aligner.groups.__getitem__, f.tolist()))[:-1].encode()).hexdigest()
                            if len(f) else "" for f in found]
                 yield _batch(
                     len(ids), id_type, block=np.full(len(ids), block), place=len(held) + np.arange(len(ids)), id=ids,
@@ -247,7 +266,7 @@ def _set_bits(bitmap: str) -> Column:
 
 
 def align_tokens(
-    docs: DataFrame, byte_level_file: str, sentencepiece_file: str, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, rank_file: str, sentencepiece_file: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> tuple[DataFrame, DataFrame]:
     """Per document and per pair of ids, how the tokens of two tokenizers meet.
 
@@ -259,7 +278,7 @@ def align_tokens(
     of the groups written as ``a1,a2|b1;a3|b2,b3``.  The second has ``a, b,
     documents, links, best`` for each pair of ids.
 
-    ``byte_level_file`` is a byte-level vocabulary for ``tokenizers``,
+    ``rank_file`` is a byte-level vocabulary as ranks for ``tiktoken``,
     ``sentencepiece_file`` a model for ``sentencepiece``; every worker reads
     both.  A text is tokenized with a space in front and without special
     tokens.  Null and empty texts, and those that the tokens of either side do
@@ -269,7 +288,7 @@ def align_tokens(
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = texts.mapInArrow(_align(byte_level_file, sentencepiece_file), SPARK_FIELDS.format(id_type)).checkpoint()
+    rows = texts.mapInArrow(_align(rank_file, sentencepiece_file), SPARK_FIELDS.format(id_type)).checkpoint()
     postings = rows.where(F.col("plane").isNotNull()).select("block", "a", "b", "plane", "docs")
     bits = _set_bits("docs")
     counted = postings.groupBy("a", "b").agg(

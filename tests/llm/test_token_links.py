@@ -19,7 +19,14 @@ def files():
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
         pytest.skip("TOKENIZER_DIR names no tokenizer files")
-    return f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
+    return f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model"
+
+
+def byte_letters():
+    """The letter that byte-level vocabularies write for each byte."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    other = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(other)}
 
 
 def ends(tokens, parts):
@@ -38,9 +45,9 @@ def read(text, files):
 
     if not text:
         return None
-    whole, known = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
+    whole, known = Tokenizer.from_file(files[0].replace(".tiktoken", ".json")), SentencePieceProcessor(model_file=files[1])
     whole.encode_special_tokens = True
-    letters = {letter: byte for letter, byte in token_alignment._byte_letters().items()}
+    letters = byte_letters()
     a, b = whole.encode(" " + text, add_special_tokens=False).ids, known.encode(text)
     a_parts = [bytes(letters[c] for c in whole.id_to_token(i)) for i in a]
     b_parts = [bytes([int(known.id_to_piece(i)[3:5], 16)]) if known.is_byte(i) else known.id_to_piece(i).replace("▁", " ").encode() for i in b]
