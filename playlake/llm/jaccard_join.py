@@ -18,12 +18,14 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.columns import text_key
@@ -114,15 +116,20 @@ def _sketched(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent
     ).select("id", "key", "found.*")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The ``src, dst`` of ``pairs`` whose sets are similar enough."""
-    ends = [sets.select(F.col("set").alias(end), F.col("size").alias(f"{end}_size"), F.col("check").alias(f"{end}_check"))
-            for end in ("src", "dst")]
-    differ = F.aggregate(F.zip_with("src_check", "dst_check", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
-                         F.lit(0), lambda total, bits: total + bits)
-    close = pairs.join(ends[0], "src").join(ends[1], "dst").where(
-        differ * (100 + percent) <= (F.col("src_size") + F.col("dst_size")) * (100 - percent)
-    ).select("src", "dst").checkpoint()
+def _end(sets: DataFrame, name: str, *columns: str) -> DataFrame:
+    """``sets`` as one end of a pair: each column starts with ``name``."""
+    return sets.select(F.col("set").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("size", "check", *columns)])
+
+
+def _may_link(percent: int) -> Column:
+    """Whether the check sketches of ``src`` and ``dst`` allow a link."""
+    bits = [F.bit_count(F.col("src_check")[k].bitwiseXOR(F.col("dst_check")[k])) for k in range(CHECK_WORDS)]
+    return reduce(add, bits) * (100 + percent) <= (F.col("src_size") + F.col("dst_size")) * (100 - percent)
+
+
+def _linked(close: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The ``src, dst`` of ``close`` whose sets are similar enough."""
+    close = close.select("src", "dst").distinct().checkpoint()
     needed = close.select(F.explode(F.array("src", "dst")).alias("set")).distinct()
     places = sets.join(needed, "set").select("set", F.col("first.id").alias("at_id"), F.col("first.key").alias("at_key"))
     same = F.col("id").eqNullSafe(F.col("at_id")) & (F.col("key") == F.col("at_key"))
@@ -178,11 +185,13 @@ def similar_text_groups(
             break
         last = left[1] <= PAIRS_A_ROW * left[0] or (before is not None and 2 * left[1] > before)
         if last:
-            ends = [grouped.select("at", F.col("set").alias(e), F.col("component").alias(f"{e}_part")) for e in ("src", "dst")]
-            pairs = ends[0].join(ends[1], "at").where("src < dst and src_part != dst_part")
+            # Sketches are compared in the join, which gives only pairs that may link.
+            ends = [_end(grouped.join(sets, "set"), e, "at", "component") for e in ("src", "dst")]
+            pairs = ends[0].join(ends[1], F.expr("src_at = dst_at and src < dst and src_component != dst_component") & _may_link(percent))
         else:
             pairs = grouped.where(F.col("component") != F.col("hub.component")).select(F.col("hub.low").alias("src"), F.col("set").alias("dst"))
-        new = _linked(pairs.select("src", "dst").distinct(), sets, texts, shingle, percent)
+            pairs = pairs.distinct().join(_end(sets, "src"), "src").join(_end(sets, "dst"), "dst").where(_may_link(percent))
+        new = _linked(pairs, sets, texts, shingle, percent)
         links = new if links is None else links.unionByName(new)
         labels = connected_components(vertices, links).checkpoint()
         if last:
