@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm.columns import bind, text_key
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -25,7 +24,7 @@ def plain_words(text: Column) -> Column:
     """Runs of digits, letters and non-ASCII characters, A-Z in lower case."""
     # Plain ASCII text takes the fast path; lower() would also change other letters.
     lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD), F.lit(0))
+    return F.filter(F.split(F.coalesce(lowered, F.lit("")), BETWEEN_WORDS), lambda w: w != "")
 
 
 def item_windows(items: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
@@ -45,11 +44,15 @@ def item_windows(items: DataFrame, id_col: str, text_col: str, window: int) -> D
 
 
 def _parts(table: DataFrame, key: str, most_rows: int) -> Iterator[DataFrame]:
-    """``table`` in parts of about ``most_rows`` rows that share no ``key``,
+    """``table`` in parts of about ``most_rows`` rows by its unique ``key``,
     each small enough to broadcast whatever the size of the whole."""
     n = max(1, -(-table.count() // most_rows))
     for part in range(n):
-        yield F.broadcast(table.where(F.pmod(F.xxhash64(key), F.lit(n)) == part))
+        yield table.where(F.pmod(F.xxhash64(key), F.lit(n)) == part)
+
+
+def _and_end(words: str) -> Column:
+    return F.concat(F.col(words), F.array(F.lit("")))
 
 
 def rarest_words(windows: DataFrame, positions: DataFrame, most_rows: int) -> DataFrame:
@@ -58,7 +61,7 @@ def rarest_words(windows: DataFrame, positions: DataFrame, most_rows: int) -> Da
     vocabulary = windows.select(F.explode("window_words").alias("token")).distinct().checkpoint()
     counted = None
     for part in _parts(vocabulary, "token", most_rows):
-        found = positions.join(part, F.col("word") == F.col("token")).groupBy("token").agg(F.count(F.lit(1)).alias("uses"))
+        found = positions.join(F.broadcast(part), F.col("word") == F.col("token")).groupBy("token").agg(F.count(F.lit(1)).alias("uses"))
         counted = found if counted is None else counted.unionByName(found)
     uses = vocabulary.join(counted, "token", "left").select("token", F.coalesce("uses", F.lit(0)).alias("uses"))
     placed = windows.select("window_words", "items", F.posexplode("window_words").alias("offset", "token"))
@@ -87,23 +90,29 @@ def find_benchmark_passages(
     rows apart.  Windows are broadcast in parts of ``most_rows``, so a large
     benchmark costs more passes over the documents, not more memory.
     """
-    identity = [F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key")]
-    listed = docs.select(*identity, plain_words(F.col(text_col)).alias("words"))
+    listed = docs.select(
+        F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"), plain_words(F.col(text_col)).alias("words")
+    )
     windows = item_windows(items, item_id_col, item_text_col, window).checkpoint()
-    words_only = docs.select(F.explode(plain_words(F.col(text_col))).alias("word"))
-    probes = rarest_words(windows, words_only, most_rows).checkpoint()
+    probes = rarest_words(windows, listed.select(F.explode(_and_end("words")).alias("word")), most_rows).checkpoint()
 
-    hits = None
+    # The empty word after the last of a text meets a probe of its own, which
+    # brings every document through the same scan once.
+    end = docs.sparkSession.createDataFrame([("", 0)], "token string, offset int")
+    found = None
     begin = F.col("position") - F.col("offset")
-    for part in _parts(probes, "token", most_rows):
-        found = (
-            listed.select("id", "key", "words", F.posexplode("words").alias("position", "word"))
-            .join(part, F.col("word") == F.col("token"))
-            .where((begin >= 0) & (begin + F.size("window_words") <= F.size("words")))
-            .where(F.slice("words", begin + 1, F.size("window_words")) == F.col("window_words"))
-            .select("id", "key", F.struct(begin.alias("start"), (begin + F.size("window_words")).alias("end")).alias("at"), "items")
+    length = F.size("window_words")
+    for part in _parts(probes, "window_words", most_rows):
+        part = part if found is not None else part.unionByName(end, allowMissingColumns=True)
+        met = (
+            listed.select("id", "key", "words", F.posexplode(_and_end("words")).alias("position", "word"))
+            .join(F.broadcast(part), F.col("word") == F.col("token"))
+            .where((F.col("token") == "") | (begin >= 0) & (begin + length <= F.size("words"))
+                   & (F.slice("words", F.greatest(begin, F.lit(0)) + 1, length) == F.col("window_words")))
+            .select("id", "key", F.size("words").alias("n_words"), (F.col("token") == "").alias("ends"), "items",
+                    F.when(F.col("token") != "", F.struct(begin.alias("start"), (begin + length).alias("end"))).alias("at"))
         )
-        hits = found if hits is None else hits.unionByName(found)
+        found = met if found is None else found.unionByName(met)
 
     covered = F.aggregate(
         F.array_sort("at"), F.struct(F.lit(0).alias("to"), F.lit(0).alias("n")),
@@ -113,16 +122,12 @@ def find_benchmark_passages(
         ),
         lambda s: s["n"],
     )
-    per_doc = (
-        hits.groupBy("id", "key")
-        .agg(F.collect_set("at").alias("at"), F.collect_set("items").alias("found"))
-        .select(F.col("id").alias("_id"), F.col("key").alias("_key"), covered.alias("n_hit"),
-                F.array_sort(F.array_distinct(F.flatten("found"))).alias("items"))
-    )
-    count = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD_IN_ANY_CASE))
-    sizes = docs.select(*identity, count.alias("n_words"))
-    return sizes.join(per_doc, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left").select(
-        F.col("id").alias(id_col), "key", F.col("n_words").cast("long").alias("n_words"),
-        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("items", F.array()).alias("items"),
+    per_text = found.groupBy("id", "key").agg(
+        F.max("n_words").alias("n_words"), F.count_if("ends").alias("rows"),
+        F.collect_set("at").alias("at"), F.collect_set("items").alias("items"),
     )
+    return per_text.select(
+        F.col("id").alias(id_col), "key", F.col("n_words").cast("long").alias("n_words"), covered.cast("long").alias("n_hit"),
+        F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"),
+        F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("row"),
+    ).drop("row")
