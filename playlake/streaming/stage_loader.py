@@ -6,34 +6,40 @@ each micro-batch through its own metadata log.  Together they make the load
 exactly-once across reruns, restarts and files that arrive late: a rerun with
 no new files adds nothing, and a late file is loaded under its own stamp.
 
-Records bind to the declared stage schema by column name; ``popularity`` is
-read as a double (files written from loosely typed frames drift between
-integer and floating point) and rounded half away from zero on load.
+Files written from loosely typed frames drift: popularity comes as a 32-bit
+or 64-bit integer or as a double, listener ids as doubles where one was
+missing.  Spark's Parquet reader wants one type for a column in all files, so
+the stage is read as a stream of whole files.  Each holds one landed batch and
+is decoded with its own types, then bound by name to the declared ones.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playlake.lake import Lake
 from playlake.operators import stage
 from playlake.schemas import LOADED_TOP_TRACKS
 
-# Schema of a landed record as the loader reads it, bound by name.
-STAGE_RECORD = T.StructType(
-    [
-        T.StructField("listener_id", T.LongType()),
-        T.StructField("artists_name", T.StringType()),
-        T.StructField("track_name", T.StringType()),
-        T.StructField("track_id", T.StringType()),
-        T.StructField("popularity", T.DoubleType()),
-    ]
-)
+# Code from this module runs in Python workers; ship it by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# A landed record as the loader gives it, bound by name.
+RECORD = {"listener_id": pa.int64(), "artists_name": pa.string(), "track_name": pa.string(), "track_id": pa.string(),
+          "popularity": pa.float64()}
+STAGE_RECORD = "listener_id bigint, artists_name string, track_name string, track_id string, popularity double"
+ROWS = 10_000
 
 
 def _root_path(stage_root: str) -> str:
@@ -47,52 +53,81 @@ def relative_key(file_path: Column, stage_root: str) -> Column:
     return F.when(pos > 0, file_path.substr(pos + F.lit(len(root)), F.lit(1 << 20))).otherwise(file_path)
 
 
+def _as_declared(values: pa.Array, kind: pa.DataType) -> pa.Array:
+    """A column of a file in its declared type; not-a-number counts as missing."""
+    if pa.types.is_floating(values.type):
+        values = pc.if_else(pc.is_nan(values), None, values)
+    return values.cast(kind)
+
+
+def _decoded(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of each file with its path and time, columns in any order
+    and of any number type; columns that a file lacks are null."""
+    for batch in files:
+        for path, at, content in zip(*(batch.column(c) for c in ("path", "modificationTime", "content"))):
+            for part in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches(ROWS):
+                n, held = part.num_rows, part.schema.names
+                columns = [_as_declared(part.column(c), kind) if c in held else pa.nulls(n, kind) for c, kind in RECORD.items()]
+                columns += [pa.repeat(path, n), pa.repeat(at, n)]
+                yield pa.RecordBatch.from_arrays(columns, [*RECORD, "path", "modificationTime"])
+
+
 def read_stage(
     spark: SparkSession, stage_root: str, streaming: bool = True, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Every Parquet file at any depth under the stage root, both key layouts.
 
     Non-Parquet files are skipped by name.  Columns: the record fields,
-    ``file_path`` (key below the root) and ``file_modified_at``.
+    ``file_path`` (key below the root) and ``file_modified_at``.  A task holds
+    one file at a time in memory.
     """
     reader = spark.readStream if streaming else spark.read
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = (
-        reader.schema(STAGE_RECORD)
+    files = (
+        reader.format("binaryFile").schema(FILE)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .parquet(stage_root)
+        .load(stage_root)
+    )
+    records = files.select("path", "modificationTime", "content").mapInArrow(
+        _decoded, f"{STAGE_RECORD}, path string, modificationTime timestamp"
     )
-    full = F.col("_metadata.file_path")
-    return raw.select(
-        *STAGE_RECORD.fieldNames(),
-        relative_key(full, stage_root).alias("file_path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified_at"),
+    return records.select(
+        *RECORD,
+        relative_key(F.col("path"), stage_root).alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("file_modified_at"),
     )
 
 
-def landed_response_ids(spark: SparkSession, stage_root: str) -> DataFrame | None:
-    """Response ids already landed under ``stage_root`` (None if it is empty)."""
+def landed_response_ids(spark: SparkSession, stage_root: str, days: list[str]) -> DataFrame:
+    """Ids of the responses landed under ``stage_root`` on ``days``, each the
+    folder of a day such as ``year=2024/month=10/day=02``.
+
+    Only those folders are listed and read, however long the stage has grown.
+    """
     try:
         landed = (
             spark.read.schema("response_id bigint")
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet")
-            .parquet(stage_root)
+            .parquet(f"{stage_root}/{{{','.join(days)}}}")
         )
-        landed.schema  # resolves the path
-    except AnalysisException:
-        return None
-    return landed.select("response_id").distinct()
+        return landed.select("response_id").distinct()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "response_id bigint")
 
 
 def stage_exists(spark: SparkSession, stage_root: str) -> bool:
     """Whether anything has ever been landed under ``stage_root``."""
     try:
-        spark.read.schema(STAGE_RECORD).option("recursiveFileLookup", "true").parquet(stage_root)
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(stage_root)
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playlake.lake import Lake
 from playlake.plans import ingest, jobs, models
+from playlake.plans.stage import load_stage_files
 from playlake.schemas import TOP_TRACK_RESPONSES
 from playlake.sources.tables import read_table
 from playlake.streaming import stage_loader
@@ -103,3 +104,46 @@ def test_ingest_of_only_failed_responses_lands_nothing(spark, scratch_dir):
     assert not os.path.exists(f"{scratch_dir}/stage/top-tracks")
     out = ingest.run_ingest(spark, failed, lake, f"{scratch_dir}/stage2")
     assert out["batch_counts"].count() == 0
+
+
+def test_files_of_any_number_type_load_together(spark, scratch_dir):
+    """Made-up batches as data frames write them: whole numbers, doubles, ids
+    beside missing ones, columns missing or in another order."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    stage, lake, ck = f"{scratch_dir}/stage", Lake(spark, f"{scratch_dir}/lake"), f"{scratch_dir}/ck"
+    names = {"track_name": ["n", "n"], "track_id": ["t", "t"], "artists_name": ["a", "a"]}
+    frames = [
+        {"popularity": pa.array([70, None], pa.int64()), "listener_id": pa.array([1, 2]), **names},
+        {**names, "popularity": pa.array([71, 72], pa.int32())},
+        {"popularity": pa.array([72.5, float("nan")]), "listener_id": pa.array([3.0, float("nan")]), **names, "extra": ["x", "y"]},
+        {"popularity": pa.array([None, None], pa.null()), "listener_id": pa.array([4, 5], pa.int32()), **names},
+    ]
+    want = {("70", 1), ("None", 2), ("71", None), ("72", None), ("73", 3), ("None", None), ("None", 4), ("None", 5)}
+    seen = lambda df: {(str(r.popularity), r.listener_id) for r in df.collect()}
+
+    def land(k):
+        folder = f"{stage}/2024/10/0{k + 1}"
+        os.makedirs(folder)
+        pq.write_table(pa.table(frames[k]), f"{folder}/top-tracks_2024100{k + 1}_120000.parquet")
+
+    for k in (0, 1):
+        land(k)
+    assert stage_loader.load_stage_once(spark, stage, lake, ck, max_files_per_trigger=1).count() == 4
+    for k in (2, 3):
+        land(k)
+    for _ in range(2):
+        loaded = stage_loader.load_stage_once(spark, stage, lake, ck)
+        assert loaded.count() == 8 and seen(loaded) == want
+    backfill = load_stage_files(spark, stage, Lake(spark, f"{scratch_dir}/other"))["top_tracks"]
+    assert backfill.count() == 8 and seen(backfill) == want
+
+
+def test_landing_reads_the_days_of_its_responses_only(spark, scratch_dir):
+    for day in ("year=2024/month=10/day=02", "year=2024/month=10/day=03"):
+        spark.createDataFrame([(int(day[-1]),)], "response_id bigint").write.parquet(f"{scratch_dir}/{day}/batch=x")
+    ids = lambda *days: {r[0] for r in stage_loader.landed_response_ids(spark, scratch_dir, list(days)).collect()}
+    assert ids("year=2024/month=10/day=02", "year=2023/month=01/day=01") == {2}
+    assert ids("year=2023/month=01/day=01") == set()
+    assert ids("year=2024/month=10/day=02", "year=2024/month=10/day=03") == {2, 3}
