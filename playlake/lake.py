@@ -1,26 +1,28 @@
 """Tables of a pipeline run: raw, staging and model layers on shared storage.
 
-A table is a set of Parquet folders under ``{root}/{layer}/{name}`` and a
-short log beside them, one row per write.  The log alone says which folders
-make up the table now, so every session and every job that names the same
-root sees the same rows.  Each write goes to a fresh folder and counts once
-its log row is there: readers never see half a write, and what a failed one
-leaves behind is never read.  Replacing a table starts a new set of folders;
-the earlier ones stay until a retention job removes them.
+A table is a folder of Parquet files, ``{root}/{layer}/{name}``, partitioned
+by when it was last replaced and by load.  Replacing a table writes a new
+partition beside the old one, appending adds a load to the newest.  Spark
+shows the files of a write only once it has ended, so readers never see half
+of one, and a load that is written again takes the place of its first try.
+Every session that names the same root sees the same rows.  Earlier
+partitions stay until a retention job removes them.
 """
 
 from __future__ import annotations
 
-import json
+import datetime as dt
 import uuid
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-LOG = "version bigint, folder string, replaces boolean, load string, columns string"
-WRITE = "lake_write"
+REPLACED, LOAD = "lake_replaced", "lake_load"
+# Spark's folder name for the partition of null.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Lake:
@@ -31,30 +33,27 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _writes(self, layer: str, name: str) -> list[Row]:
-        """All logged writes of the table, oldest first."""
+    def _files(self, folder: str) -> DataFrame | None:
+        """Paths of the files under ``folder``, without their content."""
         try:
-            log = self.spark.read.schema(LOG).parquet(f"{self.root}/{layer}/{name}.log")
-            return sorted(log.collect(), key=lambda w: w.version)
-        except AnalysisException:
-            return []
-
-    def _current(self, layer: str, name: str) -> list[Row]:
-        writes = self._writes(layer, name)
-        last = max((i for i, w in enumerate(writes) if w.replaces), default=0)
-        return writes[last:]
-
-    def _log(self, layer: str, name: str, folder: str, replaces: bool, load: str | None, columns: StructType) -> None:
-        version = max((w.version for w in self._writes(layer, name)), default=0) + 1
-        row = self.spark.createDataFrame([(version, folder, replaces, load, columns.json())], LOG)
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/{layer}/{name}.log")
+            listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+            return listed.select("path")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def location(self, layer: str, name: str) -> str | None:
+        """The partition that makes up the table now; None before its first write."""
+        folder = self.path(layer, name)
+        files = self._files(folder)
+        if files is None:
+            return None
+        newest = files.agg(F.max(F.regexp_extract("path", f"/{REPLACED}=([^/]+)/", 1))).first()[0]
+        return newest and f"{folder}/{REPLACED}={newest}"
 
     def exists(self, layer: str, name: str) -> bool:
-        return bool(self._writes(layer, name))
-
-    def location(self, layer: str, name: str) -> str:
-        """The folder of the table's latest write."""
-        return self._writes(layer, name)[-1].folder
+        return self.location(layer, name) is not None
 
     def write(
         self,
@@ -70,45 +69,39 @@ class Lake:
             return self.append(df, layer, name, partition_by)
         return self.replace_atomically(df, layer, name, partition_by)
 
-    def _store(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str], replaces: bool, load: str | None) -> None:
-        folder = f"{self.path(layer, name)}/{WRITE}={uuid.uuid4().hex}"
-        df.write.partitionBy(*partition_by).parquet(folder)
-        self._log(layer, name, folder, replaces, load, df.schema)
+    def _store(self, df: DataFrame, table: str, load: str, partition_by: Sequence[str]) -> None:
+        folder = f"{table}/{LOAD}={sha256(load.encode()).hexdigest()[:24]}"
+        before = self._files(folder)
+        if before is not None and not before.isEmpty():
+            return
+        df.write.mode("append").partitionBy(*partition_by).parquet(folder)
+        if self._files(folder).isEmpty():
+            # Without rows there are no partitions either; one for nulls keeps the columns.
+            leaf = "/".join([folder, *[f"{c}={NO_VALUE}" for c in partition_by]])
+            df.limit(0).drop(*partition_by).write.mode("append").parquet(leaf)
 
     def append(
         self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (), load: str | None = None
     ) -> DataFrame:
         """Add rows to the table (created on first use).
 
-        ``load`` names the write: a load that the table already holds is
-        skipped, so a replayed micro-batch adds nothing.
+        ``load`` names the write: one that comes again, like a replayed
+        micro-batch, adds nothing.
         """
-        if load is None or all(w.load != load for w in self._writes(layer, name)):
-            self._store(df, layer, name, partition_by, False, load)
+        table = self.location(layer, name) or f"{self.path(layer, name)}/{REPLACED}=0"
+        self._store(df, table, load or uuid.uuid4().hex, partition_by)
         return self.read(layer, name)
 
     def replace_atomically(
         self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Write ``df`` in full, then make it the whole table at once."""
-        self._store(df, layer, name, partition_by, True, None)
-        return self.read(layer, name)
-
-    def register(self, layer: str, name: str, location: str) -> DataFrame:
-        """Make existing Parquet data the table ``layer.name`` (nothing is copied)."""
-        self._log(layer, name, location, True, None, self.spark.read.parquet(location).schema)
+        now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        self._store(df, f"{self.path(layer, name)}/{REPLACED}={now}", "all", partition_by)
         return self.read(layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        current = self._current(layer, name)
-        if not current:
+        table = self.location(layer, name)
+        if table is None:
             raise ValueError(f"no table {layer}.{name} under {self.root}")
-        columns = StructType.fromJson(json.loads(current[0].columns))
-        own = [w.folder for w in current if w.folder.startswith(f"{self.path(layer, name)}/{WRITE}=")]
-        parts = [self.spark.read.schema(columns).parquet(w.folder) for w in current if w.folder not in own]
-        if own:
-            parts.append(self.spark.read.schema(columns).option("basePath", self.path(layer, name)).parquet(*own))
-        table = parts[0].select(*columns.names)
-        for part in parts[1:]:
-            table = table.unionByName(part.select(*columns.names))
-        return table
+        return self.spark.read.parquet(table).drop(LOAD)

@@ -18,7 +18,7 @@ from playlake.operators import features as feat
 from playlake.operators import incremental
 from playlake.schemas import AUDIO_FEATURES, FEATURE_COLUMNS, RATIO_FEATURES, TOP_TRACKS
 from playlake.session import new_workspace
-from playlake.sources.tables import read_table, table_path
+from playlake.sources.tables import read_table
 
 TYPED_CSV_COLUMNS = ["track_id", *FEATURE_COLUMNS]
 
@@ -369,16 +369,13 @@ def distinct_top_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_raw_top_tracks(spark: SparkSession, root: str) -> DataFrame:
-    """Name the raw table in a fresh lake, replace it by its distinct rows in
-    one atomic catalog switch, and return the table as replaced.  The input
-    files are only read; the switch points the name at a new folder."""
+    """Store the raw top-tracks rows as a table with repeated ones counted once."""
     lake = Lake(spark, new_workspace(spark, "dedupe"))
-    lake.register("raw", "top_tracks", table_path(root, "top_tracks"))
-    return replace_with_distinct(lake).select(*TOP_TRACKS.fieldNames())
+    return lake.replace_atomically(distinct_top_tracks(spark, root), "raw", "top_tracks").select(*TOP_TRACKS.fieldNames())
 
 
 def replace_with_distinct(lake: Lake, layer: str = "raw", name: str = "top_tracks") -> DataFrame:
-    """Replace a table by its distinct rows in one atomic catalog switch."""
+    """Replace a table by its distinct rows at once."""
     current = lake.read(layer, name)
     return lake.replace_atomically(current.distinct(), layer, name)
 

@@ -50,6 +50,23 @@ def test_tables_outlive_the_session_and_mix_all_kinds_of_writes(spark, scratch_d
     assert sorted(r[0] for r in lake.read("raw", "t").collect()) == [1, 2]
 
 
+def test_tables_without_rows_keep_their_columns(spark, scratch_dir):
+    lake = Lake(spark, scratch_dir)
+    assert not lake.exists("raw", "t") and lake.location("raw", "t") is None
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "x int, part string")
+    lake.replace_atomically(rows, "raw", "t", partition_by=["part"])
+    assert lake.replace_atomically(rows.limit(0), "raw", "t", partition_by=["part"]).select("x", "part").count() == 0
+    assert lake.append(rows, "raw", "t", partition_by=["part"]).select("x", "part").count() == 2
+
+
+def test_a_table_can_be_replaced_by_its_own_rows(spark, scratch_dir):
+    lake = Lake(spark, scratch_dir)
+    lake.append(spark.createDataFrame([(1,), (1,)], "x int"), "raw", "t")
+    for _ in range(3):
+        lake.replace_atomically(lake.read("raw", "t").selectExpr("x + 1 as x"), "raw", "t")
+    assert [r.x for r in lake.read("raw", "t").collect()] == [4, 4]
+
+
 def test_an_emptied_partition_loses_its_old_rows(spark, scratch_dir):
     table = PartitionedVersionedTable(spark, f"{scratch_dir}/v", "day", "int")
     table.commit(spark.createDataFrame([(1, 10)], "day int, n int"), 0)
