@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.calendar import day_of, ntz_literal, week_start
+from playlake.functions.calendar import day_of
 from playlake.functions.documents import is_json_object, whole_number
 from playlake.lake import Lake
 from playlake.operators.features import latest_feature_row
@@ -19,20 +19,36 @@ FACT_FEATURES = ["energy", "danceability", "valence", "tempo"]
 
 # ---------------------------------------------------------------- play facts
 
-def popularity_spans(tracks: DataFrame, until: Column) -> DataFrame:
-    """When each popularity of a track was the newest known one.
+def with_known_popularity(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """``plays`` with the ``popularity`` known when each was played, and
+    ``popularity_at``, the time of that snapshot.
 
-    A span begins at its snapshot and ends before the track's next one; the
-    last span is open.  It has one row for every week that it touches up to
-    ``until``, so that a join by track and week meets few spans however long
-    the history grows.
+    The plays and snapshots of a track and day are sorted into one stream, in
+    which the last known value is carried on; the stream begins with what was
+    known from earlier days.  So no play meets more than its own row, however
+    many snapshots a hit has, and no task holds more than a day of one track.
     """
-    known = tracks.where(F.col("track_id").isNotNull() & F.col("loaded_at").isNotNull() & F.col("popularity").isNotNull())
-    newest = known.groupBy("track_id", F.col("loaded_at").alias("popularity_at")).agg(F.max("popularity").alias("popularity"))
-    later = F.lead("popularity_at").over(Window.partitionBy("track_id").orderBy("popularity_at"))
-    first, last = week_start("popularity_at"), week_start(F.coalesce("replaced_at", until))
-    return newest.withColumn("replaced_at", later).withColumn(
-        "week", F.explode(F.sequence(first, F.greatest(first, last), F.expr("interval 7 days")))
+    complete = F.col("track_id").isNotNull() & F.col("loaded_at").isNotNull() & F.col("popularity").isNotNull()
+    snapshots = (
+        tracks.where(complete).groupBy("track_id", F.col("loaded_at").alias("popularity_at")).agg(F.max("popularity").alias("popularity"))
+        .select("track_id", day_of("popularity_at").alias("day"), F.col("popularity_at").alias("at"),
+                F.struct("popularity_at", "popularity").alias("known"))
+    )
+    played = plays.where(F.col("track_id").isNotNull()).select(
+        "track_id", day_of("played_at").alias("day"), F.col("played_at").alias("at"), F.struct(*PLAY_COLUMNS).alias("play")
+    )
+    days = snapshots.select("track_id", "day", "known").unionByName(played.select("track_id", "day").distinct(), allowMissingColumns=True)
+    earlier = Window.partitionBy("track_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.groupBy("track_id", "day").agg(F.max("known").alias("last")).select(
+        "track_id", "day", F.last("last", ignorenulls=True).over(earlier).alias("known")
+    ).where(F.col("known").isNotNull())
+    events = played.unionByName(snapshots, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+    # What is carried on has no time and comes first; a snapshot counts for plays of its very moment.
+    so_far = Window.partitionBy("track_id", "day").orderBy(F.col("at").asc_nulls_first(), F.col("play").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    known = events.withColumn("known", F.last("known", ignorenulls=True).over(so_far)).where(F.col("play").isNotNull())
+    return known.select("play.*", "known.popularity", "known.popularity_at").unionByName(
+        plays.where(F.col("track_id").isNull()).select(*PLAY_COLUMNS), allowMissingColumns=True
     )
 
 
@@ -41,21 +57,11 @@ def build_play_facts(plays: DataFrame, listeners: DataFrame, tracks: DataFrame,
 
     Popularity is as of the play, so later snapshots never change a fact.
     """
-    last_play = plays.agg(F.max("played_at")).first()[0]
-    until = F.col("popularity_at") if last_play is None else ntz_literal(last_play)
-    spans = popularity_spans(tracks, until).withColumnsRenamed({"track_id": "_track", "week": "_week"})
     people = listeners.select(
         "listener_id", F.nullif(F.upper(F.trim("country")), F.lit("")).alias("country"), "product"
     ).dropDuplicates(["listener_id"])
-    in_span = (
-        (F.col("track_id") == F.col("_track"))
-        & (week_start("played_at") == F.col("_week"))
-        & (F.col("played_at") >= F.col("popularity_at"))
-        & (F.col("replaced_at").isNull() | (F.col("played_at") < F.col("replaced_at")))
-    )
     return (
-        distinct_plays(plays)
-        .join(spans, in_span, "left")
+        with_known_popularity(distinct_plays(plays), tracks)
         .join(latest_feature_row(features).select("track_id", *FACT_FEATURES), "track_id", "left")
         .join(people, "listener_id", "left")
         .select(*PLAY_COLUMNS, "country", "product", "popularity", "popularity_at", *FACT_FEATURES)

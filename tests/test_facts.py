@@ -45,3 +45,15 @@ def test_repeated_catch_up_adds_nothing(spark, sf001, scratch_dir):
         return [lake.read("raw", name).count() for name in ("top_tracks", "audio_features")]
 
     assert stored() == stored()
+
+
+def test_a_hit_with_very_many_snapshots_and_plays(spark):
+    """100,000 of each within one week, each play half a second after a snapshot."""
+    n, start = 100_000, F.expr("timestamp_ntz'2024-03-04 00:00:00'")
+    at = lambda seconds: (start + F.make_dt_interval(secs=seconds)).alias("at")
+    ids = spark.range(n)
+    tracks = ids.select(F.lit("hit").alias("track_id"), at(F.col("id") * 6).alias("loaded_at"), F.col("id").alias("popularity"))
+    plays = ids.select(F.lit("hit").alias("track_id"), at(F.col("id") * 6 + 0.5).alias("played_at"), F.col("id").alias("listener_id"),
+                       F.lit(1).cast("long").alias("ms_played"), F.lit("app").alias("client"), at(F.col("id") * 6 + 1).alias("received_at"))
+    known = facts.with_known_popularity(plays, tracks)
+    assert known.where("popularity = listener_id and popularity_at < played_at").count() == n
