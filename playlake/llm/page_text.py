@@ -5,8 +5,10 @@ scripts, adverts, ...) are cut off by tag, role and class; forms and classes
 only where they do not enclose the article itself.  Every remaining node has a density: characters per tag, lowered where many of them belong to
 links.  Tags inside a line of text, like bold or links, do not count as
 nodes of their own.  The node whose children's densities sum highest holds
-the main text; nodes beside its path from the body join in when their density
-comes near that of the sparsest node on that path.
+the main text, and so does all of the ``article`` or ``main`` around it.
+Nodes beside its path from the body join in when their density comes near that
+of the sparsest node on that path, when they stand between such nodes, or when
+they are plain paragraphs, lists or tables.
 """
 
 from __future__ import annotations
@@ -36,6 +38,12 @@ CUT_NAMES = set(
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
     "related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that only say what kind of box a name of boilerplate is about.
+BOX_NAMES = set(
+    "area article articles bar block bottom box button buttons container entry feed form head header heading icon icons "
+    "inline inner item items label left link links list module more news outer panel post posts right row section signup slot "
+    "stories story title top unit wrap wrapper".split()
+)
 # What a head may hold; anything else begins the body.
 HEAD_TAGS = set("base link meta noscript script style template title".split())
 BLOCKS = set(
@@ -43,6 +51,7 @@ BLOCKS = set(
     "hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | set("p blockquote dl figure ol pre table ul".split())
 # An opening tag ends open elements of these names, up to the nearest scope.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -51,16 +60,18 @@ SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td":
 # Share of the sparsest density on the path that a node beside it must reach.
 NEARLY = 0.25
 NAME_PARTS = re.compile(r"[A-Za-z]+")
+# Characters outside links from which on a part of an article is a section of it.
+SECTION = 200
 
-
-UNSURE, NAMED = 1, 2
+MIXED, UNSURE, NAMED = 1, 2, 3
 
 
 class Node:
     """An element: ``parts`` holds its child elements and texts in order.
 
     ``doubt`` is set on cut elements that may still hold the article:
-    ``NAMED`` if a whole class or id says boilerplate, else ``UNSURE``.
+    ``NAMED`` if a whole class or id says boilerplate, ``MIXED`` if it is part
+    of an article and its name says other things as well, else ``UNSURE``.
     """
 
     __slots__ = ("tag", "cut", "doubt", "parts", "chars", "tags", "link_chars", "link_tags", "density", "sum")
@@ -71,6 +82,21 @@ class Node:
         self.density = self.sum = 0.0
 
 
+def _named_doubt(name: str, inside_article: bool) -> int:
+    """How surely a class or id names boilerplate; 0 if not at all."""
+    doubt = 0
+    for word in name.lower().split():
+        parts = set(NAME_PARTS.findall(word))
+        if parts & CUT_NAMES:
+            # "related work" and "ad-hoc-networks" are topics, "related" and "ad-box" are not.
+            seen = set(NAME_PARTS.findall(name.lower())) if word == "related" else parts
+            if inside_article and seen - CUT_NAMES - BOX_NAMES:
+                doubt = max(doubt, MIXED)
+            else:
+                doubt = max(doubt, NAMED if word in CUT_NAMES else UNSURE)
+    return doubt
+
+
 def _cut(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) -> tuple[bool, int]:
     """Whether an element is cut, and the doubt about it."""
     if tag in CUT_TAGS and tag != "form" or (tag == "header" and not inside_article):
@@ -78,9 +104,7 @@ def _cut(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) ->
     doubt = UNSURE if tag == "form" else 0
     for name, value in attrs:
         if name in ("class", "id") and value and tag not in ("html", "body", "main"):
-            if any(part.lower() in CUT_NAMES for part in NAME_PARTS.findall(value)):
-                whole = any(part.lower() in CUT_NAMES for part in value.split())
-                doubt = max(doubt, NAMED if whole else UNSURE)
+            doubt = max(doubt, _named_doubt(value, inside_article))
         elif name == "role" and value and value.lower() == "form":
             doubt = max(doubt, UNSURE)
         elif name == "role" and value and value.lower() in CUT_ROLES or name == "hidden":
@@ -145,16 +169,18 @@ def _spare_article(root: Node) -> None:
     is one, and under as few elements as can be whose whole name says
     boilerplate: comments and related stories are often marked up as articles
     too.  Unless so named, an element with most of the page's text outside
-    links holds it as well.
+    links holds it as well.  A part of an article with a mixed name stays if it
+    has a section's text, most of it outside links.
     """
     order, stack = [], [(root, None, False, False, 0)]
-    above, plain = {}, {}
+    above, plain, linked = {}, {}, {}
     mains, articles = [], []
     while stack:
         node, parent, in_link, in_main, named = stack.pop()
         in_link, in_main, named = in_link or node.tag == "a", in_main or node.tag == "main", named + (node.doubt == NAMED)
         above[id(node)] = parent
-        plain[id(node)] = 0 if in_link else sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
+        chars = sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
+        plain[id(node)], linked[id(node)] = (0, chars) if in_link else (chars, 0)
         order.append(node)
         if node.tag == "main":
             mains.append(node)
@@ -165,6 +191,10 @@ def _spare_article(root: Node) -> None:
         return
     for node in reversed(order[1:]):
         plain[id(above[id(node)])] += plain[id(node)]
+        linked[id(above[id(node)])] += linked[id(node)]
+    for node in order:
+        if node.doubt == MIXED and plain[id(node)] >= max(SECTION, 2 * linked[id(node)]):
+            node.cut, node.doubt = False, 0
     holders = [n for n in mains if plain[id(n)]]
     articles = [a for a in articles if plain[id(a[2])]]
     if articles:
@@ -220,14 +250,20 @@ def _chosen(root: Node, order: list[Node]) -> tuple[set[int], set[int]]:
     while path[-1] is not root:
         path.append(parent[id(path[-1])])
     threshold = NEARLY * min(n.density for n in path)
-    chosen = {id(best)}
-    for n in path[1:]:
-        for p in n.parts:
-            if isinstance(p, Node) and not p.cut and p not in path:
-                inline = p.tag not in BLOCKS and n is not root
-                if inline or p.density >= threshold or (p.tag in HEADINGS and not p.link_chars):
-                    chosen.add(id(p))
-    return chosen, {id(n) for n in path[1:-1]}
+    # All of the article around the densest node belongs to it.
+    holders = [[i for i, n in enumerate(path) if n.tag == tag] for tag in ("article", "main")]
+    top = max(holders[0] or holders[1] or [0])
+    chosen = {id(path[top])}
+    for n, below in zip(path[top + 1:], path[top:]):
+        shown = [p for p in n.parts if isinstance(p, Node) and not p.cut]
+        held = []
+        for k, p in enumerate(shown):
+            inline = p.tag not in BLOCKS and n is not root
+            prose = p.tag in PROSE and n is not root and top == 0 and 2 * p.link_chars <= p.chars
+            if p is below or inline or prose or p.density >= threshold or (p.tag in HEADINGS and not p.link_chars):
+                held.append(k)
+        chosen.update(id(p) for p in shown[held[0]:held[-1] + 1] if p is not below)
+    return chosen, {id(n) for n in path[top + 1:-1]}
 
 
 def main_text(html: str | None) -> str:

@@ -50,3 +50,24 @@ def test_forms_and_named_wrappers_around_the_article_stay():
     for wrap in ("<div class='content-sidebar-wrap'>{}</div>", "<div class='sidebar'><main>{}</main></div>", "{}"):
         html = page(wrap.format(f"<article class='post has-comments'><p>{LONG}</p></article>{comments}{related}"))
         assert main_text(html) == LONG.strip(), wrap
+
+
+def test_all_of_an_article_stays():
+    parts = ["Lead in brief.", LONG.strip(), "By Ann.", "A source", "1", "2", "Related work", LONG.strip(), "Networks", LONG.strip()]
+    inside = (
+        f"<p>{parts[0]}</p><div><p>{LONG}</p></div><p>By Ann.</p><ul class='sources'><li><a href='x'>A source</a></li></ul>"
+        f"<table><tr><td>1<td>2</table><section class='related work'><h2>Related work</h2><p>{LONG}</p></section>"
+        f"<div id='ad-hoc-networks'><h2>Networks</h2><p>{LONG}</p></div>"
+    )
+    boxes = (
+        "<div class='ad'>Buy these shoes now.</div><div class='ad-box'>Buy more.</div><div class='related'><a href='y'>Another story</a></div>"
+        "<div class='related-stories wide'><ul><li><a href='z'>And a third story</a></ul></div>"
+        f"<div class='comment-list'><p>I disagree. {LONG}</p></div>"
+    )
+    assert main_text(page(f"<article>{inside}{boxes}</article>")) == "\n".join(parts)
+    assert main_text(page(f"<div><main>{inside}{boxes}</main></div>")) == "\n".join(parts)
+
+
+def test_blocks_around_the_densest_one_stay_without_an_article_element():
+    html = page(f"<div id='top'><a href='/'>Home</a></div><div id='text'><p>Lead.</p><div><p>{LONG}</p><p>{LONG}</p></div><div>Note</div><p>By Ann.</p></div>")
+    assert main_text(html) == "\n".join(["Lead.", LONG.strip(), LONG.strip(), "Note", "By Ann."])
