@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space as the word rules of this package know it.
@@ -49,6 +49,13 @@ def matches(text: Column, pattern: str) -> Column:
     return F.when(F.regexp_like(text, F.lit(pattern)), bind(found, placed)).otherwise(empty)
 
 
+def numbered(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with columns ``c0, c1, ...`` and the new name of each, so that no
+    column of the input clashes with one that an operator adds."""
+    names = {c: f"c{i}" for i, c in enumerate(df.columns)}
+    return df.toDF(*names.values()), names
+
+
 def text_key(text: Column) -> Column:
     """A 64-bit content key; null and empty differ."""
     return F.when(text.isNull(), F.lit(0)).otherwise(F.xxhash64(text))

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.llm.columns import text_key, words
+from playlake.llm.columns import numbered, text_key, words
 
 
 def source_targets(
@@ -105,7 +105,9 @@ def mix(
     whose words are all taken ``max_repeat`` times may end up to one block
     short of its target.
     """
-    buckets = 4096
+    buckets = 1 << 20
+    docs, names = numbered(docs)
+    id_col, text_col, source_col = names[id_col], names[text_col], names[source_col]
     spread = F.xxhash64(F.col(id_col), text_key(F.col(text_col)), F.lit(seed))
     sized = docs.withColumns({
         "size": F.size(words(F.col(text_col))).cast("long"),
@@ -151,7 +153,7 @@ def mix(
     rest = F.col("_quota") - rounds * F.col("_shard_size")
     part = F.least(F.greatest(rest - F.col("_begins"), F.lit(0)), F.col("size"))
     taken = F.when(rounds >= max_repeat, F.col("size") * max_repeat).otherwise(rounds * F.col("size") + part)
-    kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "taken")]
+    kept = [F.col(new).alias(c) for c, new in names.items() if c not in ("size", "source_size", "target", "taken")]
     return placed.withColumn("_begins", begins).select(
         *kept, "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
         taken.cast("long").alias("taken"),
@@ -163,7 +165,8 @@ def dealt_texts(mixed: DataFrame, text_col: str = "text") -> DataFrame:
     ``taken`` becomes the words of that copy.
 
     Whole copies keep their text; a copy taken in part ends after its share
-    of words, joined by single spaces.
+    of words, joined by single spaces.  A column already called ``copy`` is
+    replaced.
     """
     copies = mixed.where(F.col("taken") > 0).withColumn(
         "copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.columns import text_key
+from playlake.llm.columns import numbered, text_key
 from playlake.operators.graph import connected_components
 
 # Code from this module runs in Python workers; ship it by value.
@@ -61,7 +60,6 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int.from_bytes(np.packbits((2 * (ones @ bits) > n).ravel()).tobytes(), "big")
 
 
-@cache
 def _golay() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Remainders of all 23-bit words' parts by the generator, the error that
     leads to the nearest codeword, and the errors to all within four bits."""
@@ -88,7 +86,7 @@ def _golay() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.array(basis, np.int64), nearest, table
 
 
-def _keys(prints: np.ndarray, wide: bool) -> tuple[np.ndarray, np.ndarray]:
+def _keys(prints: np.ndarray, wide: bool, golay: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of the fingerprints, with the position of each one's print.
 
     A key names the half, the rule, the block that must agree and its value.
@@ -96,7 +94,7 @@ def _keys(prints: np.ndarray, wide: bool) -> tuple[np.ndarray, np.ndarray]:
     23; rule 1 takes those 23 bits as they are.  ``wide`` gives all codewords
     within four bits, otherwise only the nearest.
     """
-    basis, nearest, near = _golay()
+    basis, nearest, near = golay
     at, keys = [], []
     index = np.arange(len(prints))
     halves = ((prints >> np.uint64(32)).astype(np.int64), (prints & np.uint64(0xFFFFFFFF)).astype(np.int64))
@@ -121,9 +119,10 @@ def _keys(prints: np.ndarray, wide: bool) -> tuple[np.ndarray, np.ndarray]:
 
 def _emit_keys(wide: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        golay = _golay()
         for batch in batches:
             prints = batch["print"].to_numpy(np.int64)
-            keys, at = _keys(prints.view(np.uint64), wide)
+            keys, at = _keys(prints.view(np.uint64), wide, golay)
             yield pd.DataFrame({"key": keys, "print": prints[at]})
 
     return run
@@ -192,8 +191,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one row of each component: the first by id and content."""
     groups = near_duplicate_groups(docs, id_col, text_col, shingle)
     leaders = groups.select(F.col("component_id").alias("_id"), F.col("first_key").alias("_key")).distinct()
-    keyed = docs.withColumn("_text_key", text_key(F.col(text_col)))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
-    kept = keyed.join(leaders, same)
+    rows, names = numbered(docs)
+    same = F.col(names[id_col]).eqNullSafe(F.col("_id")) & (text_key(F.col(names[text_col])) == F.col("_key"))
     # Rows that repeat both id and text still share a place; one of them stays.
-    return kept.dropDuplicates(["_id", "_key"]).select(*docs.columns)
+    kept = rows.join(leaders, same).dropDuplicates(["_id", "_key"])
+    return kept.select(*[F.col(new).alias(c) for c, new in names.items()])

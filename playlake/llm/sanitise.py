@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.columns import replace_spans, text_key
+from playlake.llm.columns import numbered, replace_spans, text_key
 
 # Code from this module runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -181,9 +181,8 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         F.col(id_col).alias("_id"), F.col("key").alias("_key"), F.array_sort(F.transform("spans", lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"), s["mark"].alias("mark")))).alias("_spans")
     ).where(F.size("_spans") > 0).dropDuplicates(["_id", "_key"])
-    keyed = docs.withColumn("_text_key", text_key(F.col(text_col)))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
-    cleaned = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(
-        replace_spans(F.col(text_col), F.col("_spans"), lambda s: s["mark"])
-    )
-    return keyed.join(found, same, "left").withColumn(text_col, cleaned).select(*docs.columns)
+    rows, names = numbered(docs)
+    text = F.col(names[text_col])
+    same = F.col(names[id_col]).eqNullSafe(F.col("_id")) & (text_key(text) == F.col("_key"))
+    cleaned = F.when(F.col("_spans").isNull(), text).otherwise(replace_spans(text, F.col("_spans"), lambda s: s["mark"]))
+    return rows.join(found, same, "left").select(*[(cleaned if c == text_col else F.col(new)).alias(c) for c, new in names.items()])
