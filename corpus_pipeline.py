@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.llm import decontamination, mixing, near_duplicates, secrets, toxicity
-from playlake.llm.columns import text_key
+from playlake.llm.columns import numbered, text_key
 from playlake.session import ensure_checkpoint_dir, new_workspace
 from playlake.sources.tables import read_table
 
@@ -33,9 +33,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Documents that hold no passage of a benchmark text."""
     ensure_checkpoint_dir(spark)
     found = decontamination.find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    leaked = found.where(F.col("n_hit") > 0).select(F.col("doc_id").alias("_id"), "key").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key(F.col("text")) == F.col("key"))
-    return docs.join(leaked, same, "left_anti")
+    leaked = found.where(F.col("n_hit") > 0).select(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).distinct()
+    rows, names = numbered(docs)
+    same = F.col(names["doc_id"]).eqNullSafe(F.col("_id")) & (text_key(F.col(names["text"])) == F.col("_key"))
+    return rows.join(leaked, same, "left_anti").toDF(*names)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
