@@ -31,6 +31,7 @@ from playlake.plans import (
     sketches,
     stage,
     standin,
+    tastes,
 )
 
 MODULES = [models, increments, ingest, stage, features, facts, listening, charts, sketches, learning, histories, jobs, building_blocks, standin]
