@@ -34,7 +34,7 @@ from playlake.plans import (
     tastes,
 )
 
-MODULES = [models, increments, ingest, stage, features, facts, listening, charts, sketches, learning, histories, jobs, building_blocks, standin]
+MODULES = [models, increments, ingest, stage, features, facts, listening, charts, sketches, learning, histories, jobs, building_blocks, standin, tastes]
 
 
 def available_jobs() -> dict[str, object]:
