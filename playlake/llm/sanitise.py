@@ -1,10 +1,11 @@
-"""Find personal data, and the words near it that give it away.
+"""Find personal data, and the words that give it away.
 
 Addresses and numbers are matched by their shape.  Leaving them out is not
 enough when other words reveal them, so the corpus tells how much a word says
-about a protected value: their pointwise mutual information, as a share of
-all there is to know about the value (1: the word only occurs with it).
-Words above the limits are generalised or removed as well.
+about a protected value: how many bits it adds (their pointwise mutual
+information), and how many are then still missing to name the value.  Words
+beyond the limits are generalised or removed wherever they occur, also in
+texts that do not hold the value.
 """
 
 from __future__ import annotations
@@ -14,11 +15,14 @@ import sys
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playlake.llm.columns import numbered, replace_spans, text_key
 
@@ -34,6 +38,8 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W_]{3,}")
 NEAR = 8
+# Bits of the filter that picks the words to look up; 8 MB, whatever the corpus.
+FILTER_BITS = 1 << 26
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -85,21 +91,33 @@ def _hash(value: str) -> int:
     return xxhash.xxh64_intdigest(value.encode("utf-8", "replace")) - (1 << 63)
 
 
-def _near_terms(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int]]:
-    """``(entity, term, start, end, passage)`` of the ``NEAR`` words on either
-    side of each protected value; values themselves are no terms."""
+def _whole_terms(text: str, start: int, end: int) -> list[re.Match]:
+    """Terms between two places of ``text``, without those that go on beyond them."""
+    cut_before = start > 0 and text[start - 1].isalnum()
+    cut_after = end < len(text) and text[end].isalnum()
+    return [m for m in TERM.finditer(text, start, end)
+            if not (cut_before and m.start() == start or cut_after and m.end() == end)]
+
+
+def _near_terms(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """``(entity, term, passage)`` of the ``NEAR`` words on either side of
+    each protected value; values themselves are no terms."""
     out = []
     taken = sorted((a, b) for _, a, b in found)
     for kind, start, end in found:
-        before = [m for m in TERM.finditer(text, max(0, start - 30 * NEAR), start)][-NEAR:]
-        after = [m for m, _ in zip(TERM.finditer(text, end, end + 30 * NEAR), range(NEAR))]
-        terms = [m for m in before + after if not any(a < m.end() and m.start() < b for a, b in taken)]
+        before = _whole_terms(text, max(0, start - 30 * NEAR), start)[-NEAR:]
+        after = _whole_terms(text, end, min(len(text), end + 30 * NEAR))[:NEAR]
+        terms = [m[0].lower() for m in before + after if not any(a < m.end() and m.start() < b for a, b in taken)]
         entity = _hash(f"{KINDS[kind]}:{text[start:end].lower()}")
-        passage = _hash(" ".join(m[0].lower() for m in terms))
-        out += [(entity, _hash(m[0].lower()), m.start(), m.end(), passage) for m in terms]
+        passage = _hash(" ".join(terms))
+        out += [(entity, _hash(t), passage) for t in terms]
     return out
 
 
+def _terms(text: str | None) -> set[str]:
+    return {t.lower() for t in set(TERM.findall(text or ""))}
+
+
 def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     held: Counter = Counter()
 
@@ -108,30 +126,97 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         for text in batch["text"]:
-            held.update(set(TERM.findall((text or "").lower())))
+            held.update(_terms(text))
             if len(held) > 500_000:
                 yield rows()
                 held.clear()
     yield rows()
 
 
+def revealing_terms(near: DataFrame, terms: DataFrame, n_texts: int, generalise_at: float, least_bits: float) -> DataFrame:
+    """``term, chance`` of the terms that reveal a protected value.
+
+    ``near`` has a row ``row, entity, term, passage`` for each term beside a
+    value, ``terms`` the number of texts ``docs`` with each term.  ``chance``
+    is the share of a term's texts in which it stands beside the value.  Rare
+    words meet rare values by accident the more often the larger the corpus,
+    so all their meetings together must tell more than which text is meant.
+    """
+    pairs = near.groupBy("row", "entity", "term").agg(F.min("passage").alias("passage"))
+    pairs = pairs.groupBy("entity", "term").agg(
+        F.count(F.lit(1)).alias("both"), F.min("passage").alias("low"), F.max("passage").alias("high")
+    ).where(F.col("low") != F.col("high"))
+    entities = near.select("row", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
+    chance = F.col("both") / F.col("docs")
+    told = pairs.join(entities, "entity").join(terms, "term").select(
+        "term", "both", chance.alias("chance"), F.log2(chance * F.lit(float(n_texts)) / F.col("with_entity")).alias("bits"))
+    by_accident = F.col("both") * F.col("bits") < F.log2(F.lit(float(max(n_texts, 1))))
+    told = told.where((F.col("chance") >= generalise_at) & (F.col("bits") >= least_bits) & ~by_accident)
+    return told.groupBy("term").agg(F.max("chance").alias("chance"))
+
+
+def _term_places(docs: DataFrame, id_col: str, text_col: str, wanted: DataFrame) -> DataFrame:
+    """``id, key, term, start, end`` wherever a term of ``wanted`` occurs
+    outside personal data, and for the few others that its filter lets through."""
+    bit = F.col("term").bitwiseAND(FILTER_BITS - 1)
+    one = F.call_function("shiftleft", F.lit(1), bit.bitwiseAND(7).cast("int"))
+    held = wanted.groupBy(F.shiftright(bit, 3).alias("at")).agg(F.bit_or(one).alias("bits")).toPandas()
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    bits[held["at"].to_numpy(int)] = held["bits"].to_numpy(np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, known = shared.value, {}
+
+        def passes(term: str) -> bool:
+            if term not in known:
+                if len(known) > 500_000:
+                    known.clear()
+                bit = _hash(term) & (FILTER_BITS - 1)
+                known[term] = bool(bits[bit >> 3] >> (bit & 7) & 1)
+            return known[term]
+
+        for batch in batches:
+            places = []
+            for i, text in enumerate(batch.column("text").to_pylist()):
+                hits = {t: _hash(t) for t in _terms(text) if passes(t)}
+                if hits:
+                    inside = np.zeros(len(text) + 1, bool)
+                    for _, a, b in personal_data(text):
+                        inside[a:b] = True
+                    places += [(i, hits[t], m.start(), m.end()) for m in TERM.finditer(text)
+                               if (t := m[0].lower()) in hits and not inside[m.start():m.end()].any()]
+            at, term, start, end = (pa.array(c, pa.int64()) for c in (zip(*places) if places else [[]] * 4))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(at), batch.column("key").take(at), term, start, end],
+                ["id", "key", "term", "start", "end"])
+
+    long = T.LongType()
+    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType)]
+                          + [T.StructField(c, long) for c in ("key", "term", "start", "end")])
+    texts = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(find, schema)
+
+
 def find_personal_data(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    generalise_at: float = 0.7,
-    remove_at: float = 0.95,
+    generalise_at: float = 0.5,
+    remove_at: float = 0.9,
+    least_bits: float = 2.0,
 ) -> DataFrame:
     """Per row of ``docs``: ``id_col, key, spans``.
 
     ``spans`` lists ``struct<rank, start, end, kind, mark>`` by kind and
-    start.  Kinds are those of ``KINDS``, then ``term`` for words that reveal
-    a value beside which they stand: from ``generalise_at`` of the value's
-    information on, ``mark`` (what to write instead) names only their sort;
-    from ``remove_at`` on it is empty.  One passage proves nothing, so a word
-    must stand near the value in two different passages; copies of a passage
-    count as one.  ``key`` is the content key of the text.  Null and empty
-    texts have no spans; repeated rows each give a row.
+    start.  Kinds are those of ``KINDS``, then ``term`` for every occurrence
+    of a word that reveals a value.  A word does if it stands near the value
+    in at least ``generalise_at`` of the texts that have the word, and thereby
+    tells ``least_bits`` or more about it (a word no rarer without the value
+    tells nothing).  Then ``mark`` (what to write instead) names only its
+    sort; from ``remove_at`` on it is empty.  One text proves nothing, so a
+    word must stand near the value in two texts; copies count as one.  ``key`` is the content key of the text.  Null and
+    empty texts have no spans; repeated rows each give a row.
     """
 
     @F.pandas_udf("base array<array<long>>, near array<array<long>>")
@@ -145,31 +230,24 @@ def find_personal_data(
         text_key(F.col(text_col)).alias("key"), scan(F.col(text_col)).alias("found"),
     ).select("row", "id", "key", "found.*").checkpoint()
     near = rows.select("row", F.explode("near").alias("n")).select(
-        "row", *[F.col("n")[i].alias(c) for i, c in enumerate(("entity", "term", "start", "end", "passage"))]
+        "row", *[F.col("n")[i].alias(c) for i, c in enumerate(("entity", "term", "passage"))]
     )
-    pairs = near.groupBy("row", "entity", "term").agg(F.min("passage").alias("low"), F.max("passage").alias("high"))
-    pairs = pairs.groupBy("entity", "term").agg(
-        F.count(F.lit(1)).alias("both"), F.min("low").alias("low"), F.max("high").alias("high")
-    ).where(F.col("low") != F.col("high"))
-    entities = near.select("row", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
     terms = docs.select(F.col(text_col).alias("text")).mapInPandas(_count_terms, "term long, docs long")
-    terms = terms.groupBy("term").agg(F.sum("docs").alias("with_term"))
-    everything = F.lit(float(max(rows.count(), 1)))
-    # log(P(both) / (P(entity) P(term))) / log(1 / P(entity))
-    told = 1 - F.log(F.col("with_term") / F.col("both")) / F.nullif(F.log(everything / F.col("with_entity")), F.lit(0.0))
-    telling = pairs.join(entities, "entity").join(terms, "term").select("entity", "term", told.alias("told"))
-    telling = telling.where(F.col("told") >= generalise_at)
-    added = near.join(telling, ["entity", "term"]).groupBy("row", "start", "end").agg(F.max("told").alias("told"))
-    added = added.groupBy("row").agg(F.collect_list(F.struct(
+    terms = terms.groupBy("term").agg(F.sum("docs").alias("docs"))
+    telling = revealing_terms(near, terms, rows.count(), generalise_at, least_bits).checkpoint()
+    added = _term_places(docs, id_col, text_col, telling).join(telling, "term").groupBy(
+        F.col("id").alias("in_id"), F.col("key").alias("in_key")
+    ).agg(F.collect_set(F.struct(
         F.lit(len(KINDS)).alias("rank"), "start", "end", F.lit("term").alias("kind"),
-        F.when(F.col("told") >= remove_at, "").otherwise("[WORD]").alias("mark"),
+        F.when(F.col("chance") >= remove_at, "").otherwise("[WORD]").alias("mark"),
     )).alias("added"))
     names = F.array(*map(F.lit, KINDS))
     known = F.transform("base", lambda b: F.struct(
         b[0].cast("int").alias("rank"), b[1].alias("start"), b[2].alias("end"), names[b[0].cast("int")].alias("kind"),
         F.concat(F.lit("["), F.upper(names[b[0].cast("int")]), F.lit("]")).alias("mark"),
     ))
-    return rows.join(added, "row", "left").select(
+    same = F.col("id").eqNullSafe(F.col("in_id")) & (F.col("key") == F.col("in_key"))
+    return rows.join(added, same, "left").select(
         F.col("id").alias(id_col), "key",
         F.array_sort(F.concat(known, F.coalesce("added", F.array()))).alias("spans"),
     )
