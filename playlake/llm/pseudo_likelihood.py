@@ -2,23 +2,29 @@
 
 A small window network predicts every word from the words on both sides of
 it; a document's score is the sum of the log-probabilities of its words.
-Words are hashed to a fixed number of tokens, and tokens fall into classes of
-about equal frequency.  The network predicts the class of the hidden word
-from the classes around it, and the word's share of its class comes from
-counts over the whole corpus.  Training also covers the whole corpus: in each
-pass every task fits its own documents from the shared weights, and the
-results are averaged by words seen.
+Every word has a vector as neighbour and one as target.  To keep a prediction
+cheap, words fall into classes of about equal frequency: the network predicts
+the class of the hidden word, then the word among those of its class.
+
+The vocabulary comes from a count of all words of all documents.  It grows
+with the square root of their number, so that it fits in memory at any size:
+the more frequent half are words of their own; all others are dealt over the
+other half by hash, and share a vector with the few that fall to the same cell.
+Training also covers the whole corpus: in each pass every task fits its own
+documents from the shared weights, and each word's vectors are averaged over
+the tasks that saw it.
 """
 
 from __future__ import annotations
 
 import sys
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,156 +32,234 @@ from pyspark.sql import functions as F
 # Code from this module runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TOKENS = 1 << 16
-CLASSES = 64
+LEAST_TOKENS = 1 << 13
 HIDDEN = 16
 SIDE = 2
 OFFSETS = [k for k in range(-SIDE, SIDE + 1) if k]
-BATCH = 8192
+BATCH = 1 << 14
+WIDTH = 2 * HIDDEN + 1
+COLUMNS = [f"w{k}" for k in range(WIDTH)]
+
 
+def _words(text: str | None) -> list[bytes]:
+    """The white-space separated words of ``text``, A-Z in lower case."""
+    return (text or "").encode("utf-8", "replace").lower().split()
 
-def tokens(text: str | None) -> np.ndarray:
-    """Token of every white-space separated word of ``text``, A-Z in lower case."""
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    return np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) % TOKENS
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
 @dataclass
+class Vocabulary:
+    """Tokens by falling frequency: ``counts`` of each in the corpus and how
+    many ``words`` share it.  ``known`` holds the sorted hashes of the words
+    that have their own token, ``own`` those tokens; any other word has the
+    token of its cell."""
+
+    known: np.ndarray
+    own: np.ndarray
+    cells: np.ndarray
+    counts: np.ndarray
+    words: np.ndarray
+
+    def tokens(self, text: str | None) -> np.ndarray:
+        hashes = _hashes(_words(text))
+        tokens = self.cells[hashes % len(self.cells)]
+        if len(self.known):
+            at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+            tokens = np.where(self.known[at] == hashes, self.own[at], tokens)
+        return tokens
+
+    def grouped(self, texts: pd.Series, most_words: int = 200_000) -> Iterator[list[np.ndarray]]:
+        """Tokens of the texts, in lists of about ``most_words`` words."""
+        held, n = [], 0
+        for text in texts:
+            held.append(self.tokens(text))
+            n += len(held[-1])
+            if n >= most_words:
+                yield held
+                held, n = [], 0
+        if held:
+            yield held
+
+
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held: Counter = Counter()
+    for batch in batches:
+        for text in batch["text"]:
+            held.update(_words(text))
+            if len(held) > 500_000:
+                yield pd.DataFrame({"word": _hashes(list(held)), "n": list(held.values())})
+                held.clear()
+    yield pd.DataFrame({"word": _hashes(list(held)), "n": np.array(list(held.values()), np.int64)})
+
+
+def count_vocabulary(docs: DataFrame, text_col: str = "text") -> Vocabulary:
+    """The vocabulary of all texts in ``docs``."""
+    counts = docs.select(F.col(text_col).alias("text")).mapInPandas(_count_words, "word long, n long")
+    counts = counts.groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    half = max(LEAST_TOKENS, 2 * int(total ** 0.5)) // 2
+    top = counts.orderBy(F.desc("n"), "word").limit(half).toPandas().sort_values("word")
+    dealt = counts.groupBy(F.pmod("word", F.lit(half)).alias("cell")).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
+    known, times = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+    in_cell = np.zeros((2, half), np.int64)
+    in_cell[:, dealt["cell"].to_numpy(np.int64)] = dealt[["n", "words"]].to_numpy(np.int64).T
+    np.subtract.at(in_cell[0], known % half, times)
+    np.subtract.at(in_cell[1], known % half, 1)
+    counts = np.concatenate([times, in_cell[0]])
+    words = np.concatenate([np.ones(len(known), np.int64), np.maximum(in_cell[1], 1)])
+    order = np.argsort(-counts, kind="stable")
+    token = np.empty(len(order), np.int64)
+    token[order] = np.arange(len(order))
+    return Vocabulary(known, token[:len(known)], token[len(known):], counts[order], words[order])
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    scores -= scores.max(1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(1, keepdims=True)
+    return scores
+
+
 class WindowNetwork:
-    """``within``: log share of each token in its class; ``classes``: the
-    class of each token.  Class ``CLASSES`` stands for places outside the text."""
-
-    classes: np.ndarray
-    within: np.ndarray
-    weights: list[np.ndarray]
-
-    @staticmethod
-    def start(counts: np.ndarray) -> WindowNetwork:
-        """Classes by frequency bins from the corpus counts; small fixed weights."""
-        smooth = counts + 1.0
-        order = np.argsort(-smooth, kind="stable")
-        reach = np.cumsum(smooth[order]) / smooth.sum()
-        classes = np.empty(TOKENS, np.int64)
-        classes[order] = np.minimum((reach * CLASSES).astype(int), CLASSES - 1)
-        held = np.bincount(classes, smooth, CLASSES)
-        rng = np.random.default_rng(1)
-        return WindowNetwork(classes, np.log(smooth / held[classes]), [
-            rng.normal(0, 0.1, (len(OFFSETS), CLASSES + 1, HIDDEN)).astype(np.float32),
-            np.zeros(HIDDEN, np.float32),
-            rng.normal(0, 0.1, (HIDDEN, CLASSES)).astype(np.float32),
-            np.log((held + 1) / (held + 1).sum()).astype(np.float32),
-        ])
+    """All weights are rows of ``table``: one for each token (vector as
+    neighbour, vector as target, bias), one for places outside the text, then
+    one for each class (vector, bias), each offset (scale) and the hidden bias."""
+
+    def __init__(self, vocabulary: Vocabulary, table: np.ndarray | None = None):
+        self.vocabulary = vocabulary
+        smooth = vocabulary.counts + 1.0
+        n = self.outside = len(smooth)
+        reach = (np.cumsum(smooth) - smooth / 2) / smooth.sum()
+        _, self.first, self.classes = np.unique((reach * int(n ** 0.5)).astype(int), return_index=True, return_inverse=True)
+        self.ends = np.append(self.first[1:], n)
+        k = len(self.first)
+        if table is None:
+            rng = np.random.default_rng(1)
+            table = rng.normal(0, 0.1, (n + 1 + k + len(OFFSETS) + 1, WIDTH)).astype(np.float32)
+            table[:n, -1] = np.log(smooth)
+            table[n + 1:n + 1 + k, HIDDEN] = np.log(np.add.reduceat(smooth, self.first) / smooth.sum())
+            table[n + 1 + k:] *= 10
+            table[-1] = 0
+        self.table = table
+
+    def parts(self, table: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Views of ``table``: neighbours, targets, their bias, classes, their
+        bias, scales of the offsets, hidden bias."""
+        n, k = self.outside, len(self.first)
+        classes = table[n + 1:n + 1 + k]
+        return (table[:n + 1, :HIDDEN], table[:n, HIDDEN:-1], table[:n, -1], classes[:, :HIDDEN], classes[:, HIDDEN],
+                table[n + 1 + k:-1, :HIDDEN], table[-1, :HIDDEN])
 
     def _around(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Classes of all words of ``texts`` in a row, and of their neighbours."""
-        gap = np.full(SIDE, CLASSES)
-        line = np.concatenate([gap, *[x for t in texts for x in (self.classes[t], gap)]])
-        places = np.flatnonzero(line < CLASSES)
+        """All tokens of ``texts`` in a row, and their neighbours."""
+        gap = np.full(SIDE, self.outside)
+        line = np.concatenate([gap, *[x for t in texts for x in (t, gap)]])
+        places = np.flatnonzero(line < self.outside)
         return line[places], np.stack([line[places + k] for k in OFFSETS])
 
-    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inputs, bias, outputs, prior = self.weights
-        hidden = bias + inputs[0][around[0]]
-        for k in range(1, len(OFFSETS)):
-            hidden += inputs[k][around[k]]
-        np.tanh(hidden, out=hidden)
-        scores = hidden @ outputs
-        scores += prior
-        scores -= scores.max(1, keepdims=True)
-        np.exp(scores, out=scores)
-        scores /= scores.sum(1, keepdims=True)
-        return hidden, scores
+    def _hidden(self, around: np.ndarray) -> np.ndarray:
+        neighbours, *_, scales, bias = self.parts(self.table)
+        hidden = np.repeat(bias[None], around.shape[1], 0)
+        for tokens, scale in zip(around, scales):
+            hidden += neighbours[tokens] * scale
+        return np.tanh(hidden, out=hidden)
+
+    def _by_class(self, target: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """First and last token of each class in ``target``, and where it occurs."""
+        classes = self.classes[target]
+        order = np.argsort(classes, kind="stable")
+        cuts = np.flatnonzero(np.diff(classes[order])) + 1
+        for places in np.split(order, cuts):
+            c = classes[places[0]]
+            yield self.first[c], self.ends[c], places
 
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         """Sum of the conditional log-probabilities of each text's words."""
+        _, targets, bias, classes, class_bias, *_ = self.parts(self.table)
         target, around = self._around(texts)
-        logs = np.empty(len(target))
+        logs = -np.log(self.vocabulary.words[target])
         for at in range(0, len(target), BATCH):
-            part = slice(at, at + BATCH)
-            _, p = self._forward(around[:, part])
-            logs[part] = np.log(p[np.arange(len(p)), target[part]] + 1e-30)
-        doc = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        if len(doc):
-            logs += self.within[np.concatenate(texts)]
-        return np.bincount(doc, logs, len(texts))
-
-    def train(self, texts: list[np.ndarray], memory: list[np.ndarray], rate: float) -> int:
-        """One pass of adaptive gradient steps; returns the words seen."""
-        target, around = self._around(texts)
-        inputs, bias, outputs, prior = self.weights
-        rows = np.arange(BATCH)
-        for at in range(0, len(target), BATCH):
-            part = slice(at, at + BATCH)
-            seen = around[:, part]
-            hidden, wrong = self._forward(seen)
-            n = len(wrong)
-            wrong[rows[:n], target[part]] -= 1.0
-            wrong /= n
-            back = (wrong @ outputs.T) * (1 - hidden * hidden)
-            slopes = [np.empty_like(inputs), back.sum(0), hidden.T @ wrong, wrong.sum(0)]
-            for k in range(len(OFFSETS)):
-                marks = np.zeros((n, CLASSES + 1), np.float32)
-                marks[rows[:n], seen[k]] = 1.0
-                slopes[0][k] = marks.T @ back
-            for w, g, m in zip(self.weights, slopes, memory):
-                m += g * g
-                w -= rate * g / (np.sqrt(m) + 1e-6)
-        return len(target)
-
-
-def _grouped(texts: pd.Series, most_words: int = 200_000) -> Iterator[list[np.ndarray]]:
-    """Tokens of the texts, in lists of about ``most_words`` words."""
-    held, n = [], 0
-    for text in texts:
-        held.append(tokens(text))
-        n += len(held[-1])
-        if n >= most_words:
-            yield held
-            held, n = [], 0
-    if held:
-        yield held
+            part = target[at:at + BATCH]
+            hidden = self._hidden(around[:, at:at + BATCH])
+            chance = _softmax(hidden @ classes.T + class_bias)[np.arange(len(part)), self.classes[part]]
+            for a, b, places in self._by_class(part):
+                if b - a > 1:
+                    within = _softmax(hidden[places] @ targets[a:b].T + bias[a:b])
+                    chance[places] *= within[np.arange(len(places)), part[places] - a]
+            logs[at:at + BATCH] += np.log(chance + 1e-30)
+        return np.bincount(np.repeat(np.arange(len(texts)), [len(t) for t in texts]), logs, len(texts))
 
+    def train(self, texts: list[np.ndarray], memory: np.ndarray, rate: float) -> None:
+        """One pass of adaptive gradient steps over ``texts``."""
+        neighbours, targets, bias, classes, class_bias, scales, hidden_bias = weights = self.parts(self.table)
+        held = self.parts(memory)
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(TOKENS, np.int64)
-    for batch in batches:
-        for texts in _grouped(batch["text"]):
-            total += np.bincount(np.concatenate(texts), minlength=TOKENS)
-    seen = np.flatnonzero(total)
-    yield pd.DataFrame({"i": seen, "n": total[seen]})
+        def step(k: int, rows: slice | np.ndarray, slope: np.ndarray) -> None:
+            squares = held[k][rows] + slope * slope
+            held[k][rows] = squares
+            weights[k][rows] -= rate * slope / np.sqrt(squares)
+
+        target, around = self._around(texts)
+        for at in range(0, len(target), BATCH):
+            part, seen = target[at:at + BATCH], around[:, at:at + BATCH]
+            hidden = self._hidden(seen)
+            wrong = _softmax(hidden @ classes.T + class_bias)
+            wrong[np.arange(len(part)), self.classes[part]] -= 1
+            back = wrong @ classes
+            for a, b, places in self._by_class(part):
+                if b - a > 1:
+                    own = hidden[places]
+                    miss = _softmax(own @ targets[a:b].T + bias[a:b])
+                    miss[np.arange(len(places)), part[places] - a] -= 1
+                    back[places] += miss @ targets[a:b]
+                    step(1, slice(a, b), miss.T @ own)
+                    step(2, slice(a, b), miss.sum(0))
+            back *= 1 - hidden * hidden
+            step(3, slice(None), wrong.T @ hidden)
+            step(4, slice(None), wrong.sum(0))
+            order = np.argsort(seen, axis=None)
+            tokens = seen.ravel()[order]
+            starts = np.flatnonzero(np.diff(tokens, prepend=-1))
+            slopes = (back[None] * scales[:, None]).reshape(-1, HIDDEN)[order]
+            scale_slopes = np.stack([(back * neighbours[t]).sum(0) for t in seen])
+            step(0, tokens[starts], np.add.reduceat(slopes, starts))
+            step(5, slice(None), scale_slopes)
+            step(6, slice(None), back.sum(0))
 
 
 def train_network(docs: DataFrame, text_col: str = "text", passes: int = 1, rate: float = 0.1) -> WindowNetwork:
     """Fit the network on every word of every text in ``docs``.
 
-    What reaches the Spark driver has a fixed size: one count per token and
-    one value per weight.
+    What reaches the Spark driver has the size of the vocabulary.
     """
+    network = WindowNetwork(count_vocabulary(docs, text_col))
     texts = docs.select(F.col(text_col).alias("text"))
-    sums = texts.mapInPandas(_count, "i long, n long").groupBy("i").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(TOKENS)
-    counts[sums["i"].to_numpy(int)] = sums["n"].to_numpy(float)
-    network = WindowNetwork.start(counts)
-
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = WindowNetwork(network.classes, network.within, [w.copy() for w in network.weights])
-        memory = [np.full_like(w, 1e-4) for w in own.weights]
-        n = 0
-        for batch in batches:
-            for group in _grouped(batch["text"]):
-                n += own.train(group, memory, rate)
-        if n:
-            flat = np.concatenate([w.ravel() for w in own.weights]).astype(float)
-            yield pd.DataFrame({"i": np.arange(len(flat)), "w": flat * n, "n": n})
-
     for _ in range(passes):
-        fitted = texts.mapInPandas(fit, "i long, w double, n long")
-        mean = fitted.groupBy("i").agg((F.sum("w") / F.sum("n")).alias("w")).toPandas().sort_values("i")
-        if len(mean):
-            flat, at = mean["w"].to_numpy(np.float32), 0
-            for k, w in enumerate(network.weights):
-                network.weights[k] = flat[at:at + w.size].reshape(w.shape)
-                at += w.size
+        shared = docs.sparkSession.sparkContext.broadcast((network.vocabulary, network.table))
+
+        def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            vocabulary, table = shared.value
+            own = WindowNetwork(vocabulary, table.copy())
+            memory = np.full_like(table, 0.1)
+            seen = np.zeros(own.outside, np.int64)
+            for batch in batches:
+                for group in vocabulary.grouped(batch["text"]):
+                    own.train(group, memory, rate)
+                    seen += np.bincount(np.concatenate(group), minlength=len(seen))
+            if seen.any():
+                weight = np.append(seen, np.full(len(table) - len(seen), seen.sum()))
+                rows = np.flatnonzero(weight)
+                yield pd.DataFrame(own.table[rows], columns=COLUMNS).assign(i=rows, n=weight[rows])
+
+        fitted = texts.mapInPandas(fit, ", ".join(f"{c} float" for c in COLUMNS) + ", i long, n long")
+        mean = fitted.groupBy("i").agg(*[(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c) for c in COLUMNS]).toPandas()
+        table = network.table.copy()
+        table[mean["i"].to_numpy(np.int64)] = mean[COLUMNS].to_numpy(np.float32)
+        network = WindowNetwork(network.vocabulary, table)
     return network
 
 
@@ -191,7 +275,7 @@ def score_documents(docs: DataFrame, network: WindowNetwork, text_col: str = "te
     @F.pandas_udf("n_words long, log_likelihood double, per_word double")
     def score(texts: pd.Series) -> pd.DataFrame:
         sizes, sums = [], []
-        for group in _grouped(texts):
+        for group in shared.value.vocabulary.grouped(texts):
             sizes += [len(t) for t in group]
             sums += shared.value.log_likelihoods(group).tolist()
         return pd.DataFrame({"n_words": sizes, "log_likelihood": sums,
