@@ -117,11 +117,27 @@ def count_vocabulary(docs: DataFrame, text_col: str = "text") -> Vocabulary:
     return Vocabulary(known, token[:len(known)], token[len(known):], counts[order], words[order])
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(1, keepdims=True)
+def _powers(hidden: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of the scores of ``vectors`` and their sum in each row;
+    scores beyond 60 count as 60, which keeps the sums finite."""
+    scores = hidden @ vectors.T
+    np.clip(scores, -60, 60, out=scores)
     np.exp(scores, out=scores)
-    scores /= scores.sum(1, keepdims=True)
-    return scores
+    return scores, scores @ np.ones(len(vectors), np.float32)
+
+
+def _misses(hidden: np.ndarray, vectors: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Predicted chance of each of ``vectors``, less 1 for the right one."""
+    powers, total = _powers(hidden, vectors)
+    powers *= (1 / total)[:, None]
+    powers[np.arange(len(right)), right] -= 1
+    return powers
+
+
+def _chances(hidden: np.ndarray, vectors: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Predicted chance of the right one of ``vectors``."""
+    powers, total = _powers(hidden, vectors)
+    return powers[np.arange(len(right)), right] / total
 
 
 class WindowNetwork:
@@ -135,23 +151,24 @@ class WindowNetwork:
         n = self.outside = len(smooth)
         reach = (np.cumsum(smooth) - smooth / 2) / smooth.sum()
         _, self.first, self.classes = np.unique((reach * int(n ** 0.5)).astype(int), return_index=True, return_inverse=True)
+        self.classes = self.classes.astype(np.uint16)
         self.ends = np.append(self.first[1:], n)
         k = len(self.first)
         if table is None:
             rng = np.random.default_rng(1)
             table = rng.normal(0, 0.1, (n + 1 + k + len(OFFSETS) + 1, WIDTH)).astype(np.float32)
-            table[:n, -1] = np.log(smooth)
-            table[n + 1:n + 1 + k, HIDDEN] = np.log(np.add.reduceat(smooth, self.first) / smooth.sum())
+            held = np.add.reduceat(smooth, self.first)
+            table[:n, -1] = np.log(smooth / held[self.classes])
+            table[n + 1:n + 1 + k, HIDDEN] = np.log(held / smooth.sum())
             table[n + 1 + k:] *= 10
             table[-1] = 0
         self.table = table
 
     def parts(self, table: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Views of ``table``: neighbours, targets, their bias, classes, their
-        bias, scales of the offsets, hidden bias."""
+        """Views of ``table``: neighbours, targets and classes (each with its
+        bias last), scales of the offsets, hidden bias."""
         n, k = self.outside, len(self.first)
-        classes = table[n + 1:n + 1 + k]
-        return (table[:n + 1, :HIDDEN], table[:n, HIDDEN:-1], table[:n, -1], classes[:, :HIDDEN], classes[:, HIDDEN],
+        return (table[:n + 1, :HIDDEN], table[:n, HIDDEN:], table[n + 1:n + 1 + k, :HIDDEN + 1],
                 table[n + 1 + k:-1, :HIDDEN], table[-1, :HIDDEN])
 
     def _around(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -162,14 +179,16 @@ class WindowNetwork:
         return line[places], np.stack([line[places + k] for k in OFFSETS])
 
     def _hidden(self, around: np.ndarray) -> np.ndarray:
+        """The hidden layer, and a last column of ones that meets the biases."""
         neighbours, *_, scales, bias = self.parts(self.table)
-        hidden = np.repeat(bias[None], around.shape[1], 0)
-        for tokens, scale in zip(around, scales):
-            hidden += neighbours[tokens] * scale
-        return np.tanh(hidden, out=hidden)
+        hidden = np.ones((around.shape[1], HIDDEN + 1), np.float32)
+        hidden[:, :-1] = np.tanh(sum((neighbours[tokens] * scale for tokens, scale in zip(around, scales)), bias))
+        return hidden
 
     def _by_class(self, target: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """First and last token of each class in ``target``, and where it occurs."""
+        if not len(target):
+            return
         classes = self.classes[target]
         order = np.argsort(classes, kind="stable")
         cuts = np.flatnonzero(np.diff(classes[order])) + 1
@@ -179,23 +198,22 @@ class WindowNetwork:
 
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         """Sum of the conditional log-probabilities of each text's words."""
-        _, targets, bias, classes, class_bias, *_ = self.parts(self.table)
+        _, targets, classes, *_ = self.parts(self.table)
         target, around = self._around(texts)
-        logs = -np.log(self.vocabulary.words[target])
+        hidden, chance = np.empty((len(target), HIDDEN + 1), np.float32), np.empty(len(target))
         for at in range(0, len(target), BATCH):
-            part = target[at:at + BATCH]
-            hidden = self._hidden(around[:, at:at + BATCH])
-            chance = _softmax(hidden @ classes.T + class_bias)[np.arange(len(part)), self.classes[part]]
-            for a, b, places in self._by_class(part):
-                if b - a > 1:
-                    within = _softmax(hidden[places] @ targets[a:b].T + bias[a:b])
-                    chance[places] *= within[np.arange(len(places)), part[places] - a]
-            logs[at:at + BATCH] += np.log(chance + 1e-30)
+            part = slice(at, at + BATCH)
+            hidden[part] = self._hidden(around[:, part])
+            chance[part] = _chances(hidden[part], classes, self.classes[target[part]])
+        for a, b, places in self._by_class(target):
+            if b - a > 1:
+                chance[places] *= _chances(hidden[places], targets[a:b], target[places] - a)
+        logs = np.log(chance + 1e-30) - np.log(self.vocabulary.words[target])
         return np.bincount(np.repeat(np.arange(len(texts)), [len(t) for t in texts]), logs, len(texts))
 
     def train(self, texts: list[np.ndarray], memory: np.ndarray, rate: float) -> None:
         """One pass of adaptive gradient steps over ``texts``."""
-        neighbours, targets, bias, classes, class_bias, scales, hidden_bias = weights = self.parts(self.table)
+        neighbours, targets, classes, scales, _ = weights = self.parts(self.table)
         held = self.parts(memory)
 
         def step(k: int, rows: slice | np.ndarray, slope: np.ndarray) -> None:
@@ -207,28 +225,24 @@ class WindowNetwork:
         for at in range(0, len(target), BATCH):
             part, seen = target[at:at + BATCH], around[:, at:at + BATCH]
             hidden = self._hidden(seen)
-            wrong = _softmax(hidden @ classes.T + class_bias)
-            wrong[np.arange(len(part)), self.classes[part]] -= 1
+            wrong = _misses(hidden, classes, self.classes[part])
             back = wrong @ classes
             for a, b, places in self._by_class(part):
                 if b - a > 1:
                     own = hidden[places]
-                    miss = _softmax(own @ targets[a:b].T + bias[a:b])
-                    miss[np.arange(len(places)), part[places] - a] -= 1
+                    miss = _misses(own, targets[a:b], part[places] - a)
                     back[places] += miss @ targets[a:b]
                     step(1, slice(a, b), miss.T @ own)
-                    step(2, slice(a, b), miss.sum(0))
-            back *= 1 - hidden * hidden
-            step(3, slice(None), wrong.T @ hidden)
-            step(4, slice(None), wrong.sum(0))
+            step(2, slice(None), wrong.T @ hidden)
+            back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
             order = np.argsort(seen, axis=None)
             tokens = seen.ravel()[order]
             starts = np.flatnonzero(np.diff(tokens, prepend=-1))
-            slopes = (back[None] * scales[:, None]).reshape(-1, HIDDEN)[order]
+            slopes = (back * scales[:, None]).reshape(-1, HIDDEN)[order]
             scale_slopes = np.stack([(back * neighbours[t]).sum(0) for t in seen])
             step(0, tokens[starts], np.add.reduceat(slopes, starts))
-            step(5, slice(None), scale_slopes)
-            step(6, slice(None), back.sum(0))
+            step(3, slice(None), scale_slopes)
+            step(4, slice(None), back.sum(0))
 
 
 def train_network(docs: DataFrame, text_col: str = "text", passes: int = 1, rate: float = 0.1) -> WindowNetwork:

@@ -3,7 +3,6 @@
 import math
 import random
 
-import numpy as np
 import pytest
 
 from playlake.llm import pseudo_likelihood
@@ -22,22 +21,19 @@ def network(spark):
 
 def chances(network, text, place):
     """Probability of every token at ``place``, by plain loops."""
-    neighbours, targets, bias, classes, class_bias, scales, hidden_bias = network.parts(network.table.astype(float))
+    neighbours, targets, classes, scales, hidden_bias = network.parts(network.table.astype(float))
     line = list(network.vocabulary.tokens(text))
     around = [line[place + k] if 0 <= place + k < len(line) else network.outside for k in OFFSETS]
     hidden = [math.tanh(hidden_bias[j] + sum(neighbours[t][j] * s[j] for t, s in zip(around, scales))) for j in range(HIDDEN)]
 
-    def softmax(vectors, biases):
-        powers = [math.exp(sum(h * v for h, v in zip(hidden, vector)) + b) for vector, b in zip(vectors, biases)]
-        return [p / sum(powers) for p in powers]
+    def softmax(vectors):
+        powers = [math.exp(sum(h * v for h, v in zip([*hidden, 1], vector))) for vector in vectors.tolist()]
+        total = sum(powers)
+        return [p / total for p in powers]
 
     out = []
-    for chance, a, b in zip(softmax(classes, class_bias), network.first, network.ends):
-        if b - a > 2000:  # The rows of unused tokens are many; numpy sums them as well.
-            powers = np.exp(targets[a:b] @ hidden + bias[a:b])
-            out += list(chance * powers / powers.sum())
-        else:
-            out += [chance * p for p in softmax(targets[a:b], bias[a:b])]
+    for chance, a, b in zip(softmax(classes), network.first, network.ends):
+        out += [chance * p for p in softmax(targets[a:b])]
     return line[place], out
 
 
