@@ -21,6 +21,7 @@ from playlake.plans import (
     charts,
     facts,
     features,
+    forecasts,
     histories,
     increments,
     ingest,
@@ -34,7 +35,7 @@ from playlake.plans import (
     tastes,
 )
 
-MODULES = [models, increments, ingest, stage, features, facts, listening, charts, sketches, learning, histories, jobs, building_blocks, standin, tastes]
+MODULES = [models, increments, ingest, stage, features, facts, listening, charts, sketches, learning, forecasts, histories, jobs, building_blocks, standin, tastes]
 
 
 def available_jobs() -> dict[str, object]:
