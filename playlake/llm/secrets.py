@@ -6,7 +6,8 @@ every long run of key characters is a candidate.  A window slides over the
 candidate and keeps the Shannon entropy of its characters from the counts of
 the one that enters and the one that leaves; a candidate whose best window
 passes the limit of its character class is reported, unless the allow-list
-knows its shape.  Everything is built-in SQL functions over one row.
+knows its shape.  Where a known shape covers part of it, the rest is reported.
+Everything is built-in SQL functions over one row.
 """
 
 from __future__ import annotations
@@ -33,21 +34,26 @@ KNOWN = {
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}+"
 # Character classes from narrow to wide, and the bits per character that a
-# window of 20 must reach: random hex averages 3.3, random base-64 4.1,
-# digits are ids and never count.
+# window of 20 must reach: random hex averages 3.3, random lower-case letters
+# 3.7, random base-64 4.1; digits are ids and never count.
 CLASS_LIMITS = [
-    ("^[0-9]+$", 9.0),
-    ("^[0-9a-f]+$|^[0-9A-F]+$", 3.0),
+    ("^[0-9_/=+-]+$", 9.0),
+    ("^[0-9a-f-]+$|^[0-9A-F-]+$", 3.0),
+    ("^[A-Za-z]+$", 3.4),
     ("^[A-Z0-9=]+$", 3.6),
     ("^[a-z0-9_/=+-]+$", 3.8),
     (".", 3.9),
 ]
-# Shapes that look random but are public: UUIDs, alphabets, word-like slugs.
+# Shapes that look random but are public: UUIDs, alphabets, and names or paths
+# made of words and short numbers.  Words keep digits apart, never have a single
+# small letter between capitals, nor six consonants in a row.
 ALLOWED = [
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
     r"(?i)abcdefghij|0123456789",
-    r"^[A-Za-z]*[a-z]+(?:[-_/=+][A-Za-z]*[a-z]*|[-_/=+][0-9]{1,8})+$",
+    r"^(?!.*(?:[A-Za-z][0-9]|[0-9][A-Za-z]|[0-9]{9}|[A-Z][a-z][A-Z]|(?i:[bcdfghjklmnpqrstvwxz]{6})))",
 ]
+# What a known shape leaves over of a random candidate counts from this length.
+LEAST_REST = 8
 
 
 def peak_entropy(value: Column, width: int = WINDOW) -> Column:
@@ -97,14 +103,30 @@ def _entropy_secrets(text: Column, known: Column, allowed: list[str]) -> Column:
         return chosen
 
     def suspicious(m: Column) -> Column:
-        mixed = m["hit"].rlike("[0-9]") & m["hit"].rlike("[A-Za-z]")
         public = F.lit(False)
         for pattern in allowed:
             public = public | m["hit"].rlike(pattern)
-        covered = F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
-        return mixed & ~public & ~covered & (peak_entropy(m["hit"]) >= limit(m["hit"]))
+        return ~public & (peak_entropy(m["hit"]) >= limit(m["hit"]))
 
-    return F.filter(matches(text, CANDIDATE), suspicious)
+    def uncovered(m: Column) -> Column:
+        """The parts of a candidate outside the known shapes."""
+        over = F.filter(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
+
+        def part(start: Column, end: Column) -> Column:
+            rest = m["hit"].substr(start - m["start"] + 1, end - start)
+            kept = (end - start >= LEAST_REST) & rest.rlike("[0-9]") & rest.rlike("[A-Za-z]")
+            return F.when(kept, F.array(F.struct(start.alias("start"), end.alias("end")))).otherwise(none)
+
+        begin = F.struct(m["start"].alias("at"), none.alias("parts"))
+        return F.when(F.size(over) == 0, F.array(F.struct(m["start"].alias("start"), m["end"].alias("end")))).otherwise(
+            F.aggregate(
+                over, begin,
+                lambda s, k: F.struct(F.greatest(s["at"], k["end"]).alias("at"), F.concat(s["parts"], part(s["at"], k["start"])).alias("parts")),
+                lambda s: F.concat(s["parts"], part(s["at"], m["end"])),
+            ))
+
+    none = F.expr("cast(array() as array<struct<start:int,end:int>>)")
+    return F.flatten(F.transform(F.filter(matches(text, CANDIDATE), suspicious), uncovered))
 
 
 def _tagged(found: Column, order: int, kind: str) -> Column:
@@ -123,12 +145,12 @@ def secret_spans(text: Column, allowed: list[str] | None = None) -> Column:
     by start and then kind.  Null text has none.
 
     Kinds: ``assign``, ``access`` and ``hex`` are the known shapes;
-    ``entropy`` spans never overlap one of those.  ``allowed`` replaces the
+    ``entropy`` spans are the parts of random strings outside those.  ``allowed`` replaces the
     list of patterns whose matches are public strings.
     """
     whole = F.coalesce(text, F.lit(""))
     known = [_known(whole, rank, kind) for rank, kind in enumerate(KNOWN)]
-    return bind(F.concat(*known), lambda base: F.array_sort(
+    return bind(F.array_sort(F.concat(*known)), lambda base: F.array_sort(
         F.concat(base, _tagged(_entropy_secrets(whole, base, ALLOWED if allowed is None else allowed), len(KNOWN), "entropy"))
     ))
 
