@@ -2,8 +2,8 @@
 
 The play stream arrives in ``received_at`` order, so late plays (played days
 before they arrive) reach old days and old sessions.  None of these jobs
-drops them: per-batch partial aggregates are merged additively into stored
-tables, and the clean play table is de-duplicated against what is already
+drops them: running counts live in Spark's state store or are merged into a
+stored table, and the clean play table is de-duplicated against what is already
 stored.  Progress lives in each query's checkpoint; the stored tables make
 every micro-batch idempotent, so a replay after a restart changes nothing.
 """
@@ -13,15 +13,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlake.functions.calendar import day_of, instant_to_ntz, ntz_to_instant
+from playlake.lake import Lake
 from playlake.operators.sessions import sessionize
 from playlake.schemas import PLAYS
 from playlake.session import ensure_checkpoint_dir
-from playlake.streaming.versioned import PartitionedVersionedTable
+from playlake.streaming.merged import MergedTable
+from playlake.streaming.responses import ROCKSDB_PROVIDER
 
 PLAY_COLUMNS = PLAYS.fieldNames()
 CLEAN_PLAYS = T.StructType(PLAYS.fields + [T.StructField("play_date", T.DateType())])
@@ -35,10 +37,11 @@ def play_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     ensure_checkpoint_dir(stream.sparkSession)
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -46,74 +49,55 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _is_one_of(column: str, rows: DataFrame) -> Column:
+    """A filter for the values that ``column`` has in ``rows``: a few dates per
+    batch, which as literals keep a scan to their partitions."""
+    values = [value for (value,) in rows.select(column).distinct().collect()]
+    known = F.col(column).isin([value for value in values if value is not None])
+    return known | F.col(column).isNull() if None in values else known
+
+
 # ---------------------------------------------------------------- running counts
 
-# Hash buckets of the per-track count table; a micro-batch rewrites only the
-# buckets of the tracks it played.
-TRACK_BUCKETS = 64
+def run_track_play_counts(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the table ``inter.track_play_counts`` of the lake at ``target``
+    current: plays and last play time per track.
 
+    Spark's state store holds the running counts, one row per track; after each
+    micro-batch they replace the table.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    lake = Lake(spark, target)
+    counts = play_stream(spark, source, max_files_per_trigger).where(F.col("track_id").isNotNull()).groupBy("track_id").agg(
+        F.count(F.lit(1)).alias("play_count"), F.max("played_at").alias("last_played_at")
+    )
 
-def track_counts_handler(table: PartitionedVersionedTable):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = table.current_version()
-        if current is not None and batch_id <= current:
-            return
-        partial = (
-            batch.where(F.col("track_id").isNotNull())
-            .groupBy("track_id")
-            .agg(F.count(F.lit(1)).alias("play_count"), F.max("played_at").alias("last_played_at"))
-            .withColumn("bucket", F.pmod(F.xxhash64("track_id"), F.lit(TRACK_BUCKETS)).cast("int"))
-            .checkpoint()
-        )
-        stored = table.read(partial.select("bucket"))
-        union = partial if stored is None else stored.select(*partial.columns).unionByName(partial)
-        merged = union.groupBy("bucket", "track_id").agg(
-            F.sum("play_count").cast("bigint").alias("play_count"), F.max("last_played_at").alias("last_played_at")
-        )
-        table.commit(merged, batch_id)
-
-    return handle
-
+        lake.replace_atomically(batch, "inter", "track_play_counts")
 
-def run_track_play_counts(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep per-track play counts and last play time current from the
-    stream, rewriting only the hash buckets a micro-batch touches."""
-    table = PartitionedVersionedTable(spark, target, "bucket", "int")
-    _run(play_stream(spark, source, max_files_per_trigger), track_counts_handler(table), checkpoint)
-    df = table.read()
-    if df is None:
+    _run(counts, handle, checkpoint, mode="complete")
+    if not lake.exists("inter", "track_play_counts"):
         return spark.createDataFrame([], "track_id string, play_count bigint, last_played_at timestamp_ntz")
-    return df.select("track_id", "play_count", "last_played_at")
+    return lake.read("inter", "track_play_counts")
+
 
+def run_listener_daily_counts(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge each micro-batch's per-listener daily plays into the stored
+    table, reading only the days the batch touches."""
+    table = MergedTable(spark, target, "listener_id bigint, day date, plays bigint, listened_ms bigint", ["listener_id", "day"], "day")
 
-def listener_day_handler(table: PartitionedVersionedTable):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = table.current_version()
-        if current is not None and batch_id <= current:
-            return
         partial = batch.groupBy("listener_id", day_of("played_at").alias("day")).agg(
             F.count(F.lit(1)).alias("plays"),
             F.sum(F.coalesce(F.col("ms_played"), F.lit(0))).alias("listened_ms"),
         ).checkpoint()
-        stored = table.read(partial.select("day"))
-        union = partial if stored is None else stored.select(*partial.columns).unionByName(partial)
-        merged = union.groupBy("listener_id", "day").agg(
-            F.sum("plays").cast("bigint").alias("plays"), F.sum("listened_ms").cast("bigint").alias("listened_ms")
-        )
-        table.commit(merged, batch_id)
-
-    return handle
-
+        stored = table.read(_is_one_of("day", partial), before=batch_id)
+        same = partial["listener_id"].eqNullSafe(stored["listener_id"]) & partial["day"].eqNullSafe(stored["day"])
+        added = [(partial[c] + F.coalesce(stored[c], F.lit(0))).alias(c) for c in ("plays", "listened_ms")]
+        table.merge(partial.join(stored, same, "left").select(partial["listener_id"], partial["day"], *added), batch_id)
 
-def run_listener_daily_counts(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge each micro-batch's per-listener daily plays into the stored
-    table, rewriting only the days the batch touches."""
-    table = PartitionedVersionedTable(spark, target, "day", "date")
-    _run(play_stream(spark, source, max_files_per_trigger), listener_day_handler(table), checkpoint)
-    df = table.read()
-    if df is None:
-        return spark.createDataFrame([], "listener_id bigint, day date, plays bigint, listened_ms bigint")
-    return df.select("listener_id", "day", "plays", "listened_ms")
+    _run(play_stream(spark, source, max_files_per_trigger), handle, checkpoint)
+    return table.read()
 
 
 # ---------------------------------------------------------------- clean plays
@@ -139,10 +123,7 @@ def append_first_deliveries(spark: SparkSession, batch: DataFrame, clean_path: s
     except AnalysisException:
         stored = None
     if stored is not None:
-        # A few dates per batch; as literals they keep the scan to their partitions.
-        dates = [day for (day,) in fresh.select("play_date").distinct().collect()]
-        known = F.col("play_date").isin([day for day in dates if day is not None])
-        fresh = _null_safe_match(fresh, stored.where(known | F.col("play_date").isNull() if None in dates else known))
+        fresh = _null_safe_match(fresh, stored.where(_is_one_of("play_date", fresh)))
     fresh = fresh.checkpoint()
     fresh.write.mode("append").partitionBy("play_date").parquet(clean_path)
     return fresh
@@ -163,14 +144,7 @@ def run_dedupe_plays(spark: SparkSession, source: str, clean_path: str, checkpoi
 SESSION_COLUMNS = ["listener_id", "session_start", "session_end", "plays", "distinct_tracks", "listened_ms"]
 
 
-def _session_window_update(
-    spark: SparkSession,
-    table: PartitionedVersionedTable,
-    batch: DataFrame,
-    clean_path: str,
-    gap_minutes: int,
-    batch_id: int,
-) -> None:
+def _session_window_update(table: MergedTable, batch: DataFrame, clean_path: str, gap_minutes: int, batch_id: int) -> None:
     """Recompute only the sessions a micro-batch can change.
 
     For each listener in the batch, ``[lo, hi]`` spans its new plays.  Stored
@@ -179,8 +153,8 @@ def _session_window_update(
     window whose edges are session boundaries, so sessionizing just the clean
     plays inside it reproduces exactly what a full recompute would give
     there.  Stored sessions are partitioned by the day they end, so only the
-    days from ``lo - gap`` on are read, and only the days whose sessions
-    change are rewritten.
+    days from ``lo - gap`` on are read.  A session that an earlier play or
+    session has taken in stays as a row without plays.
     """
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
     ranges = batch.groupBy("listener_id").agg(F.min("played_at").alias("_lo"), F.max("played_at").alias("_hi")).checkpoint()
@@ -188,27 +162,23 @@ def _session_window_update(
     if first_new is None:
         return
     from_day = (first_new - dt.timedelta(minutes=gap_minutes)).date()
-    stored = table.read(since=from_day)
-    if stored is not None:
-        affected = (
-            stored.join(ranges, on="listener_id")
-            .where((F.col("session_end") >= F.col("_lo") - gap) & (F.col("session_start") <= F.col("_hi") + gap))
-            .select(*SESSION_COLUMNS, "end_day")
-            .checkpoint()
-        )
-        bounds = affected.groupBy("listener_id").agg(F.min("session_start").alias("_s0"), F.max("session_end").alias("_e0"))
-        windows = ranges.join(bounds, on="listener_id", how="left")
-    else:
-        affected = None
-        windows = ranges.withColumn("_s0", F.lit(None).cast("timestamp_ntz")).withColumn("_e0", F.lit(None).cast("timestamp_ntz"))
-    windows = windows.select(
+    affected = (
+        table.read(F.col("end_day") >= F.lit(from_day), before=batch_id)
+        .where("plays > 0")
+        .join(ranges, on="listener_id")
+        .where((F.col("session_end") >= F.col("_lo") - gap) & (F.col("session_start") <= F.col("_hi") + gap))
+        .select(*SESSION_COLUMNS, "end_day")
+        .checkpoint()
+    )
+    bounds = affected.groupBy("listener_id").agg(F.min("session_start").alias("_s0"), F.max("session_end").alias("_e0"))
+    windows = ranges.join(bounds, on="listener_id", how="left").select(
         "listener_id",
         F.least(F.col("_lo") - gap, F.coalesce("_s0", F.col("_lo") - gap)).alias("_wlo"),
         F.greatest(F.col("_hi") + gap, F.coalesce("_e0", F.col("_hi") + gap)).alias("_whi"),
     ).checkpoint()
     span = windows.agg(F.min("_wlo"), F.max("_whi")).first()
     plays = (
-        spark.read.schema(CLEAN_PLAYS)
+        batch.sparkSession.read.schema(CLEAN_PLAYS)
         .parquet(clean_path)
         .where((F.col("play_date") >= F.lit(span[0].date())) & (F.col("play_date") <= F.lit(span[1].date())))
         .join(windows, on="listener_id")
@@ -216,17 +186,8 @@ def _session_window_update(
         .select(*PLAY_COLUMNS)
     )
     recomputed = sessionize(plays, gap_minutes=gap_minutes).withColumn("end_day", F.to_date("session_end")).checkpoint()
-    if affected is None:
-        table.commit(recomputed, batch_id)
-        return
-    touched = affected.select("end_day").unionByName(recomputed.select("end_day")).distinct()
-    kept = (
-        stored.join(touched, on="end_day", how="left_semi")
-        .join(affected.select("listener_id", "session_start"), on=["listener_id", "session_start"], how="left_anti")
-        .select(*SESSION_COLUMNS, "end_day")
-    )
-    # A session that grew past midnight can leave its old end day without any.
-    table.commit(kept.unionByName(recomputed.select(*SESSION_COLUMNS, "end_day")), batch_id, emptied=touched)
+    taken_in = affected.join(recomputed, on=["listener_id", "session_start"], how="left_anti").withColumn("plays", F.lit(0))
+    table.merge(recomputed.unionByName(taken_in), batch_id)
 
 
 def run_listening_sessions(
@@ -241,28 +202,22 @@ def run_listening_sessions(
     """Sessionize the play stream, late plays included.
 
     Each micro-batch adds its first deliveries to the clean play table, then
-    recomputes only the sessions its plays can change (see
-    :func:`_session_window_update`) and commits the touched days of the
-    session table under the batch id, so a replay changes nothing.
+    merges the sessions its plays can change into the session table (see
+    :func:`_session_window_update`).
     """
-    table = PartitionedVersionedTable(spark, sessions_path, "end_day", "date")
+    table = MergedTable(
+        spark, sessions_path,
+        "listener_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, plays bigint, "
+        "distinct_tracks bigint, listened_ms bigint, end_day date",
+        ["listener_id", "session_start"], "end_day",
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = table.current_version()
-        if current is not None and batch_id <= current:
-            return
         append_first_deliveries(spark, batch, clean_path)
-        _session_window_update(spark, table, batch.select(*PLAY_COLUMNS), clean_path, gap_minutes, batch_id)
+        _session_window_update(table, batch.select(*PLAY_COLUMNS), clean_path, gap_minutes, batch_id)
 
     _run(play_stream(spark, source, max_files_per_trigger), handle, checkpoint)
-    df = table.read()
-    if df is None:
-        return spark.createDataFrame(
-            [],
-            "listener_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, plays bigint, "
-            "distinct_tracks bigint, listened_ms bigint",
-        )
-    return df.select(*SESSION_COLUMNS)
+    return table.read().where("plays > 0").select(*SESSION_COLUMNS)
 
 
 # ---------------------------------------------------------------- event-time windows

@@ -1,7 +1,9 @@
 import os
 
+from pyspark.sql import functions as F
+
 from playlake.lake import Lake
-from playlake.streaming.versioned import PartitionedVersionedTable
+from playlake.streaming.merged import MergedTable
 
 
 def _local(uri: str) -> str:
@@ -28,17 +30,6 @@ def test_append_after_replace_goes_to_the_current_folder(spark, scratch_dir):
     assert sorted(r[0] for r in lake.read("raw", "t").collect()) == [2, 3]
 
 
-def test_versioned_partitions_skip_replayed_batches(spark, scratch_dir):
-    table = PartitionedVersionedTable(spark, f"{scratch_dir}/v", "day", "int")
-    assert table.commit(spark.createDataFrame([(1, 10), (2, 20)], "day int, n int"), 0)
-    assert table.commit(spark.createDataFrame([(2, 21)], "day int, n int"), 1)
-    assert not table.commit(spark.createDataFrame([(2, 99)], "day int, n int"), 1)
-    rows = sorted((r["day"], r["n"]) for r in table.read().collect())
-    assert rows == [(1, 10), (2, 21)]
-    only_two = table.read(spark.createDataFrame([(2,)], "d int"))
-    assert [(r["day"], r["n"]) for r in only_two.collect()] == [(2, 21)]
-
-
 def test_tables_outlive_the_session_and_mix_all_kinds_of_writes(spark, scratch_dir):
     lake = Lake(spark, scratch_dir)
     lake.append(spark.createDataFrame([(1,)], "x int"), "raw", "t", load="a#0")
@@ -67,19 +58,22 @@ def test_a_table_can_be_replaced_by_its_own_rows(spark, scratch_dir):
     assert [r.x for r in lake.read("raw", "t").collect()] == [4, 4]
 
 
-def test_an_emptied_partition_loses_its_old_rows(spark, scratch_dir):
-    table = PartitionedVersionedTable(spark, f"{scratch_dir}/v", "day", "int")
-    table.commit(spark.createDataFrame([(1, 10)], "day int, n int"), 0)
-    table.commit(spark.createDataFrame([(2, 10)], "day int, n int"), 1, emptied=spark.createDataFrame([(1,)], "day int"))
-    assert [(r["day"], r["n"]) for r in table.read().collect()] == [(2, 10)]
-
-
-def test_versioned_reads_name_only_the_folders_they_need(spark, scratch_dir):
-    table = PartitionedVersionedTable(spark, f"{scratch_dir}/v", "day", "int")
-    for version, day in enumerate((1, 2, 3, 2)):
-        table.commit(spark.createDataFrame([(day, version)], "day int, n int"), version)
-    late = table.read(since=2)
-    assert sorted((r["day"], r["n"]) for r in late.collect()) == [(2, 3), (3, 2)]
-    assert len(late.inputFiles()) == 2
-    table.commit(spark.createDataFrame([], "day int, n int"), 4, emptied=spark.createDataFrame([(1,)], "day int"))
-    assert table.read(spark.createDataFrame([(1,)], "day int")) is None
+def test_merged_rows_survive_replayed_batches(spark, scratch_dir):
+    table = MergedTable(spark, f"{scratch_dir}/m", "id int, day int, n int", ["id", "day"], "day")
+    state = lambda **k: sorted((r.id, r.day, r.n) for r in table.read(**k).collect())
+    rows = lambda *r: spark.createDataFrame(r, "id int, day int, n int")
+    assert state() == []
+    table.merge(rows((1, 1, 10), (2, 1, 20), (2, 2, 5)), 0)
+    for _ in range(2):  # written twice, as by a replay
+        assert state(before=1) == [(1, 1, 10), (2, 1, 20), (2, 2, 5)]
+        table.merge(rows((2, 1, 21)), 1)
+    assert state() == [(1, 1, 10), (2, 1, 21), (2, 2, 5)]
+
+
+def test_merged_reads_list_only_the_partitions_they_need(spark, scratch_dir):
+    table = MergedTable(spark, f"{scratch_dir}/m", "id int, day int, n int", ["id", "day"], "day")
+    for batch, day in enumerate((1, 2, 3, 2)):
+        table.merge(spark.createDataFrame([(7, day, batch)], "id int, day int, n int"), batch)
+    late = table.read(F.col("day") >= 2)
+    assert sorted((r.day, r.n) for r in late.collect()) == [(2, 3), (3, 2)]
+    assert "PartitionFilters: [isnotnull(day" in late._jdf.queryExecution().toString()

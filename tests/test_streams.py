@@ -146,3 +146,31 @@ def test_session_stream_bridges_and_splits_with_late_plays(spark, scratch_dir):
     want = listening.listening_sessions_of(_batch(spark, base + late))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert got.where("listener_id = 7").count() == 3
+
+
+def test_session_that_grows_past_midnight_is_replaced(spark, scratch_dir):
+    """Nobody else has a session on the day that the first one ended on."""
+    src = f"{scratch_dir}/src"
+    first, late = [(7, "a", t(830), 1, "w", t(830))], [(7, "b", t(845), 1, "w", t(900)), (7, "c", t(805), 1, "w", t(901))]
+    for order, rows in enumerate((first, late[:1], late[1:]), 1):
+        _write_chunk(spark, rows, src, order)
+        got = streams.run_listening_sessions(spark, src, f"{scratch_dir}/clean", f"{scratch_dir}/sessions", f"{scratch_dir}/ck")
+    assert [tuple(r) for r in got.collect()] == [(7, t(805), t(845), 3, 3, 3)]
+    assert t(830).date() < t(845).date()
+
+
+def test_replayed_batches_count_once(spark, scratch_dir):
+    """The last batch runs again when its end was not noted before a stop."""
+    src = f"{scratch_dir}/src"
+    runs = [
+        lambda: streams.run_track_play_counts(spark, src, f"{scratch_dir}/counts", f"{scratch_dir}/ck1"),
+        lambda: streams.run_listener_daily_counts(spark, src, f"{scratch_dir}/daily", f"{scratch_dir}/ck2"),
+        lambda: streams.run_listening_sessions(spark, src, f"{scratch_dir}/clean", f"{scratch_dir}/sessions", f"{scratch_dir}/ck3"),
+    ]
+    for order, rows in enumerate((FIRST, SECOND), 1):
+        _write_chunk(spark, rows, src, order)
+        before = [sorted(map(tuple, run().collect()), key=str) for run in runs]
+    for k in (1, 2, 3):
+        for name in ("1", ".1.crc"):
+            os.remove(f"{scratch_dir}/ck{k}/commits/{name}")
+    assert [sorted(map(tuple, run().collect()), key=str) for run in runs] == before
