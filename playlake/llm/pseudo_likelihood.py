@@ -37,6 +37,8 @@ HIDDEN = 16
 SIDE = 2
 OFFSETS = [k for k in range(-SIDE, SIDE + 1) if k]
 BATCH = 1 << 14
+# Places computed at a time: their scores stay in the processor's cache.
+BLOCK = 1 << 11
 WIDTH = 2 * HIDDEN + 1
 COLUMNS = [f"w{k}" for k in range(WIDTH)]
 
@@ -117,21 +119,28 @@ def count_vocabulary(docs: DataFrame, text_col: str = "text") -> Vocabulary:
     return Vocabulary(known, token[:len(known)], token[len(known):], counts[order], words[order])
 
 
+def _blocks(n: int) -> list[slice]:
+    return [slice(at, min(at + BLOCK, n)) for at in range(0, n, BLOCK)]
+
+
 def _powers(hidden: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Exponentials of the scores of ``vectors`` and their sum in each row;
     scores beyond 60 count as 60, which keeps the sums finite."""
     scores = hidden @ vectors.T
-    np.clip(scores, -60, 60, out=scores)
+    # Hidden values lie between -1 and 1, so short vectors cannot score more.
+    if np.abs(vectors).sum(1).max() > 60:
+        np.clip(scores, -60, 60, out=scores)
     np.exp(scores, out=scores)
     return scores, scores @ np.ones(len(vectors), np.float32)
 
 
-def _misses(hidden: np.ndarray, vectors: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Predicted chance of each of ``vectors``, less 1 for the right one."""
+def _slopes(hidden: np.ndarray, vectors: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes of the loss by ``hidden`` and by ``vectors``: both come from the
+    predicted chance of each vector, less 1 for the right one."""
     powers, total = _powers(hidden, vectors)
-    powers *= (1 / total)[:, None]
-    powers[np.arange(len(right)), right] -= 1
-    return powers
+    powers[np.arange(len(right)), right] -= total
+    share = (1 / total)[:, None]
+    return (powers @ vectors) * share, powers.T @ (hidden * share)
 
 
 def _chances(hidden: np.ndarray, vectors: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -185,31 +194,31 @@ class WindowNetwork:
         hidden[:, :-1] = np.tanh(sum((neighbours[tokens] * scale for tokens, scale in zip(around, scales)), bias))
         return hidden
 
-    def _by_class(self, target: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """First and last token of each class in ``target``, and where it occurs."""
-        if not len(target):
-            return
+    def _by_class(self, target: np.ndarray) -> Iterator[tuple[int, int, slice]]:
+        """First and last token of each class in ``target``, which is in order
+        of classes, and where it occurs."""
         classes = self.classes[target]
-        order = np.argsort(classes, kind="stable")
-        cuts = np.flatnonzero(np.diff(classes[order])) + 1
-        for places in np.split(order, cuts):
-            c = classes[places[0]]
-            yield self.first[c], self.ends[c], places
+        cuts = np.flatnonzero(np.diff(classes)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(target)]):
+            if end > start:
+                c = classes[start]
+                yield self.first[c], self.ends[c], slice(start, end)
 
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         """Sum of the conditional log-probabilities of each text's words."""
         _, targets, classes, *_ = self.parts(self.table)
         target, around = self._around(texts)
+        order = np.argsort(self.classes[target], kind="stable")
+        target, around = target[order], around[:, order]
         hidden, chance = np.empty((len(target), HIDDEN + 1), np.float32), np.empty(len(target))
-        for at in range(0, len(target), BATCH):
-            part = slice(at, at + BATCH)
+        for part in _blocks(len(target)):
             hidden[part] = self._hidden(around[:, part])
             chance[part] = _chances(hidden[part], classes, self.classes[target[part]])
         for a, b, places in self._by_class(target):
             if b - a > 1:
                 chance[places] *= _chances(hidden[places], targets[a:b], target[places] - a)
         logs = np.log(chance + 1e-30) - np.log(self.vocabulary.words[target])
-        return np.bincount(np.repeat(np.arange(len(texts)), [len(t) for t in texts]), logs, len(texts))
+        return np.bincount(np.repeat(np.arange(len(texts)), [len(t) for t in texts])[order], logs, len(texts))
 
     def train(self, texts: list[np.ndarray], memory: np.ndarray, rate: float) -> None:
         """One pass of adaptive gradient steps over ``texts``."""
@@ -223,23 +232,28 @@ class WindowNetwork:
 
         target, around = self._around(texts)
         for at in range(0, len(target), BATCH):
-            part, seen = target[at:at + BATCH], around[:, at:at + BATCH]
-            hidden = self._hidden(seen)
-            wrong = _misses(hidden, classes, self.classes[part])
-            back = wrong @ classes
+            part = target[at:at + BATCH]
+            order = np.argsort(self.classes[part], kind="stable")
+            part, seen = part[order], around[:, at:at + BATCH][:, order]
+            hidden, back = np.empty((2, len(part), HIDDEN + 1), np.float32)
+            class_slopes = np.zeros_like(classes)
+            for rows in _blocks(len(part)):
+                hidden[rows] = self._hidden(seen[:, rows])
+                back[rows], slope = _slopes(hidden[rows], classes, self.classes[part[rows]])
+                class_slopes += slope
             for a, b, places in self._by_class(part):
                 if b - a > 1:
-                    own = hidden[places]
-                    miss = _misses(own, targets[a:b], part[places] - a)
-                    back[places] += miss @ targets[a:b]
-                    step(1, slice(a, b), miss.T @ own)
-            step(2, slice(None), wrong.T @ hidden)
+                    own, slope = _slopes(hidden[places], targets[a:b], part[places] - a)
+                    back[places] += own
+                    step(1, slice(a, b), slope)
+            step(2, slice(None), class_slopes)
             back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
-            order = np.argsort(seen, axis=None)
+            # Small integers sort in linear time.
+            order = np.argsort(seen.astype(np.min_scalar_type(self.outside)), axis=None, kind="stable")
             tokens = seen.ravel()[order]
             starts = np.flatnonzero(np.diff(tokens, prepend=-1))
             slopes = (back * scales[:, None]).reshape(-1, HIDDEN)[order]
-            scale_slopes = np.stack([(back * neighbours[t]).sum(0) for t in seen])
+            scale_slopes = np.stack([np.einsum("ij,ij->j", back, neighbours[t]) for t in seen])
             step(0, tokens[starts], np.add.reduceat(slopes, starts))
             step(3, slice(None), scale_slopes)
             step(4, slice(None), back.sum(0))
