@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duckdb_for
 from playlake.operators.graph import connected_components, star_edges
-from playlake.operators.neighbors import build_leaves
+from playlake.operators.neighbors import build_leaves, candidates, nearest_neighbours
 from playlake.plans import learning
 from playlake.sources.tables import read_table
 
@@ -150,3 +150,19 @@ def test_ids_are_numbered_without_gaps(spark):
     ids = spark.range(1000).selectExpr("id * 7919 % 600 as k")
     got = sorted((r["k"], r["n"]) for r in learning.numbered(ids, "n").collect())
     assert len(got) == 600 and sorted(n for _, n in got) == list(range(600))
+
+
+def test_few_neighbours_leave_the_task_that_compares(spark):
+    rows = [(f"{n:04d}", (n * 37 % 1009) / 1009, (n * 101 % 997) / 997, 1) for n in range(4000)]
+    points = spark.createDataFrame(rows, "id string, x double, y double, _copy int")
+    assert 4000 * 5 <= candidates(points, "id", ["x", "y"], 5, 128).count() <= 4000 * 15
+
+
+def test_points_at_one_place_are_neighbours_in_order_of_id(spark):
+    points = spark.createDataFrame([(f"{n:03d}", float(n % 2)) for n in range(300)], "id string, x double")
+    found = {}
+    for r in nearest_neighbours(points, "id", ["x"], 3, leaf_size=16).orderBy("id", "rank").collect():
+        found.setdefault(r["id"], []).append((r["neighbor_id"], r["distance"]))
+    assert len(found) == 300
+    assert found["000"] == [("002", 0.0), ("004", 0.0), ("006", 0.0)]
+    assert found["299"] == [("001", 0.0), ("003", 0.0), ("005", 0.0)]
