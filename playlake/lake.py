@@ -20,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.session import list_folders_by_core
+
 REPLACED, LOAD = "lake_replaced", "lake_load"
 # Spark's folder name for the partition of null.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -29,6 +31,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        list_folders_by_core(spark)
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"

@@ -95,8 +95,8 @@ def land_responses(spark: SparkSession, responses: DataFrame, stage_root: str) -
     target = f"{stage_root.rstrip('/')}/top-tracks"
     batches = landing_batches(responses)
     # A response lands on the day of its request, so a repeated one is found there.
-    day = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), c) for c in ("year", "month", "day")])
-    days = sorted(r[0] for r in batches.select(day).distinct().collect())
+    day = F.date_format(batch_stamp_time(), "'year='yyyy'/month='MM'/day='dd")
+    days = sorted(r[0] for r in responses.select(day).distinct().collect() if r[0])
     if days:
         batches = batches.join(stage_loader.landed_response_ids(spark, target, days), on="response_id", how="left_anti")
     batches = batches.checkpoint()

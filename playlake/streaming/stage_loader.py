@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from playlake.lake import Lake
 from playlake.operators import stage
 from playlake.schemas import LOADED_TOP_TRACKS
+from playlake.session import list_folders_by_core
 
 # Code from this module runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -81,6 +82,7 @@ def read_stage(
     ``file_path`` (key below the root) and ``file_modified_at``.  A task holds
     one file at a time in memory.
     """
+    list_folders_by_core(spark)
     reader = spark.readStream if streaming else spark.read
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -120,17 +122,6 @@ def landed_response_ids(spark: SparkSession, stage_root: str, days: list[str]) -
         return spark.createDataFrame([], "response_id bigint")
 
 
-def stage_exists(spark: SparkSession, stage_root: str) -> bool:
-    """Whether anything has ever been landed under ``stage_root``."""
-    try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(stage_root)
-        return True
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-
-
 def _empty_raw(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], LOADED_TOP_TRACKS)
 
@@ -150,9 +141,13 @@ def load_stage_once(
     whole run.  Files without a valid stamp are skipped by a stamp-time
     load (see :func:`rejected_stage_files`).
     """
-    if not stage_exists(spark, stage_root):
+    try:
+        stream = read_stage(spark, stage_root, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # Nothing has ever been landed.
         return lake.read("raw", table) if lake.exists("raw", table) else _empty_raw(spark)
-    stream = read_stage(spark, stage_root, streaming=True, max_files_per_trigger=max_files_per_trigger)
     rows = stage.loadable_records(stream, loaded_at=clock_time)
 
     def append(batch: DataFrame, batch_id: int) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from playlake.lake import Lake
 from playlake.streaming.merged import MergedTable
+from playlake.streaming.stage_loader import read_stage
 
 
 def _local(uri: str) -> str:
@@ -77,3 +78,15 @@ def test_merged_reads_list_only_the_partitions_they_need(spark, scratch_dir):
     late = table.read(F.col("day") >= 2)
     assert sorted((r.day, r.n) for r in late.collect()) == [(2, 3), (3, 2)]
     assert "PartitionFilters: [isnotnull(day" in late._jdf.queryExecution().toString()
+
+
+def test_a_stage_of_many_folders_is_listed_by_few_tasks(spark, scratch_dir):
+    spark.range(100).selectExpr("id", "id as batch").write.partitionBy("batch").parquet(f"{scratch_dir}/stage/day")
+    spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "list the stage")
+    read_stage(spark, f"{scratch_dir}/stage", streaming=False)
+    jobs = [context.statusTracker().getJobInfo(j) for j in context.statusTracker().getJobIdsForGroup("listing")]
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tasks = [context.statusTracker().getStageInfo(s).numTasks for job in jobs for s in job.stageIds]
+    assert tasks and max(tasks) <= context.defaultParallelism
