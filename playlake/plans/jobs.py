@@ -175,9 +175,12 @@ def catch_up(
     the stored profile, which is returned.  Repeating a run adds nothing.
     """
     no_history = spark.createDataFrame([], AUDIO_FEATURES)
+    fetched = F.lit(True)
     for run_time in sorted(run_times):
         known = F.col("requested_at") < ntz_literal(run_time)
-        tracks = ingest.run_ingest(spark, responses.where(known), lake, stage_root)["top_tracks"]
+        tracks = ingest.run_ingest(spark, responses.where(known & fetched), lake, stage_root)["top_tracks"]
+        # The run before has stored everything requested before its time.
+        fetched = F.col("requested_at") >= ntz_literal(run_time)
         run_enrichment_job(spark, lake, tracks, lookups.where(known), no_history)
         profile = models.build_snapshot_profile(lake, tracks, lake.read("raw", "audio_features"))
     return profile

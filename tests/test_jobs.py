@@ -147,3 +147,15 @@ def test_landing_reads_the_days_of_its_responses_only(spark, scratch_dir):
     assert ids("year=2024/month=10/day=02", "year=2023/month=01/day=01") == {2}
     assert ids("year=2023/month=01/day=01") == set()
     assert ids("year=2024/month=10/day=02", "year=2024/month=10/day=03") == {2, 3}
+
+
+def test_each_catch_up_run_takes_only_what_was_fetched_since_the_last(spark, sf001, monkeypatch):
+    taken, ingest = [], jobs.ingest.run_ingest
+
+    def counted(spark, responses, *rest):
+        taken.append(responses.count())
+        return ingest(spark, responses, *rest)
+
+    monkeypatch.setattr(jobs.ingest, "run_ingest", counted)
+    jobs.catch_up_runs(spark, sf001, ("2024-07-01 00:00:00", "2024-10-01 00:00:00", "2025-01-01 00:00:00"))
+    assert len(taken) == 3 and sum(taken) == read_table(spark, sf001, "top_track_responses").count()
