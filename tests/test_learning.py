@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duckdb_for
+from playlake.operators import suggestions
 from playlake.operators.graph import connected_components, star_edges
 from playlake.operators.neighbors import build_leaves, candidates, nearest_neighbours
 from playlake.plans import learning
@@ -98,6 +99,23 @@ def test_recommendations_are_unplayed(spark, sf001):
     assert recs.count() > 0
 
 
+def test_suggestions_equal_all_products(spark, monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(suggestions, "USERS_A_TASK", 16)
+    draw = np.random.default_rng(4)
+    # Small whole numbers have exact products, with many ties.
+    users, items = draw.integers(-3, 4, (90, 4)), draw.integers(-3, 4, (700, 4)) * draw.integers(1, 4, (700, 1))
+    seen = {(u, int(i)) for u in range(80) for i in np.argsort(-(items @ users[u]))[:u]}
+    frames = [spark.createDataFrame([(n, row.tolist()) for n, row in enumerate(t.astype(float))], "id int, features array<float>") for t in (users, items)]
+    found = suggestions.best_unseen(*frames, spark.createDataFrame(sorted(seen), "u int, i int"), 5)
+    want = []
+    for u, row in enumerate(users @ items.T):
+        best = sorted((-int(s), i) for i, s in enumerate(row) if (u, i) not in seen)[:5]
+        want += [(u, rank, i, float(-s)) for rank, (s, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, found.collect())) == want
+
+
 def test_kmeans_ends_at_a_fixed_point(spark, sf01):
     import numpy as np
 
