@@ -1,42 +1,73 @@
 """Listeners whose top tracks are most alike, by an exact set-similarity join.
 
-Tracks are ordered from rare to common.  Two sets with a given share in common
-must already meet among the first tracks of both, so frequent tracks, which
-would bring everybody together, are rarely joined on.  How far to look depends
-on the tenth-best match that a listener is known to have: a first join on a
-few rare tracks finds good matches, the second finds all that could be better.
+Listeners who share a hit are too many to pair up in rows.  Every task counts
+the tracks that its own listeners share with all others, and keeps only the
+best matches of each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.operators.matching import Best, dealt
+from playlake.plans.learning import numbered
 from playlake.session import ensure_checkpoint_dir
 from playlake.sources.tables import read_table
 
-FIRST_TRACKS = 3
+# Code from this module runs in Python workers; ship it by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Shared tracks counted at a time.
+SHARED = 1 << 22
+
+
+class _Listeners:
+    """Listeners of one task with the best matches found for each so far."""
 
+    def __init__(self, sets: list[pa.RecordBatch], matches: int):
+        self.ids, self.sizes, row, track = (np.concatenate(c) for c in zip(*map(_columns, _in_a_row(sets))))
+        order = np.argsort(track, kind="stable")
+        self.row, self.track = row[order], track[order]
+        self.best = Best(len(self.ids), matches)
 
-def _end(tracks: DataFrame, name: str) -> DataFrame:
-    return tracks.select("track_id", *[F.col(c).alias(f"{name}_{c}") for c in ("id", "size", "place")])
+    def meet(self, others: pa.RecordBatch) -> None:
+        ids, sizes, other, track = _columns((0, others))
+        start = np.searchsorted(self.track, track)
+        uses = np.searchsorted(self.track, track, "right") - start
+        # Cut between listeners, where another ``SHARED`` tracks are full.
+        part = np.cumsum(np.bincount(other, uses, len(ids))).astype(np.int64) // SHARED
+        cuts = np.searchsorted(part[other], np.unique(part))
+        for a, b in zip(cuts, [*cuts[1:], len(other)]):
+            n = uses[a:b]
+            at = np.arange(n.sum()) + np.repeat(start[a:b] - np.cumsum(n) + n, n)
+            pairs, shared = np.unique(self.row[at] * len(ids) + np.repeat(other[a:b], n), return_counts=True)
+            row, match = np.divmod(pairs, len(ids))
+            alike = shared / (self.sizes[row] + sizes[match] - shared)
+            good = (alike >= self.best.least(row)) & (self.ids[row] != ids[match])
+            # The number of shared tracks travels with the match.
+            self.best.add(row[good], (ids[match] << 31 | shared)[good], alike[good])
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a_id, b_id, shared_tracks, similarity`` of the distinct ``pairs``."""
-    for name in ("a", "b"):
-        own = sets.select(F.col("listener_id").alias(f"{name}_id"), F.col("tracks").alias(f"{name}_tracks"))
-        pairs = (pairs.select("a_id", "b_id").distinct() if name == "a" else pairs).join(own, f"{name}_id")
-    shared = F.size(F.array_intersect("a_tracks", "b_tracks"))
-    return pairs.withColumn("shared_tracks", shared.cast("long")).select(
-        "a_id", "b_id", "shared_tracks",
-        (F.col("shared_tracks") / (F.size("a_tracks") + F.size("b_tracks") - F.col("shared_tracks"))).alias("similarity"),
-    )
+def _in_a_row(sets: list[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    first = 0
+    for batch in sets:
+        yield first, batch
+        first += batch.num_rows
 
 
-def _reach(size: str, at_least: Column) -> Column:
-    """Among how many of its rarest tracks a set must meet a similar one."""
-    return F.col(size) - F.ceil(at_least * F.col(size) - 1e-9) + 1
+def _columns(numbered_sets: tuple[int, pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+    """Listeners and their set sizes, then row and track of each entry."""
+    first, sets = numbered_sets
+    tracks = sets.column("tracks")
+    row = np.repeat(np.arange(first, first + sets.num_rows), tracks.value_lengths().to_numpy())
+    return (*(sets.column(c).to_numpy().astype(np.int64) for c in ("id", "size")), row, tracks.flatten().to_numpy().copy())
 
 
 def taste_matches(tracks: DataFrame, matches: int = 10) -> DataFrame:
@@ -48,30 +79,30 @@ def taste_matches(tracks: DataFrame, matches: int = 10) -> DataFrame:
     """
     ensure_checkpoint_dir(tracks.sparkSession)
     known = tracks.where("listener_id is not null and track_id is not null").select("listener_id", "track_id").distinct().checkpoint()
-    uses = known.groupBy("track_id").agg(F.count(F.lit(1)).alias("uses"))
-    sets = known.join(uses, "track_id").groupBy("listener_id").agg(
-        F.array_sort(F.collect_list(F.struct("uses", "track_id"))).alias("ordered")
-    ).select("listener_id", F.col("ordered.track_id").alias("tracks"), F.filter("ordered", lambda t: t["uses"] > 1).alias("common")).checkpoint()
-    placed = sets.select(
-        F.col("listener_id").alias("id"), F.size("tracks").alias("size"), (F.size("tracks") - F.size("common")).alias("own"),
-        F.posexplode("common.track_id").alias("at", "track_id"),
-    ).withColumn("place", F.col("own") + F.col("at") + 1)
-    a, b = _end(placed, "a"), _end(placed, "b")
-
-    rare = _end(placed.where(F.col("at") < FIRST_TRACKS), "a")
-    best = Window.partitionBy("a_id").orderBy(F.desc("similarity"), "b_id")
-    first = _compared(rare.join(b, "track_id").where("a_id <> b_id"), sets)
-    tenth = first.withColumn("rank", F.row_number().over(best)).where(F.col("rank") == matches).select(
-        "a_id", F.col("similarity").alias("at_least")
-    )
-    wanted = a.join(tenth, "a_id", "left").withColumn("at_least", F.coalesce("at_least", F.lit(0.0)))
-    near = wanted.where(F.col("a_place") <= _reach("a_size", F.col("at_least"))).join(b, "track_id").where(
-        (F.col("a_id") != F.col("b_id")) & (F.col("b_place") <= _reach("b_size", F.col("at_least")))
-        & (F.least("a_size", "b_size") >= F.col("at_least") * F.greatest("a_size", "b_size") - 1e-9)
-    )
-    return _compared(near, sets).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= matches).select(
-        F.col("a_id").alias("listener_id"), "rank", F.col("b_id").alias("match_id"), "shared_tracks", "similarity"
-    )
+    listeners = numbered(known.select("listener_id"), "id").checkpoint()
+    several = known.groupBy("track_id").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    # A track of one listener counts for the size of the set only.
+    sets = known.join(numbered(several.select("track_id"), "track"), "track_id", "left").groupBy("listener_id").agg(
+        F.count(F.lit(1)).alias("size"), F.collect_list("track").alias("tracks")
+    ).join(listeners, "listener_id").select("id", "size", "tracks").checkpoint()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, group = [], None
+        for batch in batches:
+            asks = batch.column("place").null_count
+            if asks:
+                waiting.append(batch.slice(0, asks))
+            if asks < batch.num_rows and waiting:
+                group = group or _Listeners(waiting, matches)
+                group.meet(batch.slice(asks))
+        if group is not None:
+            row, rank, item, alike = group.best.found()
+            columns = [group.ids[row].astype(np.int32), rank.astype(np.int32), (item >> 31).astype(np.int32), item & (1 << 31) - 1, alike]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "rank", "b", "shared_tracks", "similarity"])
+
+    found = dealt(sets, sets).mapInArrow(search, "a int, rank int, b int, shared_tracks long, similarity double")
+    a, b = (listeners.select(F.col("id").alias(end), F.col("listener_id").alias(name)) for end, name in (("a", "listener_id"), ("b", "match_id")))
+    return found.join(a, "a").join(b, "b").select("listener_id", "rank", "match_id", "shared_tracks", "similarity")
 
 
 def listener_taste_matches(spark: SparkSession, root: str) -> DataFrame:

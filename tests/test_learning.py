@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duckdb_for
-from playlake.operators import suggestions
+from playlake.operators import matching, suggestions
 from playlake.operators.graph import connected_components, star_edges
 from playlake.operators.neighbors import build_leaves, candidates, nearest_neighbours
 from playlake.plans import learning
@@ -102,7 +102,7 @@ def test_recommendations_are_unplayed(spark, sf001):
 def test_suggestions_equal_all_products(spark, monkeypatch):
     import numpy as np
 
-    monkeypatch.setattr(suggestions, "USERS_A_TASK", 16)
+    monkeypatch.setattr(matching, "ASKING_A_TASK", 16)
     draw = np.random.default_rng(4)
     # Small whole numbers have exact products, with many ties.
     users, items = draw.integers(-3, 4, (90, 4)), draw.integers(-3, 4, (700, 4)) * draw.integers(1, 4, (700, 1))

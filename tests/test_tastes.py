@@ -1,6 +1,7 @@
 import pytest
 
 from oracle import assert_same_rows
+from playlake.operators import matching
 from playlake.plans import tastes
 
 
@@ -16,3 +17,20 @@ def test_close_matches_are_found_without_joining_on_a_hit(spark):
     found = tastes.taste_matches(spark.createDataFrame(rows, "listener_id long, track_id string")).collect()
     assert len(found) == 1200 and all(r.listener_id // 12 == r.match_id // 12 and r.shared_tracks == 9 for r in found)
     assert tastes.taste_matches(spark.createDataFrame([], "listener_id long, track_id string")).count() == 0
+
+
+def test_only_matches_leave_the_tasks_that_compare(spark, monkeypatch):
+    """Made-up listeners who all know the same hits."""
+    monkeypatch.setattr(tastes, "SHARED", 1000)
+    monkeypatch.setattr(matching, "ASKING_A_TASK", 16)
+    rows = [(i, t) for i in range(300) for t in ["hit", "other hit", f"pair{i // 2}", *[f"own{i}-{k}" for k in range(i % 3)]]]
+    found = tastes.taste_matches(spark.createDataFrame(rows, "listener_id long, track_id string"), matches=2)
+    want = {}
+    sets = {i: {t for j, t in rows if j == i} for i in range(300)}
+    for a in sets:
+        alike = sorted((-len(sets[a] & sets[b]) / len(sets[a] | sets[b]), b) for b in sets if b != a)[:2]
+        want[a] = [(b, -s) for s, b in alike]
+    got = {}
+    for r in found.orderBy("listener_id", "rank").collect():
+        got.setdefault(r.listener_id, []).append((r.match_id, r.similarity))
+    assert got == want
