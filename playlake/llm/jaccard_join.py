@@ -35,7 +35,7 @@ from playlake.operators.graph import connected_components
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHECK_WORDS = 16
-# Compare all members of a key at once when that makes at most so many pairs a row.
+# Compare all members left under a key at once when that makes at most so many pairs a row.
 PAIRS_A_ROW = 20
 
 
@@ -183,7 +183,8 @@ def similar_text_groups(
         left = keys.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("own")) / 2)).first()
         if not left[0]:
             break
-        last = left[1] <= PAIRS_A_ROW * left[0] or (before is not None and 2 * left[1] > before)
+        # Small groups grow with the number of texts too, so one member always meets the others first.
+        last = before is not None and (left[1] <= PAIRS_A_ROW * left[0] or 2 * left[1] > before)
         if last:
             # Sketches are compared in the join, which gives only pairs that may link.
             ends = [_end(grouped.join(sets, "set"), e, "at", "component") for e in ("src", "dst")]

@@ -57,6 +57,24 @@ def test_large_group_meets_in_few_pairs(spark, monkeypatch):
     assert sorted(map(tuple, got), key=repr) == groups(rows, 3, 90)
 
 
+def test_small_group_is_not_compared_pair_by_pair(spark, monkeypatch):
+    """Copies that are all similar meet one of them, not each other."""
+    draw = random.Random(4)
+    base = [f"w{i}" for i in range(400)]
+    rows = [(i, edited(base, draw, 1) + f" end{i}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    compared, linked = [], jaccard_join._linked
+
+    def counted(pairs, *rest):
+        compared.append(pairs.select("src", "dst").distinct().count())
+        return linked(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_linked", counted)
+    got = jaccard_join.similar_text_groups(docs, shingle=3, percent=90).collect()
+    assert sorted(map(tuple, got), key=repr) == groups(rows, 3, 90)
+    assert sum(compared) < 2 * len(rows)
+
+
 def test_every_similar_pair_shares_a_key():
     draw = random.Random(2)
     for size in [*range(2, 60), 200, 1000]:
