@@ -69,6 +69,7 @@ def sessionize(plays: DataFrame, gap_minutes: int = 30, bucket: str = "hour", de
         F.max("_e").alias("_end"),
         F.sum("_n").alias("_plays"),
         F.sum("_m").alias("_ms"),
+        F.count("track_id").alias("_tracks"),
     )
     by_listener = Window.partitionBy("listener_id").orderBy("_start", "_bucket", "_seg")
     chained = (
@@ -79,22 +80,28 @@ def sessionize(plays: DataFrame, gap_minutes: int = 30, bucket: str = "hour", de
         )
         .withColumn("_sid", F.sum("_new").over(by_listener.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    session_of_segment = chained.select(*seg_keys, "_sid")
+    # A session has few segments, since a bucket cannot hold many silences.
     totals = chained.groupBy("listener_id", "_sid").agg(
         F.min("_start").alias("session_start"),
         F.max("_end").alias("session_end"),
         F.sum("_plays").alias("plays"),
         F.sum("_ms").alias("listened_ms"),
-    )
-    segment_tracks = seg_tracks.where(F.col("track_id").isNotNull()).select(*seg_keys, "track_id")
+        F.sum("_tracks").alias("distinct_tracks"),
+        F.collect_list(F.struct("_bucket", "_seg")).alias("_segments"),
+    ).checkpoint()
+
+    # Only a session of several segments can count a track twice.
+    stitched = totals.where(F.size("_segments") > 1)
     tracks = (
-        segment_tracks.join(session_of_segment, on=seg_keys)
+        stitched.select("listener_id", "_sid", F.inline("_segments"))
+        .join(seg_tracks.where(F.col("track_id").isNotNull()), on=seg_keys)
         .select("listener_id", "_sid", "track_id")
         .distinct()
         .groupBy("listener_id", "_sid")
         .agg(F.count(F.lit(1)).alias("distinct_tracks"))
     )
-    result = totals.join(tracks, on=["listener_id", "_sid"], how="left")
+    recounted = stitched.drop("distinct_tracks").join(tracks, on=["listener_id", "_sid"], how="left")
+    result = totals.where(F.size("_segments") == 1).unionByName(recounted)
     return result.select(
         "listener_id",
         "session_start",

@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def append_by_part(rows: DataFrame, path: str, part: str) -> None:
+    """Append ``rows`` to the Parquet folder ``path``, partitioned by ``part``.
+
+    The rows of a partition meet in one task, or in a few when they are many.
+    Otherwise every task would leave a small file in every partition.
+    """
+    rows.hint("rebalance", part).write.mode("append").partitionBy(part).parquet(path)
+
+
 class MergedTable:
     """Rows of ``schema``, one per ``keys``, in a Parquet folder partitioned by
     ``part``: a column that never falls when a row changes, so that a reader of
@@ -43,4 +52,4 @@ class MergedTable:
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Add the new states of changed rows."""
         changed = rows.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("batch"))
-        changed.write.mode("append").partitionBy(self.part).parquet(self.path)
+        append_by_part(changed, self.path, self.part)

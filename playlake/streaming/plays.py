@@ -21,8 +21,8 @@ from playlake.functions.calendar import day_of, instant_to_ntz, ntz_to_instant
 from playlake.lake import Lake
 from playlake.operators.sessions import sessionize
 from playlake.schemas import PLAYS
-from playlake.session import ensure_checkpoint_dir
-from playlake.streaming.merged import MergedTable
+from playlake.session import ensure_checkpoint_dir, list_folders_by_core
+from playlake.streaming.merged import MergedTable, append_by_part
 from playlake.streaming.responses import ROCKSDB_PROVIDER
 
 PLAY_COLUMNS = PLAYS.fieldNames()
@@ -31,6 +31,7 @@ CLEAN_PLAYS = T.StructType(PLAYS.fields + [T.StructField("play_date", T.DateType
 
 def play_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The play log as a stream of Parquet files under ``source``."""
+    list_folders_by_core(spark)
     reader = spark.readStream.schema(PLAYS).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -125,7 +126,7 @@ def append_first_deliveries(spark: SparkSession, batch: DataFrame, clean_path: s
     if stored is not None:
         fresh = _null_safe_match(fresh, stored.where(_is_one_of("play_date", fresh)))
     fresh = fresh.checkpoint()
-    fresh.write.mode("append").partitionBy("play_date").parquet(clean_path)
+    append_by_part(fresh, clean_path, "play_date")
     return fresh
 
 

@@ -1,3 +1,4 @@
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -80,6 +81,13 @@ def test_merged_reads_list_only_the_partitions_they_need(spark, scratch_dir):
     assert "PartitionFilters: [isnotnull(day" in late._jdf.queryExecution().toString()
 
 
+def test_a_batch_from_many_tasks_leaves_one_file_in_a_partition(spark, scratch_dir):
+    table = MergedTable(spark, f"{scratch_dir}/m", "id int, day int, n int", ["id", "day"], "day")
+    table.merge(spark.range(0, 400, 1, 4).selectExpr("int(id) as id", "int(id % 5) as day", "1 as n"), 0)
+    assert len(glob.glob(f"{scratch_dir}/m/day=*/*.parquet")) == 5
+    assert table.read().count() == 400
+
+
 def test_a_stage_of_many_folders_is_listed_by_few_tasks(spark, scratch_dir):
     spark.range(100).selectExpr("id", "id as batch").write.partitionBy("batch").parquet(f"{scratch_dir}/stage/day")
     spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")

@@ -57,6 +57,13 @@ def test_sessions_stitch_across_hours_and_keep_exact_gap(spark):
     ]
 
 
+def test_a_track_heard_in_two_hours_of_a_session_counts_once(spark):
+    rows = [(1, track, t(m), 1, "web", t(m)) for track, m in (("a", 50), ("a", 70), ("b", 75), (None, 100), ("a", 125))]
+    rows += [(2, None, t(m), 1, "web", t(m)) for m in (50, 70)]
+    got = sorted(tuple(r) for r in sessionize(spark.createDataFrame(rows, PLAYS)).collect())
+    assert got == [(1, t(50), t(125), 5, 2, 5), (2, t(50), t(70), 2, 0, 2)]
+
+
 def test_clean_play_table_is_idempotent(spark, sf001, scratch_dir):
     lake = Lake(spark, scratch_dir)
     plays = listening._plays(spark, sf001)
